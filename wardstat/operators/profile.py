@@ -107,7 +107,7 @@ def cost_outlier_visits(visits: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.col("hospitalid").isNotNull() & F.col("flag").isNotNull() & F.col("allcost").isNotNull()
     )
     stats = base.groupBy("hospitalid", "flag").agg(
-        F.avg("allcost").cast("double").alias("group_mean"),
+        F.avg(F.col("allcost").cast("double")).alias("group_mean"),
         F.stddev_pop(F.col("allcost").cast("double")).alias("group_std"),
     )
     cost = F.col("allcost").cast("double")

@@ -1,0 +1,40 @@
+-- streaming_state_upsert: reference statement of what the query returns (DuckDB SQL over the source tables).
+WITH RECURSIVE weekly_paid AS (
+    SELECT v.*, p.allrecost FROM visit_record v
+    JOIN (SELECT recordid, batch_date, CAST(sum(recost) AS DECIMAL(28,2)) AS allrecost
+          FROM reimbursement GROUP BY recordid, batch_date) p
+    ON v.recordid = p.recordid AND v.batch_date = p.batch_date
+),
+weekly_today AS (
+    SELECT i.batch_date, i.hospitalid, i.hcount, i.hcost, i.hreimburse, i.hrecovery, i.hday,
+           o.ocount, o.ocost, o.oreimburse, o.orecovery, o.oday
+    FROM (SELECT batch_date, hospitalid, count(*) AS hcount, CAST(sum(allcost) AS DECIMAL(28,2)) AS hcost,
+                 CAST(sum(allrecost) AS DECIMAL(28,2)) AS hreimburse, CAST(sum(isrecovery) AS BIGINT) AS hrecovery,
+                 CAST(sum(endtime - starttime + 1) AS BIGINT) AS hday
+          FROM weekly_paid WHERE flag = 1 GROUP BY batch_date, hospitalid) i
+    JOIN (SELECT batch_date, hospitalid, count(*) AS ocount, CAST(sum(allcost) AS DECIMAL(28,2)) AS ocost,
+                 CAST(sum(allrecost) AS DECIMAL(28,2)) AS oreimburse, CAST(sum(isrecovery) AS BIGINT) AS orecovery,
+                 count(*) AS oday
+          FROM weekly_paid WHERE flag = 2 GROUP BY batch_date, hospitalid) o
+    ON i.batch_date = o.batch_date AND i.hospitalid = o.hospitalid
+),
+batches AS (
+    SELECT batch_date, row_number() OVER (ORDER BY batch_date) AS step FROM (SELECT DISTINCT batch_date FROM visit_record)
+),
+steps AS (
+    SELECT b.step, t.* EXCLUDE (batch_date) FROM weekly_today t JOIN batches b ON t.batch_date = b.batch_date
+),
+universe AS (
+    SELECT hospitalid FROM history_totals UNION SELECT hospitalid FROM weekly_today
+),
+replay AS (
+    SELECT 0 AS step, u.hospitalid, h.hospitalid IS NOT NULL AS present, h.hcount AS hcount, h.hcost AS hcost, h.hreimburse AS hreimburse, h.hrecovery AS hrecovery, h.hday AS hday, h.ocount AS ocount, h.ocost AS ocost, h.oreimburse AS oreimburse, h.orecovery AS orecovery, h.oday AS oday
+    FROM universe u LEFT JOIN history_totals h ON u.hospitalid = h.hospitalid
+    UNION ALL
+    SELECT r.step + 1, r.hospitalid, r.present OR t.hospitalid IS NOT NULL,
+           CASE WHEN t.hospitalid IS NULL THEN r.hcount WHEN NOT r.present THEN t.hcount ELSE CAST(t.hcount + r.hcount AS BIGINT) END, CASE WHEN t.hospitalid IS NULL THEN r.hcost WHEN NOT r.present THEN t.hcost ELSE CAST(t.hcost + r.hcost AS DECIMAL(28,2)) END, CASE WHEN t.hospitalid IS NULL THEN r.hreimburse WHEN NOT r.present THEN t.hreimburse ELSE CAST(t.hreimburse + r.hreimburse AS DECIMAL(28,2)) END, CASE WHEN t.hospitalid IS NULL THEN r.hrecovery WHEN NOT r.present THEN t.hrecovery ELSE CAST(t.hrecovery + r.hrecovery AS BIGINT) END, CASE WHEN t.hospitalid IS NULL THEN r.hday WHEN NOT r.present THEN t.hday ELSE CAST(t.hday + r.hday AS BIGINT) END, CASE WHEN t.hospitalid IS NULL THEN r.ocount WHEN NOT r.present THEN t.ocount ELSE CAST(t.ocount + r.ocount AS BIGINT) END, CASE WHEN t.hospitalid IS NULL THEN r.ocost WHEN NOT r.present THEN t.ocost ELSE CAST(t.ocost + r.ocost AS DECIMAL(28,2)) END, CASE WHEN t.hospitalid IS NULL THEN r.oreimburse WHEN NOT r.present THEN t.oreimburse ELSE CAST(t.oreimburse + r.oreimburse AS DECIMAL(28,2)) END, CASE WHEN t.hospitalid IS NULL THEN r.orecovery WHEN NOT r.present THEN t.orecovery ELSE CAST(t.orecovery + r.orecovery AS BIGINT) END, CASE WHEN t.hospitalid IS NULL THEN r.oday WHEN NOT r.present THEN t.oday ELSE CAST(t.oday + r.oday AS BIGINT) END
+    FROM replay r
+    LEFT JOIN steps t ON t.hospitalid = r.hospitalid AND t.step = r.step + 1
+    WHERE r.step < (SELECT max(step) FROM batches)
+)
+SELECT hospitalid, hcount, hcost, hreimburse, hrecovery, hday, ocount, ocost, oreimburse, orecovery, oday FROM replay WHERE step = (SELECT max(step) FROM batches) AND present
