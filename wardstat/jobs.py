@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.operators import history, indicators, merge, profile, quality, totals
+from wardstat.plans import refresh, staging
+from wardstat.settings import fresh_dir
 from wardstat.sources import staged
+from wardstat.sources.sinks import ServingTable, archive_batch, read_archive, staged_lines_by_kind
+from wardstat.sources.state import StateStore
 from wardstat.tables import ID_LISTS, read_table
 
 
@@ -247,3 +251,107 @@ def over_reimbursed_visits(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_payments(spark: SparkSession, tables: str) -> DataFrame:
     return quality.late_payments(_visits(spark, tables), _payments(spark, tables))
+
+
+# --- jobs with sinks ----------------------------------------------------------
+#
+# These write under a fresh folder inside the session's shared folder
+# (``spark.checkpoint.dir``) and return what they wrote, read back.
+
+RUN_DATE = "2027-01-03"
+BATCH_ID = "b1"
+EXTRACT_DATE = "2026-12-27"
+ROWS_PER_FILE = 460000
+
+
+def _lines(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables, "visit_lines"), read_table(spark, tables, "payment_lines")
+
+
+def _store(spark: SparkSession, tables: str, work: str) -> StateStore:
+    store = StateStore(spark, f"{work}/state")
+    store.bootstrap(_history(spark, tables))
+    return store
+
+
+def batch_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    work = fresh_dir(spark, "batch-refresh")
+    visit_lines, payment_lines = _lines(spark, tables)
+    return refresh.batch_refresh(
+        _store(spark, tables, work),
+        visit_lines,
+        payment_lines,
+        ServingTable(path=f"{work}/serving"),
+        f"{work}/archive",
+        BATCH_ID,
+        RUN_DATE,
+    )
+
+
+def resume_interrupted_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    work = fresh_dir(spark, "resume-refresh")
+    visit_lines, payment_lines = _lines(spark, tables)
+    store = _store(spark, tables, work)
+    serving = ServingTable(path=f"{work}/serving")
+    args = (store, visit_lines, payment_lines, serving, f"{work}/archive", BATCH_ID, RUN_DATE)
+    refresh.batch_refresh(*args, steps=("state",))
+    return refresh.batch_refresh(*args)
+
+
+def merge_and_publish(spark: SparkSession, tables: str) -> DataFrame:
+    work = fresh_dir(spark, "merge-publish")
+    visit_lines, payment_lines = _lines(spark, tables)
+    return refresh.merge_and_publish(
+        _store(spark, tables, work), visit_lines, payment_lines, ServingTable(path=f"{work}/serving"), BATCH_ID
+    )
+
+
+def publish_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    work = fresh_dir(spark, "publish")
+    return refresh.publish_state(_store(spark, tables, work), ServingTable(path=f"{work}/serving"))
+
+
+def upsert_state(spark: SparkSession, tables: str) -> DataFrame:
+    work = fresh_dir(spark, "upsert")
+    visit_lines, payment_lines = _lines(spark, tables)
+    store = _store(spark, tables, work)
+    refresh.commit_batch(store, visit_lines, payment_lines, BATCH_ID)
+    return store.load()
+
+
+def load_state_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    work = fresh_dir(spark, "snapshot")
+    return _store(spark, tables, work).load()
+
+
+def archive_staged_batch(spark: SparkSession, tables: str) -> DataFrame:
+    root = f"{fresh_dir(spark, 'archive')}/archive"
+    visit_lines, payment_lines = _lines(spark, tables)
+    archive_batch(visit_lines, payment_lines, root, RUN_DATE, BATCH_ID)
+    return read_archive(spark, root, RUN_DATE)
+
+
+def extract_table_to_staging(spark: SparkSession, tables: str) -> DataFrame:
+    folder = f"{fresh_dir(spark, 'extract')}/staging"
+    staging.extract_increment(_visits(spark, tables), _payments(spark, tables), folder, EXTRACT_DATE)
+    visit_lines, payment_lines = staging.read_staging(spark, folder)
+    return staged_lines_by_kind(visit_lines, payment_lines)
+
+
+def load_staged_batch(spark: SparkSession, tables: str) -> DataFrame:
+    root = f"{fresh_dir(spark, 'staged-batch')}/batches"
+    visit_lines, payment_lines = _lines(spark, tables)
+    staging.store_staged_batch(visit_lines, payment_lines, root, RUN_DATE)
+    return staging.read_stored_batch(spark, root, "visits", RUN_DATE)
+
+
+def write_rolled_tsv(spark: SparkSession, tables: str) -> DataFrame:
+    folder = f"{fresh_dir(spark, 'rolled-tsv')}/visits"
+    staging.write_rolled_tsv(_visits(spark, tables), folder, ROWS_PER_FILE)
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
+def latest_visit_versions(spark: SparkSession, tables: str) -> DataFrame:
+    path = f"{fresh_dir(spark, 'current-visits')}/visits"
+    history.latest_visit_versions(_visits(spark, tables)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
