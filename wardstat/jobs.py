@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstat.operators import history, indicators, merge, profile, quality, totals
 from wardstat.plans import refresh, staging
 from wardstat.settings import fresh_dir
-from wardstat.sources import staged
+from wardstat.sources import generate, staged
 from wardstat.sources.sinks import ServingTable, archive_batch, read_archive, staged_lines_by_kind
 from wardstat.sources.state import StateStore
 from wardstat.tables import ID_LISTS, read_table
@@ -355,3 +355,22 @@ def latest_visit_versions(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'current-visits')}/visits"
     history.latest_visit_versions(_visits(spark, tables)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- synthetic tables -----------------------------------------------------------
+
+GENERATED_VISITS = 100000
+GENERATOR_SEED = 42
+
+
+def _id_lists(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    return {kind: read_table(spark, tables, name) for kind, name in ID_LISTS.items()}
+
+
+def generate_visit_table(spark: SparkSession, tables: str) -> DataFrame:
+    return generate.generate_visits(spark, _id_lists(spark, tables), GENERATED_VISITS, GENERATOR_SEED, RUN_DATE)
+
+
+def generate_payment_table(spark: SparkSession, tables: str) -> DataFrame:
+    visits = generate.generate_visits(spark, _id_lists(spark, tables), GENERATED_VISITS, GENERATOR_SEED, RUN_DATE)
+    return generate.generate_payments(visits, GENERATOR_SEED)
