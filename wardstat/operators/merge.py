@@ -68,22 +68,23 @@ def _null_propagating_sum(m: str) -> Column:
     return F.when(F.max(F.col(m).isNull()), F.lit(None)).otherwise(F.sum(m))
 
 
-def rebuild_state(visits: DataFrame, payments: DataFrame, history: DataFrame) -> DataFrame:
-    """Final state after merging every extract of the source tables, in order, into history.
-
-    Replaying extract after extract is a loop of Spark jobs.  Because a merge
-    only adds (NULL-propagating) and an upsert only replaces touched
-    hospitals, the final state has a closed form: for each hospital, history
-    plus the sum of its per-extract merge inputs.  That is one aggregation and
-    one join, whatever the number of extracts.
+def apply_batch_totals(state: DataFrame, batch_totals: DataFrame) -> DataFrame:
+    """State after merging and upserting several batches' totals, one batch at a time.
+
+    ``batch_totals`` holds the merge inputs of any number of batches (one row
+    per batch and hospital).  Replaying them batch after batch is a loop of
+    Spark jobs.  Because a merge only adds (NULL-propagating) and an upsert
+    only replaces touched hospitals, the result has a closed form: for each
+    hospital, its state row plus the sum of its batch rows.  That is one
+    aggregation and one join, whatever the number of batches, and the order
+    of the batches does not matter.  Extra state columns are dropped.
     """
-    weekly = weekly_today_totals(visits, payments)
     deltas = (
-        weekly.groupBy(KEY)
+        batch_totals.groupBy(KEY)
         .agg(*[_null_propagating_sum(m).alias(m) for m in MEASURES])
         .withColumn("_in_batches", F.lit(True))
     )
-    hist = _prefixed(history, "h_").withColumn("_in_history", F.lit(True))
+    hist = _prefixed(state, "h_").withColumn("_in_history", F.lit(True))
     joined = deltas.join(hist, KEY, "full_outer")
     in_b, in_h = F.col("_in_batches").isNotNull(), F.col("_in_history").isNotNull()
     return joined.select(
@@ -97,4 +98,10 @@ def rebuild_state(visits: DataFrame, payments: DataFrame, history: DataFrame) ->
             )
             for m in MEASURES
         ],
+        in_b.alias("_touched"),
     )
+
+
+def rebuild_state(visits: DataFrame, payments: DataFrame, history: DataFrame) -> DataFrame:
+    """Final state after merging every extract of the source tables, in date order, into history."""
+    return apply_batch_totals(history, weekly_today_totals(visits, payments)).drop("_touched")

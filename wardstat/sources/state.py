@@ -39,11 +39,12 @@ class Version:
 
 
 class StateStore:
-    """Committed versions of the hospital state under one root folder."""
+    """Committed versions of a table (by default the hospital state) under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = STORED):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
     def _all(self) -> list[tuple[int, str, str]]:
         out = []
@@ -55,18 +56,21 @@ class StateStore:
 
     def versions(self) -> list[Version]:
         """Committed versions, oldest first."""
-        return [
-            Version(n, b, p) for n, b, p in self._all() if files.exists(self.spark, f"{p}/_SUCCESS")
-        ]
+        return [Version(n, b, p) for n, b, p in self._all() if self._committed(p)]
+
+    def _committed(self, path: str) -> bool:
+        return files.exists(self.spark, f"{path}/_SUCCESS")
 
     def latest(self) -> Version | None:
-        committed = self.versions()
-        return committed[-1] if committed else None
+        for n, b, p in reversed(self._all()):
+            if self._committed(p):
+                return Version(n, b, p)
+        return None
 
     def version_of(self, batch_id: str) -> Version | None:
-        for v in self.versions():
-            if v.batch_id == batch_id:
-                return v
+        for n, b, p in self._all():
+            if b == batch_id and self._committed(p):
+                return Version(n, b, p)
         return None
 
     def committed_batches(self) -> list[str]:
@@ -75,8 +79,8 @@ class StateStore:
     def read_version(self, version: Version | None) -> DataFrame:
         """Stored rows of a version (with ``last_batch_id``); empty and typed when None."""
         if version is None:
-            return self.spark.createDataFrame([], STORED)
-        return self.spark.read.schema(STORED).parquet(version.path)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(version.path)
 
     def load(self) -> DataFrame:
         """The latest committed state with the state columns only; empty on a first run."""
@@ -93,9 +97,9 @@ class StateStore:
         taken = self._all()
         number = (taken[-1][0] + 1) if taken else 1
         path = f"{self.root}/v{number:010d}-{batch_id}"
-        if LAST_BATCH not in state.columns:
+        if LAST_BATCH in self.schema.fieldNames() and LAST_BATCH not in state.columns:
             state = state.withColumn(LAST_BATCH, F.lit(batch_id))
-        rows = state.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED.fields])
+        rows = state.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         rows.write.mode("errorifexists").parquet(path)
         return Version(number, batch_id, path)
 
