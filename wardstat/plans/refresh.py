@@ -4,8 +4,9 @@ Order and recovery:
 
 1. A batch whose id is already committed skips straight to step 4, so a
    replay never counts a batch twice.
-2. The staged lines are validated first; a fatal line stops the run before
-   any sink is written.
+2. The batch totals are computed and checkpointed first; computing them
+   parses every staged line, so a fatal line stops the run before any sink
+   is written.
 3. The merged totals are upserted into a new state version (the commit
    point).  Each row records the batch that last changed it.
 4. The serving table is replaced with the indicators of the batch's merged
@@ -23,12 +24,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.operators.indicators import indicators
 from wardstat.operators.merge import conform, merge_totals
 from wardstat.operators.totals import paid_visits, single_pass_totals, today_totals
+from wardstat.settings import shared_dir
 from wardstat.sources import staged
 from wardstat.sources.sinks import ServingTable, archive_batch
 from wardstat.sources.state import LAST_BATCH, StateStore, Version
@@ -53,10 +56,20 @@ def batch_totals(visit_lines: DataFrame, payment_lines: DataFrame, keep_one_side
     return conform(totals)
 
 
-def _validate(visit_lines: DataFrame, payment_lines: DataFrame) -> None:
-    bad = staged.first_fatal_line(visit_lines, payment_lines)
-    if bad is not None:
-        raise FatalBatchError(f"staged batch rejected, nothing written: {bad}")
+def checked_batch_totals(visit_lines: DataFrame, payment_lines: DataFrame, keep_one_sided: bool = False) -> DataFrame:
+    """Batch totals, materialised in the session's shared folder before anything else happens.
+
+    Computing the totals parses every staged line, so a fatal line fails this
+    step, before any sink is touched; the checkpoint also cuts the lineage
+    back to the text, so later steps read the small per-hospital result.
+    """
+    shared_dir(visit_lines.sparkSession)
+    try:
+        return batch_totals(visit_lines, payment_lines, keep_one_sided).checkpoint(eager=True)
+    except PySparkException as err:
+        if "fatal staged" in str(err):
+            raise FatalBatchError(f"staged batch rejected, nothing written: {err}") from err
+        raise
 
 
 def commit_batch(
@@ -70,9 +83,9 @@ def commit_batch(
     done = store.version_of(batch_id)
     if done is not None:
         return done
-    _validate(visit_lines, payment_lines)
+    today = checked_batch_totals(visit_lines, payment_lines, keep_one_sided)
     previous = store.read_version(store.latest())
-    merged = merge_totals(batch_totals(visit_lines, payment_lines, keep_one_sided), previous)
+    merged = merge_totals(today, previous)
     kept = previous.join(merged.select("hospitalid"), "hospitalid", "left_anti")
     return store.commit(kept.unionByName(merged.withColumn(LAST_BATCH, F.lit(batch_id))), batch_id)
 

@@ -86,12 +86,26 @@ def _guarded(fatal: Column, error: Column, value: Column) -> Column:
     return F.when(fatal, error).otherwise(value)
 
 
+def _split_and_check(lines: DataFrame, line_col: str, is_fatal) -> DataFrame:
+    """Lines with their fields and fatal flag, computed once per line."""
+    line = F.col(line_col)
+    return lines.select(
+        line.alias("_line"), _parts(line).alias("_parts"), is_fatal(line).alias("_fatal")
+    )
+
+
+def _guarded_select(checked: DataFrame, values: dict[str, Column], order: list[str], what: str) -> DataFrame:
+    fatal = F.col("_fatal")
+    error = _guard(F.col("_line"), what)
+    return checked.filter(_guarded(fatal, error, F.lit(True))).select(
+        *[_guarded(fatal, error, values[name]).alias(name) for name in order]
+    )
+
+
 def parse_visit_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed visits from staged visit lines, one row per line occurrence."""
-    line = F.col(line_col)
-    parts = _parts(line)
-    fatal = visit_line_is_fatal(line)
-    error = _guard(line, "visit")
+    checked = _split_and_check(lines, line_col, visit_line_is_fatal)
+    parts = F.col("_parts")
 
     def text(name: str) -> Column:
         return _field(parts, _V[name])
@@ -102,25 +116,19 @@ def parse_visit_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     values["endtime"] = strict_date(text("endtime"))
     values["allcost"] = money_from_text(text("allcost"))
     values["isrecovery"] = text("isrecovery").try_cast("int")
-    return lines.filter(_guarded(fatal, error, F.lit(True))).select(
-        *[_guarded(fatal, error, values[name]).alias(name) for name in VISIT_FIELDS]
-    )
+    return _guarded_select(checked, values, VISIT_FIELDS, "visit")
 
 
 def parse_payment_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed payments from staged payment lines, one row per line occurrence."""
-    line = F.col(line_col)
-    parts = _parts(line)
-    fatal = payment_line_is_fatal(line)
-    error = _guard(line, "payment")
+    checked = _split_and_check(lines, line_col, payment_line_is_fatal)
+    parts = F.col("_parts")
     values = {
         "recordid": _field(parts, _P["recordid"]),
         "reimbursetime": strict_date(_field(parts, _P["reimbursetime"])),
         "recost": money_from_text(_field(parts, _P["recost"])),
     }
-    return lines.filter(_guarded(fatal, error, F.lit(True))).select(
-        *[_guarded(fatal, error, values[name]).alias(name) for name in PAYMENT_FIELDS]
-    )
+    return _guarded_select(checked, values, PAYMENT_FIELDS, "payment")
 
 
 def first_fatal_line(visit_lines: DataFrame, payment_lines: DataFrame) -> str | None:
