@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.operators import history, indicators, merge, profile, quality, totals
+from wardstat.operators import history, indicators, merge, models, profile, quality, totals
 from wardstat.plans import refresh, staging
 from wardstat.settings import fresh_dir
 from wardstat.sources import generate, staged
@@ -374,3 +374,22 @@ def generate_visit_table(spark: SparkSession, tables: str) -> DataFrame:
 def generate_payment_table(spark: SparkSession, tables: str) -> DataFrame:
     visits = generate.generate_visits(spark, _id_lists(spark, tables), GENERATED_VISITS, GENERATOR_SEED, RUN_DATE)
     return generate.generate_payments(visits, GENERATOR_SEED)
+
+
+# --- models -------------------------------------------------------------------
+
+
+def recovery_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    return models.recovery_classifier(_visits(spark, tables))
+
+
+def cost_regression(spark: SparkSession, tables: str) -> DataFrame:
+    return models.cost_regression(_visits(spark, tables))
+
+
+def hospital_segments(spark: SparkSession, tables: str) -> DataFrame:
+    return models.hospital_segments(_history(spark, tables), _visits(spark, tables), _payments(spark, tables))
+
+
+def weekly_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    return models.weekly_volume_forecast(_visits(spark, tables))
