@@ -94,3 +94,16 @@ def test_staged_lines_give_the_same_totals(spark):
     v = staged.parse_visit_lines(rows.lines_df(spark, rows.visit_lines()))
     p = staged.parse_payment_lines(rows.lines_df(spark, rows.payment_lines()))
     assert rows.by_key(totals.single_pass_totals(totals.paid_visits(v, p))) == rows.SINGLE_PASS
+
+
+def test_row_numbers_are_a_global_order(spark):
+    from pyspark.sql import functions as F
+
+    from wardstat.functions.ordering import row_numbers
+
+    df = spark.range(0, 5000, 1, 7).select(F.pmod(F.xxhash64("id"), F.lit(100000)).alias("k"), "id")
+    got = row_numbers(df, [F.col("k").desc(), F.col("id")], "pos").collect()
+    expected = sorted(((r["k"], r["id"]) for r in got), key=lambda t: (-t[0], t[1]))
+    by_pos = {r["pos"]: (r["k"], r["id"]) for r in got}
+    assert sorted(by_pos) == list(range(1, 5001))
+    assert [by_pos[i + 1] for i in range(5000)] == expected

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import month_start, ratio
+from wardstat.functions.ordering import row_numbers
 from wardstat.operators.totals import paid_visits, single_pass_totals
 from wardstat.schemas import RATIOS
 
@@ -43,21 +44,19 @@ def guidance_ranking(totals: DataFrame) -> DataFrame:
     """Rank hospitals by recovery rate, separately for inpatient and outpatient care.
 
     Ties break on lower mean cost, then on the id, so ranks are 1..n without
-    gaps.  The state holds one row per hospital, so the global order is over a
-    table of bounded size.
+    gaps.  Each rank is a distributed global numbering (no one-partition
+    window); the two numberings are joined back on the hospital id.
     """
-    ind = indicators(totals)
+    ind = indicators(totals).select(
+        "hospitalid", "havgfinproportion", "havgcost", "oavgfinproportion", "oavgcost"
+    )
 
-    def rank(rate: str, cost: str):
-        w = Window.orderBy(
-            F.col(rate).desc_nulls_last(), F.col(cost).asc_nulls_last(), F.col("hospitalid").asc()
+    def rank(rate: str, cost: str, name: str) -> DataFrame:
+        order = [F.col(rate).desc_nulls_last(), F.col(cost).asc_nulls_last(), F.col("hospitalid").asc()]
+        return row_numbers(ind.select("hospitalid", rate, cost), order, name).select(
+            "hospitalid", F.col(name).cast("int").alias(name), rate
         )
-        return F.row_number().over(w)
-
-    return ind.select(
-        "hospitalid",
-        rank("havgfinproportion", "havgcost").alias("hrank"),
-        rank("oavgfinproportion", "oavgcost").alias("orank"),
-        "havgfinproportion",
-        "oavgfinproportion",
-    )
+
+    return rank("havgfinproportion", "havgcost", "hrank").join(
+        rank("oavgfinproportion", "oavgcost", "orank"), "hospitalid"
+    ).select("hospitalid", "hrank", "orank", "havgfinproportion", "oavgfinproportion")

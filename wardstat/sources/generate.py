@@ -4,18 +4,19 @@ Every random draw is a hash of the row number, the seed and a tag
 (``xxhash64``), never ``rand()``: the same seed gives the same rows whatever
 the partitioning.  Keys come from the four id lists, every line of a list
 equally likely; each list is given a contiguous index by a distributed
-sort-and-offset, and generated rows join it on a hashed index.
+sort-and-offset (:func:`wardstat.functions.ordering.row_numbers`), and
+generated rows join it on a hashed index.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.functions.ordering import row_numbers
 from wardstat.schemas import MONEY
-from wardstat.settings import shared_dir
 
 FIRST_START = "2004-01-01"
 UNIT = 2**52
@@ -42,27 +43,9 @@ def _unit(seed: int, tag: str, *keys: Column) -> Column:
 
 
 def indexed_list(ids: DataFrame) -> DataFrame:
-    """Each line of an id list with a contiguous index 0..n-1 (``_idx``), ordered by id.
-
-    The list is range-sorted, rows are numbered within their partition, and
-    each partition adds the number of rows before it (a table with one row
-    per partition).  The result is checkpointed so that the numbering is
-    computed once.
-    """
-    shared_dir(ids.sparkSession)
-    ordered = ids.select("id").orderBy("id").select(
-        "id", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    )
-    ordered = ordered.checkpoint()
-    first = ordered.groupBy("_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    offsets = first.select(
-        "_pid",
-        "_first",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, ["_before"])
-    return ordered.join(F.broadcast(offsets), "_pid").select(
-        (F.col("_before") + F.col("_mid") - F.col("_first")).alias("_idx"), "id"
-    )
+    """Each line of an id list with a contiguous index 0..n-1 (``_idx``), ordered by id."""
+    numbered = row_numbers(ids.select("id"), [F.col("id")], "_pos")
+    return numbered.select((F.col("_pos") - 1).alias("_idx"), "id")
 
 
 def _pick(rows: DataFrame, entries: DataFrame, size: int, seed: int, tag: str, name: str) -> DataFrame:
