@@ -227,8 +227,14 @@ def validate_state(state: DataFrame, hospital_list: DataFrame) -> DataFrame:
 
 
 def visit_corrections(visits: DataFrame) -> DataFrame:
-    """Visits delivered in two or more distinct versions, and whether the cost changed."""
+    """Visits delivered in two or more distinct versions, and whether the cost changed.
+
+    Identical rows collapse first (map-side as well), then one aggregate per
+    visit id.  More than one distinct cost (NULL counting as a value) means two
+    different non-NULL costs (min below max), or a NULL next to a non-NULL cost.
+    """
     versions = visits.distinct()
+    cost = F.col("allcost")
     return (
         versions.groupBy("recordid")
         .agg(
@@ -236,8 +242,8 @@ def visit_corrections(visits: DataFrame) -> DataFrame:
             F.min("batch_date").alias("first_batch"),
             F.max("batch_date").alias("last_batch"),
             (
-                F.count_distinct("allcost") + F.max(F.col("allcost").isNull().cast("int"))
-                > 1
+                F.coalesce(F.min(cost) < F.max(cost), F.lit(False))
+                | ((F.count(cost) > 0) & (F.count(F.lit(1)) > F.count(cost)))
             ).alias("cost_changed"),
         )
         .filter(F.col("versions") >= 2)
