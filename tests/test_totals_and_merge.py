@@ -107,3 +107,42 @@ def test_row_numbers_are_a_global_order(spark):
     by_pos = {r["pos"]: (r["k"], r["id"]) for r in got}
     assert sorted(by_pos) == list(range(1, 5001))
     assert [by_pos[i + 1] for i in range(5000)] == expected
+
+
+def test_union_form_equals_one_left_join(spark, paid):
+    today = merge.conform(totals.today_totals(paid))
+    history = rows.history_df(spark)
+    assert rows.by_key(merge.merge_totals_union(today, history)) == rows.by_key(merge.merge_totals(today, history))
+
+
+def test_first_seen_keeps_not_in_meaning(spark, paid):
+    today = merge.conform(totals.today_totals(paid))
+    with_null = rows.history_df(spark, rows.HISTORY + [(None,) + rows.HISTORY[0][1:]])
+    assert merge.first_seen_hospitals(today, with_null).count() == 0
+    assert set(rows.by_key(merge.first_seen_hospitals(today, with_null, null_aware=False))) == {"D"}
+
+
+def test_one_pass_totals_add_up_over_batches(spark, tmp_path):
+    from wardstat.plans import refresh
+    from wardstat.sources.sinks import ServingTable
+    from wardstat.sources.state import StateStore
+
+    # Valid visits only, each travelling with its payments.
+    visits = [r for r in rows.VISITS]
+    payments = [p for p in rows.PAYMENTS if p[0] != "r99"]
+    first = {"r01", "r02", "r03", "r06"}
+
+    def cut(rs, keep):
+        return [r for r in rs if (r[0] in first) == keep]
+
+    split, whole = StateStore(spark, f"{tmp_path}/split"), StateStore(spark, f"{tmp_path}/whole")
+    serving = ServingTable(path=f"{tmp_path}/serving")
+    for store in (split, whole):
+        store.bootstrap(rows.history_df(spark))
+    for i, keep in enumerate((True, False)):
+        v = rows.lines_df(spark, rows.visit_lines(cut(visits, keep)))
+        p = rows.lines_df(spark, rows.payment_lines(cut(payments, keep)))
+        refresh.batch_refresh(split, v, p, serving, f"{tmp_path}/a", f"b{i}", "2018-07-01", keep_one_sided=True)
+    v, p = rows.lines_df(spark, rows.visit_lines(visits)), rows.lines_df(spark, rows.payment_lines(payments))
+    refresh.batch_refresh(whole, v, p, serving, f"{tmp_path}/a", "all", "2018-07-01", keep_one_sided=True)
+    assert rows.by_key(split.load()) == rows.by_key(whole.load())

@@ -36,8 +36,16 @@ def matched_history_totals(today: DataFrame, history: DataFrame) -> DataFrame:
     return joined.select(KEY, *[_typed(m, F.col("t_" + m) + F.col("h_" + m)) for m in MEASURES])
 
 
-def first_seen_hospitals(today: DataFrame, history: DataFrame) -> DataFrame:
-    """Hospitals of today that history has never seen (exact key comparison)."""
+def first_seen_hospitals(today: DataFrame, history: DataFrame, null_aware: bool = True) -> DataFrame:
+    """Hospitals of today that history has never seen (exact key comparison).
+
+    With ``null_aware`` this keeps the meaning of ``NOT IN``: one NULL key in
+    history means no hospital can be shown to be new, so the result is
+    empty.  That is decided by a one-row probe of history; the rows
+    themselves come from an anti join, which needs no broadcast of history.
+    """
+    if null_aware and history.filter(F.col(KEY).isNull()).limit(1).count() > 0:
+        return conform(today.limit(0))
     return conform(today.join(history.select(KEY), KEY, "left_anti"))
 
 
@@ -58,6 +66,11 @@ def merge_totals(today: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def merge_totals_union(today: DataFrame, history: DataFrame) -> DataFrame:
+    """The literal form of :func:`merge_totals`: matched rows and new rows, as a distinct union."""
+    return matched_history_totals(today, history).unionByName(first_seen_hospitals(today, history)).distinct()
+
+
 def upsert_totals(state: DataFrame, merged: DataFrame) -> DataFrame:
     """New state: merged rows replace their hospitals, other state rows stay unchanged."""
     kept = state.join(merged.select(KEY), KEY, "left_anti")

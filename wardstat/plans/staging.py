@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from wardstat.plans.refresh import FatalBatchError
 from wardstat.schemas import PAYMENT, PAYMENT_FIELDS, VISIT, VISIT_FIELDS
 from wardstat.sources import staged
-from wardstat.sources.sinks import tsv_lines, write_text
+from wardstat.sources.sinks import read_jdbc, tsv_lines, write_text
 
 
 def _as_date(value: str | dt.date) -> dt.date:
@@ -38,6 +38,36 @@ def extract_increment(
     write_text(tsv_lines(payments.filter(F.col("batch_date") == day), PAYMENT_FIELDS), f"{staging_dir}/reimburse")
 
 
+def extract_from_database(
+    spark: SparkSession,
+    url: str,
+    visit_table: str,
+    payment_table: str,
+    staging_dir: str,
+    batch_date: str | dt.date,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | str | None = None,
+    upper_bound: int | str | None = None,
+    num_partitions: int | None = None,
+) -> None:
+    """Extract one increment of database source tables into staging text.
+
+    Both tables are read in parallel (ranges of ``partition_column`` when
+    given); the extract-date filter is pushed down to the database.
+    """
+    options = dict(
+        properties=properties,
+        partition_column=partition_column,
+        lower_bound=lower_bound,
+        upper_bound=upper_bound,
+        num_partitions=num_partitions,
+    )
+    visits = read_jdbc(spark, url, visit_table, **options)
+    payments = read_jdbc(spark, url, payment_table, **options)
+    extract_increment(visits, payments, staging_dir, batch_date)
+
+
 def read_staging(spark: SparkSession, staging_dir: str) -> tuple[DataFrame, DataFrame]:
     """The staged visit and payment lines of a staging folder."""
     return (

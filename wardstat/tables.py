@@ -33,3 +33,16 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema (no inference)."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[str]:
+    """Expose the tables of ``folder`` to SQL under their names (session temporary views)."""
+    names = names or list(TABLE_SCHEMAS)
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return names
+
+
+def preview(df: DataFrame, n: int = 20, by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a stage, in key order when ``by`` is given (a distributed top-n)."""
+    return (df.orderBy(*by) if by else df).limit(n)
