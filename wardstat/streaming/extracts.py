@@ -264,8 +264,9 @@ def start_payment_capture(
     reduced per visit id before they meet that state.  When an extract
     arrives, visits whose window has closed leave the state and, if any
     payment was captured, are appended to the output.  Extracts must arrive in
-    date order; several extracts in one micro-batch are applied one after
-    the other, oldest first.
+    date order.  A micro-batch may hold several extracts: a payment counts for
+    a visit row when its extract date lies in the row's window, which is the
+    same as applying the extracts one after the other.
     """
     open_store = StateStore(spark, f"{work}/open", OPEN)
     out_store = StateStore(spark, f"{work}/captured", CAPTURED)
@@ -277,38 +278,39 @@ def start_payment_capture(
         dates = _dates(batch)
         if not dates:
             return
-        open_rows = open_store.read_version(open_store.latest())
-        emitted = None
-        for day in dates:
-            visits = landed(spark, landing, "visits", [day]).select(
-                F.concat(F.lit(f"{tag}-{day.isoformat()}-"), F.monotonically_increasing_id().cast("string")).alias("_vid"),
-                "recordid",
-                "hospitalid",
-                "batch_date",
-                "allcost",
-                F.lit(None).cast(MONEY_TOTAL).alias("allrecost"),
-            )
-            paid = (
-                landed(spark, landing, "payments", [day])
-                .filter(F.col("recordid").isNotNull())
-                .groupBy("recordid")
-                .agg(F.sum("recost").alias("_paid"))
-            )
-            current = open_rows.unionByName(visits).join(paid, "recordid", "left")
-            in_window = F.col("batch_date") >= F.lit(day - dt.timedelta(days=days))
-            current = current.withColumn(
+        arrived = landed(spark, landing, "visits", dates).select(
+            F.concat(F.lit(f"{tag}-"), F.monotonically_increasing_id().cast("string")).alias("_vid"),
+            "recordid",
+            "hospitalid",
+            "batch_date",
+            "allcost",
+            F.lit(None).cast(MONEY_TOTAL).alias("allrecost"),
+        )
+        visits = open_store.read_version(open_store.latest()).unionByName(arrived)
+        paid = (
+            landed(spark, landing, "payments", dates)
+            .filter(F.col("recordid").isNotNull())
+            .groupBy("recordid", F.col("batch_date").alias("_paid_on"))
+            .agg(F.sum("recost").alias("_paid"))
+        )
+        window_end = F.date_add("batch_date", days)
+        in_window = F.col("_paid_on").between(F.col("batch_date"), window_end)
+        current = (
+            visits.join(paid, "recordid", "left")
+            .groupBy(*OPEN.fieldNames())
+            .agg(F.sum(F.when(in_window, F.col("_paid"))).alias("_new"))
+            .withColumn(
                 "allrecost",
-                F.when(in_window & F.col("_paid").isNotNull(), F.coalesce("allrecost", F.lit(0)) + F.col("_paid"))
+                F.when(F.col("_new").isNotNull(), F.coalesce("allrecost", F.lit(0)) + F.col("_new"))
                 .otherwise(F.col("allrecost"))
                 .cast(MONEY_TOTAL),
-            ).drop("_paid")
-            closed = F.col("batch_date") <= F.lit(day - dt.timedelta(days=days))
-            done = current.filter(closed & F.col("allrecost").isNotNull()).select(*CAPTURED.fieldNames())
-            emitted = done if emitted is None else emitted.unionByName(done)
-            open_rows = current.filter(~closed).select(*OPEN.fieldNames())
+            )
+        )
+        # Later extracts are newer than every date of this one, so these windows are closed.
+        closed = F.col("batch_date") <= F.lit(max(dates) - dt.timedelta(days=days))
         if out_store.version_of(tag) is None:
-            out_store.commit(emitted, tag)
-        open_store.commit(open_rows, tag)
+            out_store.commit(current.filter(closed & F.col("allrecost").isNotNull()).select(*CAPTURED.fieldNames()), tag)
+        open_store.commit(current.filter(~closed).select(*OPEN.fieldNames()), tag)
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "payment_capture")
 
