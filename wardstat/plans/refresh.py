@@ -4,7 +4,7 @@ Order and recovery:
 
 1. A batch whose id is already committed skips straight to step 4, so a
    replay never counts a batch twice.
-2. The batch totals are computed and checkpointed first; computing them
+2. The batch totals are computed and materialised first; computing them
    parses every staged line, so a fatal line stops the run before any sink
    is written.
 3. The merged totals are upserted into a new state version (the commit
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wardstat.operators.indicators import indicators
 from wardstat.operators.merge import conform, merge_totals
 from wardstat.operators.totals import paid_visits, single_pass_totals, today_totals
-from wardstat.settings import shared_dir
+from wardstat.settings import materialize
 from wardstat.sources import staged
 from wardstat.sources.sinks import ServingTable, archive_batch
 from wardstat.sources.state import LAST_BATCH, StateStore, Version
@@ -60,12 +60,11 @@ def checked_batch_totals(visit_lines: DataFrame, payment_lines: DataFrame, keep_
     """Batch totals, materialised in the session's shared folder before anything else happens.
 
     Computing the totals parses every staged line, so a fatal line fails this
-    step, before any sink is touched; the checkpoint also cuts the lineage
-    back to the text, so later steps read the small per-hospital result.
+    step, before any sink is touched; writing them also cuts the lineage back
+    to the text, so later steps read the small per-hospital result.
     """
-    shared_dir(visit_lines.sparkSession)
     try:
-        return batch_totals(visit_lines, payment_lines, keep_one_sided).checkpoint(eager=True)
+        return materialize(batch_totals(visit_lines, payment_lines, keep_one_sided), "batch-totals")
     except PySparkException as err:
         if "fatal staged" in str(err):
             raise FatalBatchError(f"staged batch rejected, nothing written: {err}") from err

@@ -37,3 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder under the shared folder, for one run of a job."""
     return f"{shared_dir(spark)}/wardstat-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a new Parquet folder in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan only once
+    (a checkpoint of an uncached plan computes it a second time to write it).
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
