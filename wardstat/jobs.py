@@ -32,10 +32,12 @@ def _history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def staged_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed visits of the staged batch."""
     return staged.parse_visit_lines(read_table(spark, tables, "visit_lines"))
 
 
 def staged_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed payments of the staged batch."""
     return staged.parse_payment_lines(read_table(spark, tables, "payment_lines"))
 
 
@@ -55,60 +57,74 @@ def _weekly(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_visit_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged visit lines read with the fixed visit schema, one row per line; a fatal line fails the job."""
     return staged_visits(spark, tables)
 
 
 def parse_payment_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged payment lines read with the fixed payment schema, one row per line; a fatal line fails the job."""
     return staged_payments(spark, tables)
 
 
 def staged_line_issues(spark: SparkSession, tables: str) -> DataFrame:
+    """Every staged line with irregularities the parser tolerates or rejects, with its issue codes; never fails."""
     return staged.staged_line_issues(
         read_table(spark, tables, "visit_lines"), read_table(spark, tables, "payment_lines")
     )
 
 
 def visit_reimbursed_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Total reimbursement of each visit id in the staged batch."""
     return totals.visit_reimbursed_totals(staged_payments(spark, tables))
 
 
 def paid_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged visits with their total reimbursement, keeping only visits paid in the batch."""
     return _staged_paid(spark, tables)
 
 
 def inpatient_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Inpatient visits, cost, reimbursement, recoveries and stay days per hospital of the staged batch."""
     return totals.inpatient_totals(_staged_paid(spark, tables))
 
 
 def outpatient_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Outpatient visits, cost, reimbursement, recoveries and visit days per hospital of the staged batch."""
     return totals.outpatient_totals(_staged_paid(spark, tables))
 
 
 def single_pass_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Inpatient and outpatient totals per hospital in one pass, keeping hospitals that lack a visit type."""
     return totals.single_pass_totals(_staged_paid(spark, tables))
 
 
 def today_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The merge input: totals of hospitals with both inpatient and outpatient paid visits in the batch."""
     return _today(spark, tables)
 
 
 def batch_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Indicators of the staged batch alone, before any merge with the stored totals."""
     return indicators.indicators(_today(spark, tables))
 
 
 def matched_history_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Batch totals added to the stored totals, for hospitals already stored."""
     return merge.matched_history_totals(_today(spark, tables), _history(spark, tables))
 
 
 def first_seen_hospitals(spark: SparkSession, tables: str) -> DataFrame:
+    """Batch totals of hospitals the stored totals have never seen."""
     return merge.first_seen_hospitals(_today(spark, tables), _history(spark, tables))
 
 
 def merge_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The batch merged into the stored totals: matched hospitals add up, new ones enter, untouched ones drop out."""
     return merge.merge_totals(_today(spark, tables), _history(spark, tables))
 
 
 def late_staged_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged payments for visits of earlier extracts (lost to the batch totals), per hospital of the visit."""
     return quality.late_staged_payments(
         staged_visits(spark, tables), staged_payments(spark, tables), _visits(spark, tables)
     )
@@ -118,14 +134,17 @@ def late_staged_payments(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hospital_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """The nine hospital indicators computed from the stored totals."""
     return indicators.indicators(_history(spark, tables))
 
 
 def hospital_guidance_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospitals ranked for patient guidance by inpatient and by outpatient recovery rate."""
     return indicators.guidance_ranking(_history(spark, tables))
 
 
 def validate_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Every rule a stored hospital row breaks, checked before a merge."""
     return quality.validate_state(_history(spark, tables), read_table(spark, tables, "hospital_list"))
 
 
@@ -133,123 +152,153 @@ def validate_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weekly_hospital_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """One-pass totals per weekly extract and hospital, payments joined within their extract."""
     return _weekly(spark, tables)
 
 
 def running_hospital_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Cumulative per-hospital totals after each weekly extract."""
     return history.running_hospital_totals(_weekly(spark, tables))
 
 
 def reimbursed_share_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Week-over-week change of each hospital's reimbursed share of cost."""
     return history.reimbursed_share_change(_weekly(spark, tables))
 
 
 def rolling_weekly_reimbursement(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly reimbursed amount per hospital with a rolling four-week sum."""
     return history.rolling_weekly_reimbursement(_visits(spark, tables), _payments(spark, tables))
 
 
 def rebuild_state_from_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored totals rebuilt by merging every weekly extract, in order, into the stored state."""
     return merge.rebuild_state(_visits(spark, tables), _payments(spark, tables), _history(spark, tables))
 
 
 def indicators_by_hospital(spark: SparkSession, tables: str) -> DataFrame:
+    """Indicators per hospital over all paid visits of the whole history."""
     return indicators.indicators_by(_visits(spark, tables), _payments(spark, tables), ["hospitalid"])
 
 
 def indicators_by_department(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospital-style indicators per department over all paid visits."""
     return indicators.indicators_by(_visits(spark, tables), _payments(spark, tables), ["departmentid"])
 
 
 def indicators_by_doctor(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospital-style indicators per doctor over all paid visits."""
     return indicators.indicators_by(_visits(spark, tables), _payments(spark, tables), ["doctorid"])
 
 
 def indicators_by_disease(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospital-style indicators per disease over all paid visits."""
     return indicators.indicators_by(_visits(spark, tables), _payments(spark, tables), ["diseaseid"])
 
 
 def monthly_hospital_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospital indicators per calendar month of visit start."""
     return indicators.monthly_indicators(_visits(spark, tables), _payments(spark, tables))
 
 
 def sampled_hospital_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospital indicators estimated from a hashed sample of visits, for fast previews."""
     return profile.sampled_hospital_indicators(_visits(spark, tables), _payments(spark, tables))
 
 
 def length_of_stay(spark: SparkSession, tables: str) -> DataFrame:
+    """Length of stay of every visit, counting the first and the last day."""
     return history.length_of_stay(_visits(spark, tables))
 
 
 def length_of_stay_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Inpatient visits per hospital and length of stay."""
     return profile.length_of_stay_histogram(_visits(spark, tables))
 
 
 def top_diseases_per_hospital(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten diseases with the highest total visit cost in each hospital."""
     return profile.top_diseases_per_hospital(_visits(spark, tables))
 
 
 def doctor_recovery_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Doctors ranked within their department by inpatient recovery rate."""
     return profile.doctor_recovery_rank(_visits(spark, tables))
 
 
 def payment_delay_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Days from discharge to payment per hospital, over all visit-payment pairs."""
     return profile.payment_delay_stats(_visits(spark, tables), _payments(spark, tables))
 
 
 def cost_outlier_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits costing more than three standard deviations above their hospital and visit type."""
     return profile.cost_outlier_visits(_visits(spark, tables))
 
 
 def approx_distinct_doctors(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct doctors per hospital (HLL sketch)."""
     return profile.approx_distinct_doctors(_visits(spark, tables))
 
 
 def approx_cost_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile cost per hospital and visit type."""
     return profile.approx_cost_quantiles(_visits(spark, tables))
 
 
 def approx_top_diseases(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximately the twenty most frequent diseases (frequent-items sketch)."""
     return profile.approx_top_diseases(_visits(spark, tables))
 
 
 def visit_quality_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Data-quality problem counts per weekly extract of the visit table."""
     return quality.visit_quality_counts(_visits(spark, tables))
 
 
 def unknown_reference_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Visit ids that match no entry of their id list, with row counts."""
     lists = {kind: read_table(spark, tables, name) for kind, name in ID_LISTS.items()}
     return quality.unknown_reference_ids(_visits(spark, tables), lists)
 
 
 def near_match_hospital_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Unknown visit hospital ids that match a list entry up to case and surrounding spaces."""
     return quality.near_match_hospital_ids(_visits(spark, tables), read_table(spark, tables, "hospital_list"))
 
 
 def stay_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits whose stay dates are missing or reversed."""
     return quality.stay_anomalies(_visits(spark, tables))
 
 
 def visit_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits delivered in more than one version, and whether their cost changed."""
     return quality.visit_corrections(_visits(spark, tables))
 
 
 def duplicate_payment_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Payment rows delivered more than once, identical in every column."""
     return quality.duplicate_payment_rows(_payments(spark, tables))
 
 
 def orphan_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments that match no visit, and payments without a visit id, per weekly extract."""
     return quality.orphan_payments(_visits(spark, tables), _payments(spark, tables))
 
 
 def unpaid_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits unpaid within their extract, and visits never paid, per hospital and visit type."""
     return quality.unpaid_visits(_visits(spark, tables), _payments(spark, tables))
 
 
 def over_reimbursed_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits whose payments add up to more than their cost."""
     return quality.over_reimbursed_visits(_visits(spark, tables), _payments(spark, tables))
 
 
 def late_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments delivered in a later extract than their visit, which the per-batch totals lose."""
     return quality.late_payments(_visits(spark, tables), _payments(spark, tables))
 
 
@@ -275,6 +324,7 @@ def _store(spark: SparkSession, tables: str, work: str) -> StateStore:
 
 
 def batch_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """One staged batch end to end (totals, merge, state upsert, publish, archive); returns the new state."""
     work = fresh_dir(spark, "batch-refresh")
     visit_lines, payment_lines = _lines(spark, tables)
     return refresh.batch_refresh(
@@ -289,6 +339,7 @@ def batch_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resume_interrupted_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """A refresh stopped after the state commit, restarted; returns the state, counting the batch once."""
     work = fresh_dir(spark, "resume-refresh")
     visit_lines, payment_lines = _lines(spark, tables)
     store = _store(spark, tables, work)
@@ -299,6 +350,7 @@ def resume_interrupted_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_and_publish(spark: SparkSession, tables: str) -> DataFrame:
+    """The analytics job: merge the batch into the stored totals and publish indicators; returns the serving table."""
     work = fresh_dir(spark, "merge-publish")
     visit_lines, payment_lines = _lines(spark, tables)
     return refresh.merge_and_publish(
@@ -307,11 +359,13 @@ def merge_and_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace the serving table with indicators of the stored totals, then read it back."""
     work = fresh_dir(spark, "publish")
     return refresh.publish_state(_store(spark, tables, work), ServingTable(path=f"{work}/serving"))
 
 
 def upsert_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Upsert the merged batch totals into the stored state as a new version; returns the new state."""
     work = fresh_dir(spark, "upsert")
     visit_lines, payment_lines = _lines(spark, tables)
     store = _store(spark, tables, work)
@@ -320,11 +374,13 @@ def upsert_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_state_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest committed version of the stored totals (empty and typed on a first run)."""
     work = fresh_dir(spark, "snapshot")
     return _store(spark, tables, work).load()
 
 
 def archive_staged_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive the staged lines under run date and batch id, then read that date back."""
     root = f"{fresh_dir(spark, 'archive')}/archive"
     visit_lines, payment_lines = _lines(spark, tables)
     archive_batch(visit_lines, payment_lines, root, RUN_DATE, BATCH_ID)
@@ -332,6 +388,7 @@ def archive_staged_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def extract_table_to_staging(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract one weekly increment of the source tables to staging text, then read the lines back."""
     folder = f"{fresh_dir(spark, 'extract')}/staging"
     staging.extract_increment(_visits(spark, tables), _payments(spark, tables), folder, EXTRACT_DATE)
     visit_lines, payment_lines = staging.read_staging(spark, folder)
@@ -339,6 +396,7 @@ def extract_table_to_staging(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_staged_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """Parse the staged batch into typed tables partitioned by run date; returns that date's visits."""
     root = f"{fresh_dir(spark, 'staged-batch')}/batches"
     visit_lines, payment_lines = _lines(spark, tables)
     staging.store_staged_batch(visit_lines, payment_lines, root, RUN_DATE)
@@ -346,12 +404,14 @@ def load_staged_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_rolled_tsv(spark: SparkSession, tables: str) -> DataFrame:
+    """Append the visit table as text files of at most a fixed number of lines, then read them back."""
     folder = f"{fresh_dir(spark, 'rolled-tsv')}/visits"
     staging.write_rolled_tsv(_visits(spark, tables), folder, ROWS_PER_FILE)
     return spark.read.text(folder).withColumnRenamed("value", "line")
 
 
 def latest_visit_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """The current visit table: the latest version of each visit, written and read back."""
     path = f"{fresh_dir(spark, 'current-visits')}/visits"
     history.latest_visit_versions(_visits(spark, tables)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -368,10 +428,12 @@ def _id_lists(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
 
 
 def generate_visit_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Synthetic visits drawn from the id lists, one inpatient to three outpatients."""
     return generate.generate_visits(spark, _id_lists(spark, tables), GENERATED_VISITS, GENERATOR_SEED, RUN_DATE)
 
 
 def generate_payment_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Synthetic payments for synthetic visits, together at most 80% of each visit's cost."""
     visits = generate.generate_visits(spark, _id_lists(spark, tables), GENERATED_VISITS, GENERATOR_SEED, RUN_DATE)
     return generate.generate_payments(visits, GENERATOR_SEED)
 
@@ -380,16 +442,20 @@ def generate_payment_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def recovery_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Recovery probability of recent visits from a model trained on earlier extracts."""
     return models.recovery_classifier(_visits(spark, tables))
 
 
 def cost_regression(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted cost of recent visits from a model trained on earlier extracts."""
     return models.cost_regression(_visits(spark, tables))
 
 
 def hospital_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospitals grouped into segments of similar cost, stay, reimbursement and recovery profile."""
     return models.hospital_segments(_history(spark, tables), _visits(spark, tables), _payments(spark, tables))
 
 
 def weekly_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast visit counts and cost per hospital for the next weekly extracts."""
     return models.weekly_volume_forecast(_visits(spark, tables))
