@@ -93,3 +93,16 @@ def test_archive_rerun_overwrites_only_that_batch(spark):
         x for (x,) in rows.visit_lines()
     )
     assert os.path.isdir(f"{root}/run_date=2018-07-01/batch_id=b1/kind=record")
+
+
+def test_current_visit_table_laws(spark, sf0001):
+    from wardstat.operators.history import latest_visit_versions
+    from wardstat.tables import read_table
+
+    visits = read_table(spark, sf0001, "visit_record")
+    once = latest_visit_versions(visits)
+    assert sorted(map(tuple, latest_visit_versions(once).collect())) == sorted(map(tuple, once.collect()))
+    cut = F.lit(dt.date(2025, 6, 30))
+    first, second = visits.filter(F.col("batch_date") <= cut), visits.filter(F.col("batch_date") > cut)
+    stepwise = latest_visit_versions(latest_visit_versions(first).unionByName(second))
+    assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, once.collect()))
