@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.columns import money_total, ratio, stay_days
 from wardstat.operators.indicators import indicators
+from wardstat.operators.skew import spread_join
 from wardstat.operators.totals import paid_visits, single_pass_totals
 from wardstat.schemas import MONEY
 
@@ -86,7 +87,7 @@ def payment_delay_stats(visits: DataFrame, payments: DataFrame) -> DataFrame:
     )
     pairs = F.sum("_n")
     return (
-        ends.join(per_visit, "recordid", "inner")
+        spread_join(ends, per_visit, ["recordid"])
         .groupBy("hospitalid")
         .agg(
             pairs.alias("pairs"),
@@ -100,8 +101,9 @@ def payment_delay_stats(visits: DataFrame, payments: DataFrame) -> DataFrame:
 def cost_outlier_visits(visits: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Visits costing more than ``threshold`` population standard deviations above their group mean.
 
-    Group statistics are an aggregate joined back to the rows, not a window,
-    so a hot hospital does not put all its visits into one task.
+    Group statistics are an aggregate joined back to the rows, not a window;
+    the rows of a hospital holding a large share of visits meet its few
+    statistics rows by broadcast, so they are not one task.
     """
     base = visits.filter(
         F.col("hospitalid").isNotNull() & F.col("flag").isNotNull() & F.col("allcost").isNotNull()
@@ -112,7 +114,7 @@ def cost_outlier_visits(visits: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
     cost = F.col("allcost").cast("double")
     return (
-        base.join(stats, ["hospitalid", "flag"], "inner")
+        spread_join(base, stats, ["hospitalid", "flag"], probe="hospitalid")
         .filter((F.col("group_std") > 0) & (cost > F.col("group_mean") + threshold * F.col("group_std")))
         .select(
             "recordid",

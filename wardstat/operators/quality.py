@@ -2,7 +2,8 @@
 
 Every check is an aggregate or a key join.  Rows with a NULL join key are
 split off before a join rather than sent through it, so that a mass of NULL
-ids cannot pile up in one join task.
+ids cannot pile up in one join task; ids repeated on a large share of rows
+are joined by broadcast (:mod:`wardstat.operators.skew`).
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import money_total, zero_money
+from wardstat.operators.skew import spread_join
 from wardstat.operators.totals import visit_reimbursed_totals
 from wardstat.schemas import MEASURES
 
@@ -116,8 +118,7 @@ def orphan_payments(visits: DataFrame, payments: DataFrame) -> DataFrame:
     """Per extract: payments whose id matches no visit of any extract, and payments without id."""
     known = visits.select("recordid").distinct()
     orphans = (
-        payments.filter(F.col("recordid").isNotNull())
-        .join(known, "recordid", "left_anti")
+        spread_join(payments.filter(F.col("recordid").isNotNull()), known, ["recordid"], "left_anti")
         .groupBy("batch_date")
         .agg(
             F.count(F.lit(1)).alias("orphan_rows"),
@@ -140,7 +141,9 @@ def unpaid_visits(visits: DataFrame, payments: DataFrame) -> DataFrame:
     ided = payments.filter(F.col("recordid").isNotNull())
     in_batch = ided.select("recordid", "batch_date").distinct().withColumn("_in_batch", F.lit(True))
     any_batch = ided.select("recordid").distinct().withColumn("_any", F.lit(True))
-    marked = visits.join(in_batch, ["recordid", "batch_date"], "left").join(any_batch, "recordid", "left")
+    marked = spread_join(
+        spread_join(visits, in_batch, ["recordid", "batch_date"], "left"), any_batch, ["recordid"], "left"
+    )
     unpaid = F.col("_in_batch").isNull()
     return (
         marked.groupBy("hospitalid", "flag")
@@ -168,8 +171,7 @@ def late_payments(visits: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments delivered in a later extract than the first delivery of their visit."""
     first = visits.groupBy("recordid").agg(F.min("batch_date").alias("visit_batch"))
     return (
-        payments.filter(F.col("recordid").isNotNull())
-        .join(first, "recordid", "inner")
+        spread_join(payments.filter(F.col("recordid").isNotNull()), first, ["recordid"])
         .filter(F.col("batch_date") > F.col("visit_batch"))
         .select(
             "recordid",
@@ -186,10 +188,10 @@ def late_staged_payments(
 ) -> DataFrame:
     """Staged payments for visits of earlier extracts, per hospital of the visit."""
     staged_ids = staged_visits.select("recordid").distinct()
-    late = staged_payments.join(staged_ids, "recordid", "left_anti")
+    late = spread_join(staged_payments, staged_ids, ["recordid"], "left_anti")
     hospitals = visits.filter(F.col("hospitalid").isNotNull()).select("recordid", "hospitalid").distinct()
     return (
-        late.join(hospitals, "recordid", "inner")
+        spread_join(late, hospitals, ["recordid"])
         .groupBy("hospitalid")
         .agg(F.count(F.lit(1)).alias("payments"), money_total(F.sum("recost")).alias("amount"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstat.functions.columns import money_total, stay_days, zero_money
+from wardstat.operators.skew import spread_join
 from wardstat.schemas import INPATIENT, MEASURES, OUTPATIENT
 
 
@@ -34,8 +35,9 @@ def paid_visits(
 
     ``keys`` defaults to the visit id; per-extract totals pass
     ``("recordid", "batch_date")`` so payments count only within their extract.
+    A visit id repeated on a large share of rows is joined by broadcast.
     """
-    return visits.join(visit_reimbursed_totals(payments, keys), list(keys), "inner")
+    return spread_join(visits, visit_reimbursed_totals(payments, keys), list(keys), "inner", probe="recordid")
 
 
 def _is(flag: int) -> Column:
