@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import money_total, ratio, stay_days
+from wardstat.operators.skew import spread_join
 from wardstat.schemas import MEASURES, TOTALS
 
 
@@ -44,7 +45,7 @@ def rolling_weekly_reimbursement(visits: DataFrame, payments: DataFrame, days: i
         .agg(F.sum("recost").alias("_amount"))
     )
     weekly = (
-        per_visit.join(pairs, "recordid", "inner")
+        spread_join(per_visit, pairs, ["recordid"])
         .groupBy("hospitalid", "batch_date")
         .agg(money_total(F.sum("_amount")).alias("amount"))
     )
@@ -70,12 +71,13 @@ def latest_visit_versions(visits: DataFrame) -> DataFrame:
     """Current visit table: for each visit id, the distinct rows of its latest extract.
 
     The latest extract per id comes from an aggregate joined back, rather than
-    a window, so a visit delivered in very many versions is not one task.
+    a window; a visit delivered in very many versions is joined by broadcast,
+    so it is not one task.
     """
     distinct = visits.distinct()
     latest = distinct.groupBy("recordid").agg(F.max("batch_date").alias("_latest"))
     return (
-        distinct.join(latest, "recordid", "inner")
+        spread_join(distinct, latest, ["recordid"])
         .filter(F.col("batch_date") == F.col("_latest"))
         .select(*visits.columns)
     )

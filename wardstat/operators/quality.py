@@ -160,8 +160,7 @@ def over_reimbursed_visits(visits: DataFrame, payments: DataFrame) -> DataFrame:
     """Distinct visit rows whose payments (all extracts) add up to more than their cost."""
     paid = visit_reimbursed_totals(payments.filter(F.col("recordid").isNotNull()))
     return (
-        visits.distinct()
-        .join(paid, "recordid", "inner")
+        spread_join(visits.distinct(), paid, ["recordid"])
         .filter(F.col("allrecost") > F.col("allcost"))
         .select("recordid", "hospitalid", "batch_date", "allcost", "allrecost")
     )
