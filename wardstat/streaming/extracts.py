@@ -138,6 +138,15 @@ def add_totals(running: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def add_extracts(spark: SparkSession, landing: str, store: StateStore, dates: list[dt.date], tag: str) -> None:
+    """Add the totals of the given extracts to the running totals, once per ``tag``."""
+    if store.version_of(tag) is not None or not dates:
+        return
+    weekly = weekly_hospital_totals(landed(spark, landing, "visits", dates), landed(spark, landing, "payments", dates))
+    delta = weekly.groupBy(KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    store.commit(add_totals(store.read_version(store.latest()), delta), tag)
+
+
 def start_hospital_totals(
     spark: SparkSession, landing: str, store_root: str, checkpoint: str, per_trigger: int = 1
 ) -> StreamingQuery:
@@ -145,15 +154,7 @@ def start_hospital_totals(
     store = StateStore(spark, store_root, RUNNING)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = _epoch_id(epoch)
-        if store.version_of(tag) is not None:
-            return
-        dates = _dates(batch)
-        if not dates:
-            return
-        weekly = weekly_hospital_totals(landed(spark, landing, "visits", dates), landed(spark, landing, "payments", dates))
-        delta = weekly.groupBy(KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
-        store.commit(add_totals(store.read_version(store.latest()), delta), tag)
+        add_extracts(spark, landing, store, _dates(batch), _epoch_id(epoch))
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "hospital_totals")
 
@@ -166,6 +167,41 @@ def read_hospital_totals(spark: SparkSession, store_root: str) -> DataFrame:
 # --- the cumulative state, merged per extract -----------------------------------------
 
 
+def merge_extracts(
+    spark: SparkSession,
+    landing: str,
+    store: StateStore,
+    serving: ServingTable,
+    dates: list[dt.date],
+    tag: str,
+) -> None:
+    """Merge the given extracts into the stored state as version ``tag`` and republish.
+
+    Each extract's merge input is its hospitals with both visit types paid in
+    that extract; merging and upserting several extracts at once equals doing
+    it extract by extract.  A ``tag`` already committed is not merged again;
+    its indicators are published if that has not happened yet and it is still
+    the latest version.
+    """
+    version = store.version_of(tag)
+    if version is None:
+        if not dates:
+            return
+        today = weekly_today_totals(landed(spark, landing, "visits", dates), landed(spark, landing, "payments", dates))
+        previous = store.read_version(store.latest())
+        merged = apply_batch_totals(previous, today)
+        tagged = merged.join(previous.select(KEY, LAST_BATCH), KEY, "left").select(
+            *[F.col(c) for c in TOTALS.fieldNames()],
+            F.when(F.col("_touched"), F.lit(tag)).otherwise(F.col(LAST_BATCH)).alias(LAST_BATCH),
+        )
+        version = store.commit(tagged, tag)
+    latest = store.latest()
+    if latest is not None and latest.number == version.number and not store.step_done(version, "publish"):
+        rows = store.read_version(version).filter(F.col(LAST_BATCH) == F.lit(tag))
+        serving.write(indicators(conform(rows)))
+        store.mark_step(version, "publish")
+
+
 def start_state_upsert(
     spark: SparkSession,
     landing: str,
@@ -176,34 +212,12 @@ def start_state_upsert(
 ) -> StreamingQuery:
     """Merge each arriving extract into the stored state and republish indicators.
 
-    Each extract's merge input is its hospitals with both visit types paid in
-    that extract; the micro-batch is merged and upserted as the batch refresh
-    does, committed as a new state version named after the epoch, and the
-    serving table is replaced with the indicators of the hospitals it merged.
+    Each micro-batch is committed as a new state version named after its
+    epoch (see :func:`merge_extracts`), so a replayed epoch changes nothing.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = _epoch_id(epoch)
-        version = store.version_of(tag)
-        if version is None:
-            dates = _dates(batch)
-            if not dates:
-                return
-            today = weekly_today_totals(
-                landed(spark, landing, "visits", dates), landed(spark, landing, "payments", dates)
-            )
-            previous = store.read_version(store.latest())
-            merged = apply_batch_totals(previous, today)
-            tagged = merged.join(previous.select(KEY, LAST_BATCH), KEY, "left").select(
-                *[F.col(c) for c in TOTALS.fieldNames()],
-                F.when(F.col("_touched"), F.lit(tag)).otherwise(F.col(LAST_BATCH)).alias(LAST_BATCH),
-            )
-            version = store.commit(tagged, tag)
-        latest = store.latest()
-        if latest is not None and latest.number == version.number and not store.step_done(version, "publish"):
-            rows = store.read_version(version).filter(F.col(LAST_BATCH) == F.lit(tag))
-            serving.write(indicators(conform(rows)))
-            store.mark_step(version, "publish")
+        merge_extracts(spark, landing, store, serving, _dates(batch), _epoch_id(epoch))
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "state_upsert")
 
@@ -249,6 +263,49 @@ OPEN = T.StructType(
 CAPTURED = T.StructType([f for f in OPEN.fields if f.name != "_vid"])
 
 
+def capture_extracts(
+    spark: SparkSession, landing: str, work: str, dates: list[dt.date], tag: str, days: int = CAPTURE_DAYS
+) -> None:
+    """Apply the given extracts to the open visits and emit closed windows, once per ``tag``."""
+    open_store = StateStore(spark, f"{work}/open", OPEN)
+    out_store = StateStore(spark, f"{work}/captured", CAPTURED)
+    if open_store.version_of(tag) is not None or not dates:
+        return
+    arrived = landed(spark, landing, "visits", dates).select(
+        F.concat(F.lit(f"{tag}-"), F.monotonically_increasing_id().cast("string")).alias("_vid"),
+        "recordid",
+        "hospitalid",
+        "batch_date",
+        "allcost",
+        F.lit(None).cast(MONEY_TOTAL).alias("allrecost"),
+    )
+    visits = open_store.read_version(open_store.latest()).unionByName(arrived)
+    paid = (
+        landed(spark, landing, "payments", dates)
+        .filter(F.col("recordid").isNotNull())
+        .groupBy("recordid", F.col("batch_date").alias("_paid_on"))
+        .agg(F.sum("recost").alias("_paid"))
+    )
+    window_end = F.date_add("batch_date", days)
+    in_window = F.col("_paid_on").between(F.col("batch_date"), window_end)
+    current = (
+        visits.join(paid, "recordid", "left")
+        .groupBy(*OPEN.fieldNames())
+        .agg(F.sum(F.when(in_window, F.col("_paid"))).alias("_new"))
+        .withColumn(
+            "allrecost",
+            F.when(F.col("_new").isNotNull(), F.coalesce("allrecost", F.lit(0)) + F.col("_new"))
+            .otherwise(F.col("allrecost"))
+            .cast(MONEY_TOTAL),
+        )
+    )
+    # Later extracts are newer than every date of this one, so these windows are closed.
+    closed = F.col("batch_date") <= F.lit(max(dates) - dt.timedelta(days=days))
+    if out_store.version_of(tag) is None:
+        out_store.commit(current.filter(closed & F.col("allrecost").isNotNull()).select(*CAPTURED.fieldNames()), tag)
+    open_store.commit(current.filter(~closed).select(*OPEN.fieldNames()), tag)
+
+
 def start_payment_capture(
     spark: SparkSession,
     landing: str,
@@ -268,49 +325,9 @@ def start_payment_capture(
     a visit row when its extract date lies in the row's window, which is the
     same as applying the extracts one after the other.
     """
-    open_store = StateStore(spark, f"{work}/open", OPEN)
-    out_store = StateStore(spark, f"{work}/captured", CAPTURED)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = _epoch_id(epoch)
-        if open_store.version_of(tag) is not None:
-            return
-        dates = _dates(batch)
-        if not dates:
-            return
-        arrived = landed(spark, landing, "visits", dates).select(
-            F.concat(F.lit(f"{tag}-"), F.monotonically_increasing_id().cast("string")).alias("_vid"),
-            "recordid",
-            "hospitalid",
-            "batch_date",
-            "allcost",
-            F.lit(None).cast(MONEY_TOTAL).alias("allrecost"),
-        )
-        visits = open_store.read_version(open_store.latest()).unionByName(arrived)
-        paid = (
-            landed(spark, landing, "payments", dates)
-            .filter(F.col("recordid").isNotNull())
-            .groupBy("recordid", F.col("batch_date").alias("_paid_on"))
-            .agg(F.sum("recost").alias("_paid"))
-        )
-        window_end = F.date_add("batch_date", days)
-        in_window = F.col("_paid_on").between(F.col("batch_date"), window_end)
-        current = (
-            visits.join(paid, "recordid", "left")
-            .groupBy(*OPEN.fieldNames())
-            .agg(F.sum(F.when(in_window, F.col("_paid"))).alias("_new"))
-            .withColumn(
-                "allrecost",
-                F.when(F.col("_new").isNotNull(), F.coalesce("allrecost", F.lit(0)) + F.col("_new"))
-                .otherwise(F.col("allrecost"))
-                .cast(MONEY_TOTAL),
-            )
-        )
-        # Later extracts are newer than every date of this one, so these windows are closed.
-        closed = F.col("batch_date") <= F.lit(max(dates) - dt.timedelta(days=days))
-        if out_store.version_of(tag) is None:
-            out_store.commit(current.filter(closed & F.col("allrecost").isNotNull()).select(*CAPTURED.fieldNames()), tag)
-        open_store.commit(current.filter(~closed).select(*OPEN.fieldNames()), tag)
+        capture_extracts(spark, landing, work, _dates(batch), _epoch_id(epoch), days)
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "payment_capture")
 
