@@ -196,6 +196,11 @@ def indicators_by_disease(spark: SparkSession, tables: str) -> DataFrame:
     return indicators.indicators_by(_visits(spark, tables), _payments(spark, tables), ["diseaseid"])
 
 
+def indicators_by_dimension(spark: SparkSession, tables: str) -> DataFrame:
+    """Indicators per hospital, department, doctor and disease together, from one pass over paid visits."""
+    return indicators.indicators_by_dimensions(_visits(spark, tables), _payments(spark, tables))
+
+
 def monthly_hospital_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """Hospital indicators per calendar month of visit start."""
     return indicators.monthly_indicators(_visits(spark, tables), _payments(spark, tables))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.columns import month_start, ratio
 from wardstat.functions.ordering import row_numbers
-from wardstat.operators.totals import paid_visits, single_pass_totals
+from wardstat.operators.totals import paid_visits, single_pass_columns, single_pass_measures, single_pass_totals
 from wardstat.schemas import RATIOS
 
 
@@ -34,6 +34,40 @@ def indicators_by(visits: DataFrame, payments: DataFrame, keys: Sequence[str]) -
     return indicators(totals, keys)
 
 
+DIMENSIONS = {
+    "hospital": "hospitalid",
+    "department": "departmentid",
+    "doctor": "doctorid",
+    "disease": "diseaseid",
+}
+
+
+def indicators_by_dimensions(
+    visits: DataFrame, payments: DataFrame, dimensions: dict[str, str] = DIMENSIONS
+) -> DataFrame:
+    """Indicators per hospital, department, doctor and disease from one pass over the paid visits.
+
+    The paid-visit join runs once and one aggregate with grouping sets
+    produces every dimension (one shuffle instead of one join and aggregate
+    per dimension).  ``dimension`` names the grouping and ``id`` holds its key;
+    a NULL key is its own group, told apart from the grouped-out columns by
+    the grouping id.
+    """
+    cols = list(dimensions.values())
+    paid = paid_visits(visits, payments)
+    totals = paid.groupingSets([[c] for c in cols], *cols).agg(
+        *single_pass_measures(), F.grouping_id().alias("_gid")
+    )
+    full = (1 << len(cols)) - 1
+    dimension = key = None
+    for i, (name, c) in enumerate(dimensions.items()):
+        kept = F.col("_gid") == F.lit(full - (1 << (len(cols) - 1 - i)))
+        dimension = F.when(kept, F.lit(name)) if dimension is None else dimension.when(kept, F.lit(name))
+        key = F.when(kept, F.col(c)) if key is None else key.when(kept, F.col(c))
+    labelled = totals.select(dimension.alias("dimension"), key.alias("id"), *single_pass_columns())
+    return indicators(labelled, ("dimension", "id"))
+
+
 def monthly_indicators(visits: DataFrame, payments: DataFrame) -> DataFrame:
     """Hospital indicators per calendar month of visit start."""
     paid = paid_visits(visits, payments).withColumn("month", month_start("starttime"))

@@ -69,6 +69,10 @@ def single_pass_measures() -> list[Column]:
     ]
 
 
+def single_pass_columns() -> list[str]:
+    return list(MEASURES)
+
+
 def single_pass_totals(paid: DataFrame, keys: Sequence[str] = ("hospitalid",)) -> DataFrame:
     """Totals per group in one pass, keeping groups that lack a visit type."""
     return paid.groupBy(*keys).agg(*single_pass_measures())

@@ -35,7 +35,6 @@ PAYMENT_KIND = "reimburse"
 _V = {name: i for i, name in enumerate(VISIT_FIELDS)}
 _P = {name: i for i, name in enumerate(PAYMENT_FIELDS)}
 VISIT_ID_FIELDS = ["recordid", "hospitalid", "diseaseid", "departmentid", "doctorid"]
-VISIT_DATE_FIELDS = ["starttime", "endtime"]
 
 
 def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
