@@ -117,3 +117,14 @@ def test_publish_replaces_the_whole_serving_table(spark, work):
     serving.write(indicators.indicators(rows.history_df(spark, rows.HISTORY[:1] + [("OLD",) + rows.HISTORY[0][1:]])))
     out = rows.by_key(refresh.publish_state(store, serving))
     assert set(out) == {"A", "B", "Z"}
+
+
+def test_initial_table_is_read_in_place(spark, work):
+    store = StateStore(spark, f"{work}/state", initial=rows.history_df(spark))
+    assert store.versions() == [] and rows.by_key(store.load()) == rows.by_key(rows.history_df(spark))
+    v, p = _lines(spark)
+    serving = ServingTable(path=f"{work}/serving")
+    state = rows.by_key(refresh.batch_refresh(store, v, p, serving, f"{work}/archive", "b1", RUN_DATE))
+    assert [x.batch_id for x in store.versions()] == ["b1"]
+    assert state["A"] == rows.MERGED["A"] and set(state) == {"A", "B", "D", "Z"}
+    assert rows.by_key(serving.read(spark)) == rows.INDICATORS

@@ -323,9 +323,7 @@ def _lines(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _store(spark: SparkSession, tables: str, work: str) -> StateStore:
-    store = StateStore(spark, f"{work}/state")
-    store.bootstrap(_history(spark, tables))
-    return store
+    return StateStore(spark, f"{work}/state", initial=_history(spark, tables))
 
 
 def batch_refresh(spark: SparkSession, tables: str) -> DataFrame:

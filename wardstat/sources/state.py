@@ -41,10 +41,19 @@ class Version:
 class StateStore:
     """Committed versions of a table (by default the hospital state) under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = STORED):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType = STORED,
+        initial: DataFrame | None = None,
+    ):
+        """``initial`` is the state before any version is committed (for example
+        the current totals table); it is read in place, not copied."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.initial = initial
 
     def _all(self) -> list[tuple[int, str, str]]:
         out = []
@@ -77,13 +86,23 @@ class StateStore:
         return [v.batch_id for v in self.versions()]
 
     def read_version(self, version: Version | None) -> DataFrame:
-        """Stored rows of a version (with ``last_batch_id``); empty and typed when None."""
+        """Stored rows of a version (with ``last_batch_id``).
+
+        ``None`` stands for the state before the first commit: the initial
+        table when one was given, else an empty typed table.
+        """
         if version is None:
+            if self.initial is not None:
+                start = self.initial
+                if LAST_BATCH in self.schema.fieldNames() and LAST_BATCH not in start.columns:
+                    start = start.withColumn(LAST_BATCH, F.lit(None).cast("string"))
+                return start.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(version.path)
 
     def load(self) -> DataFrame:
-        """The latest committed state with the state columns only; empty on a first run."""
+        """The latest committed state with the state columns only (the initial table, or
+        empty, on a first run)."""
         return self.read_version(self.latest()).select(*[f.name for f in TOTALS.fields])
 
     def commit(self, state: DataFrame, batch_id: str) -> Version:
