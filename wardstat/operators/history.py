@@ -45,7 +45,7 @@ def rolling_weekly_reimbursement(visits: DataFrame, payments: DataFrame, days: i
         .agg(F.sum("recost").alias("_amount"))
     )
     weekly = (
-        spread_join(per_visit, pairs, ["recordid"])
+        spread_join(per_visit, pairs, ["recordid"], probe_from=payments)
         .groupBy("hospitalid", "batch_date")
         .agg(money_total(F.sum("_amount")).alias("amount"))
     )
@@ -77,7 +77,7 @@ def latest_visit_versions(visits: DataFrame) -> DataFrame:
     distinct = visits.distinct()
     latest = distinct.groupBy("recordid").agg(F.max("batch_date").alias("_latest"))
     return (
-        spread_join(distinct, latest, ["recordid"])
+        spread_join(distinct, latest, ["recordid"], probe_from=visits)
         .filter(F.col("batch_date") == F.col("_latest"))
         .select(*visits.columns)
     )

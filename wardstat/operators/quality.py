@@ -142,7 +142,11 @@ def unpaid_visits(visits: DataFrame, payments: DataFrame) -> DataFrame:
     in_batch = ided.select("recordid", "batch_date").distinct().withColumn("_in_batch", F.lit(True))
     any_batch = ided.select("recordid").distinct().withColumn("_any", F.lit(True))
     marked = spread_join(
-        spread_join(visits, in_batch, ["recordid", "batch_date"], "left"), any_batch, ["recordid"], "left"
+        spread_join(visits, in_batch, ["recordid", "batch_date"], "left"),
+        any_batch,
+        ["recordid"],
+        "left",
+        probe_from=visits,
     )
     unpaid = F.col("_in_batch").isNull()
     return (
@@ -160,7 +164,7 @@ def over_reimbursed_visits(visits: DataFrame, payments: DataFrame) -> DataFrame:
     """Distinct visit rows whose payments (all extracts) add up to more than their cost."""
     paid = visit_reimbursed_totals(payments.filter(F.col("recordid").isNotNull()))
     return (
-        spread_join(visits.distinct(), paid, ["recordid"])
+        spread_join(visits.distinct(), paid, ["recordid"], probe_from=visits)
         .filter(F.col("allrecost") > F.col("allcost"))
         .select("recordid", "hospitalid", "batch_date", "allcost", "allrecost")
     )
@@ -190,7 +194,7 @@ def late_staged_payments(
     late = spread_join(staged_payments, staged_ids, ["recordid"], "left_anti")
     hospitals = visits.filter(F.col("hospitalid").isNotNull()).select("recordid", "hospitalid").distinct()
     return (
-        spread_join(late, hospitals, ["recordid"])
+        spread_join(late, hospitals, ["recordid"], probe_from=staged_payments)
         .groupBy("hospitalid")
         .agg(F.count(F.lit(1)).alias("payments"), money_total(F.sum("recost")).alias("amount"))
     )
