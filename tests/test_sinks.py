@@ -106,3 +106,15 @@ def test_current_visit_table_laws(spark, sf0001):
     first, second = visits.filter(F.col("batch_date") <= cut), visits.filter(F.col("batch_date") > cut)
     stepwise = latest_visit_versions(latest_visit_versions(first).unionByName(second))
     assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_incremental_visit_upsert_equals_recomputation(spark, sf0001):
+    from wardstat.operators.history import latest_visit_versions, merge_visit_versions
+    from wardstat.tables import read_table
+
+    visits = read_table(spark, sf0001, "visit_record")
+    cut = F.lit(dt.date(2026, 6, 28))
+    current = latest_visit_versions(visits.filter(F.col("batch_date") <= cut))
+    merged = merge_visit_versions(current, visits.filter(F.col("batch_date") > cut))
+    expected = latest_visit_versions(visits)
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

@@ -83,6 +83,20 @@ def latest_visit_versions(visits: DataFrame) -> DataFrame:
     )
 
 
+def merge_visit_versions(current: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The current visit table after new extract rows arrive, touching only their visit ids.
+
+    Equal to :func:`latest_visit_versions` over ``current`` plus ``arriving``
+    (given ``current`` is itself such a result).  Ids absent from the new rows
+    keep their rows through an anti join, and only the ids present are
+    recomputed, so a weekly upsert does not reprocess the whole history.
+    """
+    ids = arriving.select("recordid").distinct()
+    kept = spread_join(current, ids, ["recordid"], "left_anti")
+    touched = spread_join(current, ids, ["recordid"], "left_semi").unionByName(arriving.select(*current.columns))
+    return kept.unionByName(latest_visit_versions(touched))
+
+
 def length_of_stay(visits: DataFrame) -> DataFrame:
     """Stay length of every visit row, counting both ends; NULL when a date is missing."""
     return visits.select("recordid", "batch_date", "flag", stay_days().alias("stay_days"))
