@@ -65,7 +65,7 @@ def test_capture_matches_brute_force(spark, tmp_path, landing):
     for i, day in enumerate(days):
         extracts.capture_extracts(spark, path, work, [day], f"e{i}")
     extracts.capture_extracts(spark, path, work, [days[-1]], f"e{len(days) - 1}")
-    got = sorted(map(tuple, extracts.read_captured(spark, work).collect()))
+    got = sorted(map(tuple, extracts.read_captured(spark, path, work).collect()))
     expected = []
     pays = p.collect()
     for r in v.collect():

@@ -31,7 +31,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstat.operators.indicators import indicators
+from wardstat.functions.columns import money_total
 from wardstat.operators.merge import KEY, apply_batch_totals, conform
+from wardstat.operators.skew import spread_join
 from wardstat.operators.totals import weekly_hospital_totals, weekly_today_totals
 from wardstat.schemas import MEASURES, MONEY_TOTAL, PAYMENT_EXTRACT, TOTALS, VISIT, VISIT_EXTRACT
 from wardstat.sources import files, staged
@@ -250,9 +252,8 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 # --- payments captured within eight weeks of the visit ----------------------------------
 
-OPEN = T.StructType(
+CAPTURED = T.StructType(
     [
-        T.StructField("_vid", T.StringType()),
         T.StructField("recordid", T.StringType()),
         T.StructField("hospitalid", T.StringType()),
         T.StructField("batch_date", T.DateType()),
@@ -260,50 +261,81 @@ OPEN = T.StructType(
         T.StructField("allrecost", MONEY_TOTAL),
     ]
 )
-CAPTURED = T.StructType([f for f in OPEN.fields if f.name != "_vid"])
 
 
-def capture_extracts(
-    spark: SparkSession, landing: str, work: str, dates: list[dt.date], tag: str, days: int = CAPTURE_DAYS
-) -> None:
-    """Apply the given extracts to the open visits and emit closed windows, once per ``tag``."""
-    open_store = StateStore(spark, f"{work}/open", OPEN)
-    out_store = StateStore(spark, f"{work}/captured", CAPTURED)
-    if open_store.version_of(tag) is not None or not dates:
-        return
-    arrived = landed(spark, landing, "visits", dates).select(
-        F.concat(F.lit(f"{tag}-"), F.monotonically_increasing_id().cast("string")).alias("_vid"),
-        "recordid",
-        "hospitalid",
-        "batch_date",
-        "allcost",
-        F.lit(None).cast(MONEY_TOTAL).alias("allrecost"),
+def _landed_dates(spark: SparkSession, landing: str, table: str) -> list[dt.date]:
+    out = []
+    for name in files.child_dirs(spark, f"{landing}/{table}"):
+        if name.startswith("batch_date="):
+            out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def captured_rows(
+    spark: SparkSession, landing: str, visit_dates: list[dt.date], through: dt.date, days: int = CAPTURE_DAYS
+) -> DataFrame:
+    """Visit rows of ``visit_dates`` with the payments of their window that arrived by ``through``.
+
+    Payments are reduced per (visit id, extract) before they meet the
+    visits; each visit row (repeats kept) sums the reductions whose extract
+    date lies in its window.  Only the extracts of those windows are read.
+    """
+    if not visit_dates:
+        return spark.createDataFrame([], CAPTURED)
+    first, last = min(visit_dates), min(max(visit_dates) + dt.timedelta(days=days), through)
+    pay_dates = [d for d in _landed_dates(spark, landing, "payments") if first <= d <= last]
+    visits = landed(spark, landing, "visits", visit_dates).select(
+        F.monotonically_increasing_id().alias("_row"), "recordid", "hospitalid", "batch_date", "allcost"
     )
-    visits = open_store.read_version(open_store.latest()).unionByName(arrived)
     paid = (
-        landed(spark, landing, "payments", dates)
+        landed(spark, landing, "payments", pay_dates)
         .filter(F.col("recordid").isNotNull())
         .groupBy("recordid", F.col("batch_date").alias("_paid_on"))
         .agg(F.sum("recost").alias("_paid"))
     )
-    window_end = F.date_add("batch_date", days)
-    in_window = F.col("_paid_on").between(F.col("batch_date"), window_end)
-    current = (
-        visits.join(paid, "recordid", "left")
-        .groupBy(*OPEN.fieldNames())
-        .agg(F.sum(F.when(in_window, F.col("_paid"))).alias("_new"))
-        .withColumn(
-            "allrecost",
-            F.when(F.col("_new").isNotNull(), F.coalesce("allrecost", F.lit(0)) + F.col("_new"))
-            .otherwise(F.col("allrecost"))
-            .cast(MONEY_TOTAL),
-        )
+    window = F.col("_paid_on").between(F.col("batch_date"), F.date_add("batch_date", days))
+    return (
+        spread_join(visits, paid, ["recordid"])
+        .filter(window)
+        .groupBy("_row", "recordid", "hospitalid", "batch_date", "allcost")
+        .agg(money_total(F.sum("_paid")).alias("allrecost"))
+        .select(*CAPTURED.fieldNames())
     )
-    # Later extracts are newer than every date of this one, so these windows are closed.
-    closed = F.col("batch_date") <= F.lit(max(dates) - dt.timedelta(days=days))
-    if out_store.version_of(tag) is None:
-        out_store.commit(current.filter(closed & F.col("allrecost").isNotNull()).select(*CAPTURED.fieldNames()), tag)
-    open_store.commit(current.filter(~closed).select(*OPEN.fieldNames()), tag)
+
+
+def _through(version) -> dt.date | None:
+    """The extract date a capture version has processed up to (kept in its batch id)."""
+    if version is None:
+        return None
+    return dt.datetime.strptime(version.batch_id.rsplit(".t", 1)[1], "%Y%m%d").date()
+
+
+def capture_extracts(
+    spark: SparkSession, landing: str, work: str, dates: list[dt.date], tag: str, days: int = CAPTURE_DAYS
+) -> None:
+    """Emit the visits whose capture window the given extracts close, once per ``tag``.
+
+    Extracts arrive in date order, so once extracts up to date T have
+    arrived, a visit of date B can gain no more payments if B + ``days`` <= T.
+    Each call appends the newly closed visits with their captured sums as a
+    version whose batch id carries ``tag`` and T.  Nothing else is stored:
+    the landed extracts are the state, read only for the windows that close.
+    """
+    out_store = StateStore(spark, f"{work}/captured", CAPTURED)
+    if not dates:
+        return
+    previous = _through(out_store.latest())
+    through = max(dates) if previous is None else max(previous, max(dates))
+    name = f"{tag}.t{through:%Y%m%d}"
+    if out_store.version_of(name) is not None:
+        return
+    horizon = dt.timedelta(days=days)
+    closing = [
+        d
+        for d in _landed_dates(spark, landing, "visits")
+        if d <= through - horizon and (previous is None or d > previous - horizon)
+    ]
+    out_store.commit(captured_rows(spark, landing, closing, through, days), name)
 
 
 def start_payment_capture(
@@ -316,14 +348,11 @@ def start_payment_capture(
 ) -> StreamingQuery:
     """Sum each visit row's payments that arrive within ``days`` of its extract.
 
-    State holds only visits whose window is still open (extract date within
-    the last ``days`` days), each with its running payment sum; payments are
-    reduced per visit id before they meet that state.  When an extract
-    arrives, visits whose window has closed leave the state and, if any
-    payment was captured, are appended to the output.  Extracts must arrive in
-    date order.  A micro-batch may hold several extracts: a payment counts for
-    a visit row when its extract date lies in the row's window, which is the
-    same as applying the extracts one after the other.
+    Each micro-batch appends the visits whose window has closed (see
+    :func:`capture_extracts`); payments arriving later are dropped.  No
+    per-visit state is rewritten: the landed extracts already hold the open
+    windows, bounded to the last ``days`` days, and only those are read.
+    Extracts must arrive in date order.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -332,11 +361,15 @@ def start_payment_capture(
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "payment_capture")
 
 
-def read_captured(spark: SparkSession, work: str) -> DataFrame:
-    """Visits with captured payments: closed windows emitted so far plus open ones with a payment."""
+def read_captured(spark: SparkSession, landing: str, work: str, days: int = CAPTURE_DAYS) -> DataFrame:
+    """Visits with captured payments: closed windows emitted so far plus still open ones."""
     out_store = StateStore(spark, f"{work}/captured", CAPTURED)
-    open_store = StateStore(spark, f"{work}/open", OPEN)
-    paths = [v.path for v in out_store.versions()]
-    emitted = spark.read.schema(CAPTURED).parquet(*paths) if paths else spark.createDataFrame([], CAPTURED)
-    pending = open_store.read_version(open_store.latest()).filter(F.col("allrecost").isNotNull())
-    return emitted.unionByName(pending.select(*CAPTURED.fieldNames()))
+    versions = out_store.versions()
+    if not versions:
+        return spark.createDataFrame([], CAPTURED)
+    emitted = spark.read.schema(CAPTURED).parquet(*[v.path for v in versions])
+    through = _through(versions[-1])
+    still_open = [
+        d for d in _landed_dates(spark, landing, "visits") if through - dt.timedelta(days=days) < d <= through
+    ]
+    return emitted.unionByName(captured_rows(spark, landing, still_open, through, days))
