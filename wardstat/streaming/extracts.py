@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,9 +56,13 @@ def _write_arrival(spark: SparkSession, landing: str, day: dt.date) -> None:
     out = fs.create(hpath, True)
     out.write(bytearray(json.dumps({"batch_date": day.isoformat()}) + "\n", "utf-8"))
     out.close()
-    # Arrival order is modification-time order; stamp it with the extract date.
+    # The file stream reads arrivals in modification-time order; stamp it with the extract date
+    # where the file system allows it (object stores do not; there the write order stands).
     stamp = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    fs.setTimes(hpath, stamp, -1)
+    try:
+        fs.setTimes(hpath, stamp, -1)
+    except Py4JJavaError:
+        pass
 
 
 def land_extracts(visits: DataFrame, payments: DataFrame, landing: str) -> list[dt.date]:
