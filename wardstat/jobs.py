@@ -42,7 +42,10 @@ def staged_payments(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _staged_paid(spark: SparkSession, tables: str) -> DataFrame:
-    return totals.paid_visits(staged_visits(spark, tables), staged_payments(spark, tables))
+    lines = read_table(spark, tables, "visit_lines")
+    return totals.paid_visits(
+        staged.parse_visit_lines(lines), staged_payments(spark, tables), probe_from=staged.staged_ids(lines)
+    )
 
 
 def _today(spark: SparkSession, tables: str) -> DataFrame:

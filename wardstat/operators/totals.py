@@ -29,15 +29,21 @@ def visit_reimbursed_totals(payments: DataFrame, keys: Sequence[str] = ("recordi
 
 
 def paid_visits(
-    visits: DataFrame, payments: DataFrame, keys: Sequence[str] = ("recordid",)
+    visits: DataFrame,
+    payments: DataFrame,
+    keys: Sequence[str] = ("recordid",),
+    probe_from: DataFrame | None = None,
 ) -> DataFrame:
     """Each visit row joined to its payment total; visits without payment are dropped.
 
     ``keys`` defaults to the visit id; per-extract totals pass
     ``("recordid", "batch_date")`` so payments count only within their extract.
-    A visit id repeated on a large share of rows is joined by broadcast.
+    A visit id repeated on a large share of rows is joined by broadcast;
+    ``probe_from`` may give a cheaper table of the visits' ids to find such ids.
     """
-    return spread_join(visits, visit_reimbursed_totals(payments, keys), list(keys), "inner", probe="recordid")
+    return spread_join(
+        visits, visit_reimbursed_totals(payments, keys), list(keys), "inner", probe="recordid", probe_from=probe_from
+    )
 
 
 def _is(flag: int) -> Column:

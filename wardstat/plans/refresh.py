@@ -51,7 +51,11 @@ def batch_totals(visit_lines: DataFrame, payment_lines: DataFrame, keep_one_side
     ``keep_one_sided=True`` uses the one-pass totals that keep the others with
     zeros instead.
     """
-    paid = paid_visits(staged.parse_visit_lines(visit_lines), staged.parse_payment_lines(payment_lines))
+    paid = paid_visits(
+        staged.parse_visit_lines(visit_lines),
+        staged.parse_payment_lines(payment_lines),
+        probe_from=staged.staged_ids(visit_lines),
+    )
     totals = single_pass_totals(paid).filter(F.col("hospitalid").isNotNull()) if keep_one_sided else today_totals(paid)
     return conform(totals)
 

@@ -50,6 +50,15 @@ def _field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
+def staged_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The id field of each staged line (``recordid``), split without parsing the rest.
+
+    A cheap way to look at the ids of a batch, for example to find ids
+    repeated on many lines before the full parse runs.
+    """
+    return lines.select(_field(_parts(F.col(line_col)), 0).alias("recordid"))
+
+
 def visit_line_is_fatal(line: str | Column = "line") -> Column:
     """True for a visit line the parser rejects: blank, short, or a bad number."""
     line = F.col(line) if isinstance(line, str) else line
