@@ -68,3 +68,24 @@ def test_stay_anomaly_precedence(spark):
     )
     got = {r["recordid"]: r["issue"] for r in quality.stay_anomalies(visits).collect()}
     assert got == {"a": "missing_start", "b": "missing_end", "c": "reversed"}
+
+
+def test_unknown_ids_compare_exactly(spark):
+    visits = spark.createDataFrame(
+        [
+            ("v1", "H1", "D1", "P1", "C1"),
+            ("v2", "", "D1", "P1", "C1"),
+            ("v3", "h1", "D1 ", "P1", None),
+            ("v4", "H1", "Dé", "P1", "C1"),
+            ("v5", "h1", "D1", "P1", "C1"),
+        ],
+        "recordid string, hospitalid string, diseaseid string, departmentid string, doctorid string",
+    )
+    lists = {
+        "hospital": spark.createDataFrame([("H1",), ("",)], "id string"),
+        "disease": spark.createDataFrame([("D1",)], "id string"),
+        "department": spark.createDataFrame([("P1",)], "id string"),
+        "doctor": spark.createDataFrame([("C1",)], "id string"),
+    }
+    got = {(r["kind"], r["id"], r["rows"]) for r in quality.unknown_reference_ids(visits, lists).collect()}
+    assert got == {("hospital", "h1", 2), ("disease", "D1 ", 1), ("disease", "Dé", 1)}
