@@ -10,6 +10,7 @@ from wardstat.llm.mixing import mix_report
 from wardstat.llm.near_duplicates import group_near_duplicates
 from wardstat.llm.personal_data import digest
 from wardstat.llm.quality import quality_report
+from wardstat.llm.repeated_text import repeats_report
 from wardstat.llm.sharding import shard_documents
 from wardstat.llm.toxicity import toxicity_report
 from wardstat.llm.vectors import link_vectors
@@ -34,6 +35,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_duplicates(_table(spark, folder, "documents"))
 
 
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that earlier ones have."""
+    return repeats_report(_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of good quality, learnt from the labels."""
     return quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -9,7 +9,7 @@ equal numbers in every process and on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -147,3 +147,12 @@ def sequences(values: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         out = out * np.uint64(_BASE) + values[i : i + n]
     return scramble(out)
+
+
+def gram_hashes(block: TextBlock, length: int) -> tuple[np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """A number for each run of ``length`` bytes of a block as written, and a function numbering byte ranges."""
+    n = len(block.data)
+    up, down = _power_tables(n + 1)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[block.data] * up[:n], out=sums[1:])
+    return scramble((sums[length:] - sums[:-length]) * down[: n + 1 - length]), lambda start, end: _values(sums, start, end)
