@@ -8,7 +8,8 @@ very many numbers it only skips fewer rows.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bits per number, and the least and greatest size of a bitmap as powers of two (1 KB to 16 MB).
@@ -25,7 +26,7 @@ class Membership:
 
     @classmethod
     def of(cls, numbers: DataFrame, column: str) -> Membership:
-        """The bitmap of a column of well-mixed long values; nulls are left out."""
+        """The bitmap of a column of long values that are spread evenly; nulls are left out."""
         count = numbers.count()
         power = min(SIZES[1], max(SIZES[0], (BITS_EACH * max(1, count)).bit_length()))
         top = F.shiftrightunsigned(column, 64 - power)
@@ -37,6 +38,15 @@ class Membership:
         bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
         return cls(bits, power)
 
+    def column(self, numbers: Column) -> Column:
+        """A condition for a column of long values."""
+
+        @F.arrow_udf("boolean")
+        def held(values: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(values.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)))
+
+        return held(numbers)
+
     def may_hold(self, numbers: np.ndarray) -> np.ndarray:
         """A mask of the unsigned 64-bit ``numbers`` that may be in the set."""
         top = numbers >> np.uint64(64 - self.power)
