@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import duckdb_rows
 from wardstat import jobs
+from wardstat.operators import profile
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -67,3 +68,8 @@ def test_sampled_indicators_estimate_the_full_ones(spark, sf001):
         f = full[r["hospitalid"]]
         assert abs(r["ocount"] - f["ocount"]) <= 0.5 * f["ocount"]
         assert abs(r["oavgfinproportion"] - f["oavgfinproportion"]) <= 0.2
+
+
+def test_an_empty_doctor_id_counts(spark):
+    visits = spark.createDataFrame([("h", ""), ("h", "C1"), ("h", None)], "hospitalid string, doctorid string")
+    assert profile.approx_distinct_doctors(visits).first()["doctors"] == 2

@@ -47,6 +47,7 @@ def test_segments_cover_hospitals(spark, sf001):
     seg = jobs.hospital_segments(spark, sf001).collect()
     assert seg and all(0 <= r["segment"] < 4 for r in seg)
     assert len({r["hospitalid"] for r in seg}) == len(seg)
+    assert len({r["segment"] for r in seg}) > 1
 
 
 def test_forecast_matches_least_squares(spark, sf001):
@@ -54,9 +55,9 @@ def test_forecast_matches_least_squares(spark, sf001):
     assert fc and all(r["visits_forecast"] >= 0 and r["cost_forecast"] >= 0 for r in fc)
     _, last = duckdb_rows(sf001, "SELECT max(batch_date) FROM visit_record")
     last = last[0][0]
-    _, dates = duckdb_rows(
-        sf001, f"SELECT DISTINCT batch_date FROM visit_record WHERE batch_date > DATE '{last}' - INTERVAL 182 DAYS"
-    )
+    _, dates = duckdb_rows(sf001, "SELECT DISTINCT batch_date FROM visit_record")
+    _, hospitals = duckdb_rows(sf001, "SELECT count(DISTINCT hospitalid) FROM visit_record")
+    assert len({r["hospitalid"] for r in fc}) == hospitals[0][0]
     hot = max({r["hospitalid"] for r in fc}, key=lambda h: sum(r["visits_forecast"] for r in fc if r["hospitalid"] == h))
     _, counts = duckdb_rows(
         sf001,
@@ -65,9 +66,9 @@ def test_forecast_matches_least_squares(spark, sf001):
     per_date = dict(counts)
     xs = [(d - last).days / 7 for (d,) in dates]
     ys = [per_date.get(d, 0) for (d,) in dates]
-    n = len(xs)
-    mx, my = sum(xs) / n, sum(ys) / n
-    b = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+    ws = [0.5 ** (-x / 13) for x in xs]
+    mx, my = (sum(w * v for w, v in zip(ws, vs)) / sum(ws) for vs in (xs, ys))
+    b = sum(w * (x - mx) * (y - my) for w, x, y in zip(ws, xs, ys)) / sum(w * (x - mx) ** 2 for w, x in zip(ws, xs))
     a = my - b * mx
     got = {r["step"]: r["visits_forecast"] for r in fc if r["hospitalid"] == hot}
     for step, value in got.items():

@@ -89,3 +89,9 @@ def test_unknown_ids_compare_exactly(spark):
     }
     got = {(r["kind"], r["id"], r["rows"]) for r in quality.unknown_reference_ids(visits, lists).collect()}
     assert got == {("hospital", "h1", 2), ("disease", "D1 ", 1), ("disease", "Dé", 1)}
+
+
+def test_near_match_strips_unicode_white_space(spark):
+    visits = spark.createDataFrame([("\u00a0H1\u3000",)], "hospitalid string")
+    listed = spark.createDataFrame([("H1",)], "id string")
+    assert [r["list_id"] for r in quality.near_match_hospital_ids(visits, listed).collect()] == ["H1"]

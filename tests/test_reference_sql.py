@@ -7,7 +7,8 @@ from wardstat import jobs
 from wardstat.reference_sql import reference_sql
 
 STATEMENTS = reference_sql()
-DIRECT = sorted(name for name in STATEMENTS if hasattr(jobs, name))
+# The streams run once per weekly extract, so they are tested on a few small extracts instead.
+DIRECT = sorted(name for name in STATEMENTS if hasattr(jobs, name) and not name.startswith("streaming_"))
 
 
 @pytest.mark.parametrize("name", DIRECT)

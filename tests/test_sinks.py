@@ -5,6 +5,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
@@ -38,12 +39,8 @@ def test_extract_refuses_an_existing_folder(spark):
     visits, payments = _extract_rows(spark)
     folder = f"{tempfile.mkdtemp()}/staging"
     staging.extract_increment(visits, payments, folder, "2018-07-01")
-    try:
+    with pytest.raises(FileExistsError):
         staging.extract_increment(visits, payments, folder, "2018-07-01")
-    except Exception as e:
-        assert "already exists" in str(e).lower() or "path" in str(e).lower()
-    else:
-        raise AssertionError("second extract into the same folder must fail")
 
 
 def test_money_and_negative_values_format(spark):
@@ -92,7 +89,7 @@ def test_archive_rerun_overwrites_only_that_batch(spark):
     assert sorted(r["line"] for r in got.filter("kind = 'record' and batch_id = 'b1'").collect()) == sorted(
         x for (x,) in rows.visit_lines()
     )
-    assert os.path.isdir(f"{root}/run_date=2018-07-01/batch_id=b1/kind=record")
+    assert os.path.isdir(f"{root}/run_date=2018-07-01/batch_id=b1")
 
 
 def test_current_visit_table_laws(spark, sf0001):
@@ -118,3 +115,20 @@ def test_incremental_visit_upsert_equals_recomputation(spark, sf0001):
     merged = merge_visit_versions(current, visits.filter(F.col("batch_date") > cut))
     expected = latest_visit_versions(visits)
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_reruns_without_payments_leave_none(spark, tmp_path):
+    v, p = rows.lines_df(spark, rows.visit_lines()[:1]), rows.lines_df(spark, rows.payment_lines()[:1])
+    archive, batches = str(tmp_path / "archive"), str(tmp_path / "batches")
+    for payments in (p, p.limit(0)):
+        archive_batch(v, payments, archive, "2018-07-01", "b1")
+        staging.store_staged_batch(v, payments, batches, "2018-07-01")
+    assert [r["kind"] for r in read_archive(spark, archive).collect()] == ["record"]
+    assert staging.read_stored_batch(spark, batches, "payments", "2018-07-01").count() == 0
+
+
+def test_an_existing_staging_folder_is_refused(spark, tmp_path):
+    (tmp_path / "staging").mkdir()
+    none = spark.createDataFrame([], schemas.VISIT_EXTRACT), spark.createDataFrame([], schemas.PAYMENT_EXTRACT)
+    with pytest.raises(FileExistsError):
+        staging.extract_increment(*none, str(tmp_path / "staging"), "2018-07-01")

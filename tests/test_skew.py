@@ -29,3 +29,8 @@ def test_spread_join_equals_plain_join(skewed, how):
     got = sorted(map(tuple, spread_join(big, small, ["k"], how).collect()), key=str)
     expected = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=str)
     assert got == expected
+
+
+def test_every_key_above_the_share_is_found(spark):
+    rows = spark.range(60_000).select((F.col("id") % 150).alias("k")).union(spark.range(1000, 31_000).select(F.col("id").alias("k")))
+    assert hot_keys(rows, "k") == list(range(150))

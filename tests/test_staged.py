@@ -61,6 +61,7 @@ def test_visit_line_keeps_ids_as_written_and_ignores_extra_fields(spark):
         "v1\tH1\tD1",
         "v1\tH1\tD1\tP1\tC1\tx\t2018-01-01\t2018-01-03\t10.00\t1",
         "v1\tH1\tD1\tP1\tC1\t1\t2018-01-01\t2018-01-03\tabc\t1",
+        "v1\tH1\tD1\tP1\tC1\t1\t2018-01-01\t2018-01-03\t5.00\r\t1",
         "v1\tH1\tD1\tP1\tC1\t1\t2018-01-01\t2018-01-03\t10.00\t",
     ],
 )
@@ -113,3 +114,9 @@ def test_issue_codes_in_fixed_order(spark):
         ("reimburse", "\t\t5.005"): ["empty_id", "missing_date", "sub_cent"],
         ("reimburse", "r2\t2018/01/01\tx"): ["fatal", "bad_date"],
     }
+
+
+def test_money_is_rounded_once(spark):
+    lines = [f"r{i}\t2018-01-01\t{x}" for i, x in enumerate(("1.00499999999999", "1.005", "-1.005"))]
+    got = [str(r["recost"]) for r in _parse_payments(spark, lines).orderBy("recordid").collect()]
+    assert got == ["1.00", "1.01", "-1.01"]

@@ -34,10 +34,10 @@ def landing(spark, tmp_path):
 def test_running_totals_add_up_and_replay_is_a_no_op(spark, tmp_path, landing):
     path, v, p, days = landing
     store = StateStore(spark, str(tmp_path / "totals"), extracts.RUNNING)
-    for i, day in enumerate(days):
-        extracts.add_extracts(spark, path, store, [day], f"e{i}")
+    for day in days:
+        extracts.add_extract(spark, path, store, day)
     before = rows.by_key(extracts.read_hospital_totals(spark, str(tmp_path / "totals")))
-    extracts.add_extracts(spark, path, store, [days[1]], "e1")
+    extracts.add_extract(spark, path, store, days[1])
     assert len(store.versions()) == len(days)
     assert rows.by_key(extracts.read_hospital_totals(spark, str(tmp_path / "totals"))) == before
     weekly = totals.weekly_hospital_totals(v, p).groupBy("hospitalid").agg(
@@ -51,10 +51,10 @@ def test_state_merge_equals_rebuild(spark, tmp_path, landing):
     store = StateStore(spark, str(tmp_path / "state"))
     store.bootstrap(rows.history_df(spark))
     serving = ServingTable(path=str(tmp_path / "serving"))
-    extracts.merge_extracts(spark, path, store, serving, days[:1], "e0")
-    extracts.merge_extracts(spark, path, store, serving, days[1:], "e1")
+    for day in days:
+        extracts.merge_extract(spark, path, store, serving, day)
     published = sorted(map(tuple, serving.read(spark).collect()))
-    extracts.merge_extracts(spark, path, store, serving, days[:1], "e0")
+    extracts.merge_extract(spark, path, store, serving, days[0])
     assert sorted(map(tuple, serving.read(spark).collect())) == published
     assert rows.by_key(store.load()) == rows.by_key(merge.rebuild_state(v, p, rows.history_df(spark)))
 
@@ -62,9 +62,8 @@ def test_state_merge_equals_rebuild(spark, tmp_path, landing):
 def test_capture_matches_brute_force(spark, tmp_path, landing):
     path, v, p, days = landing
     work = str(tmp_path / "capture")
-    for i, day in enumerate(days):
-        extracts.capture_extracts(spark, path, work, [day], f"e{i}")
-    extracts.capture_extracts(spark, path, work, [days[-1]], f"e{len(days) - 1}")
+    for day in [*days, days[-1]]:
+        extracts.capture_extract(spark, path, work, day)
     got = sorted(map(tuple, extracts.read_captured(spark, path, work).collect()))
     expected = []
     pays = p.collect()
@@ -77,3 +76,49 @@ def test_capture_matches_brute_force(spark, tmp_path, landing):
         if hits:
             expected.append((r["recordid"], r["hospitalid"], r["batch_date"], r["allcost"], sum(hits, Decimal(0))))
     assert got == sorted(expected)
+
+
+def _land(spark, path, day, name):
+    """One hospital with a paid visit of each type."""
+    visits = [(f"{name}{flag}", "h1", "d", "p", "c", flag, day, day, rows.money(10), 1, day) for flag in (1, 2)]
+    payments = [(v[0], day, rows.money(4), day) for v in visits]
+    extracts.land_extracts(
+        spark.createDataFrame(visits, schemas.VISIT_EXTRACT), spark.createDataFrame(payments, schemas.PAYMENT_EXTRACT), path
+    )
+
+
+def test_stream_counts_late_extracts_and_survives_a_new_checkpoint(spark, tmp_path):
+    path, totals_root = str(tmp_path / "landing"), str(tmp_path / "totals")
+
+    def run(checkpoint):
+        extracts.start_hospital_totals(spark, path, totals_root, str(tmp_path / checkpoint)).awaitTermination()
+        return extracts.read_hospital_totals(spark, totals_root).first()["hcount"]
+
+    newest = dt.date(2018, 3, 4)
+    _land(spark, path, newest, "a")
+    assert run("first") == 1
+    _land(spark, path, newest - dt.timedelta(weeks=6), "b")
+    assert run("first") == 2
+    assert run("fresh") == 2
+    _land(spark, path, newest + dt.timedelta(weeks=1), "c")
+    assert run("fresh") == 3
+
+
+def test_state_stream_publishes_the_latest_extract_and_resumes(spark, tmp_path):
+    path, day = str(tmp_path / "landing"), dt.date(2018, 3, 4)
+    store, serving = StateStore(spark, str(tmp_path / "state")), ServingTable(path=str(tmp_path / "serving"))
+    for i in range(2):
+        _land(spark, path, day + dt.timedelta(weeks=i), f"v{i}")
+        extracts.start_state_upsert(spark, path, store, serving, str(tmp_path / "check")).awaitTermination()
+        assert store.load().first()["hcount"] == i + 1
+    assert store.committed_batches() == ["extract-2018-03-04", "extract-2018-03-11"]
+
+
+def test_staged_ingest_reads_each_file_once(spark, tmp_path):
+    line = "r\th\td\tp\tc\t1\t2018-01-01\t2018-01-02\t5.00\t1"
+    for part in "ab":
+        spark.createDataFrame([(line,)], "value string").write.text(str(tmp_path / "staging" / part))
+        extracts.start_staged_ingest(
+            spark, str(tmp_path / "staging" / "*"), str(tmp_path / "visits"), str(tmp_path / "check")
+        ).awaitTermination()
+    assert extracts.read_ingested(spark, str(tmp_path / "visits")).count() == 2

@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 
 from wardstat.schemas import MONEY, MONEY_TOTAL
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 SUB_CENT_TEXT = r"[.][0-9]{3,}"
 
 
@@ -57,8 +57,8 @@ def is_decimal_text(text: str | Column) -> Column:
 
 
 def money_from_text(text: str | Column) -> Column:
-    """Decimal text rounded half up to cents."""
-    return F.round(col(text).try_cast(T.DecimalType(38, 10)), 2).cast(MONEY)
+    """Decimal text rounded half up to cents, once: the cast itself rounds to the scale of money."""
+    return col(text).try_cast(MONEY)
 
 
 def tsv_field(c: str | Column, dtype: T.DataType) -> Column:

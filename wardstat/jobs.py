@@ -8,14 +8,19 @@ only wire sources to the operators; the work is in :mod:`wardstat.operators`,
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstat.operators import history, indicators, merge, models, profile, quality, totals
-from wardstat.plans import refresh, staging
+from wardstat.plans import refresh, source_refresh, staging
 from wardstat.settings import fresh_dir
 from wardstat.sources import generate, staged
 from wardstat.sources.sinks import ServingTable, archive_batch, read_archive, staged_lines_by_kind
 from wardstat.sources.state import StateStore
+from wardstat.streaming import extracts
 from wardstat.tables import ID_LISTS, read_table
 
 
@@ -381,8 +386,9 @@ def upsert_state(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_state_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """The latest committed version of the stored totals (empty and typed on a first run)."""
-    work = fresh_dir(spark, "snapshot")
-    return _store(spark, tables, work).load()
+    store = StateStore(spark, f"{fresh_dir(spark, 'snapshot')}/state")
+    store.bootstrap(_history(spark, tables))
+    return store.load()
 
 
 def archive_staged_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -423,6 +429,84 @@ def latest_visit_versions(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _later_batches(spark: SparkSession, tables: str) -> list[tuple]:
+    """(run date, visit lines, payment lines) of the batches staged after the first, by date."""
+    visit_lines = spark.read.parquet(f"{tables}/later_visit_lines.parquet")
+    payment_lines = spark.read.parquet(f"{tables}/later_payment_lines.parquet")
+    days = visit_lines.select("run_date").union(payment_lines.select("run_date")).where("run_date is not null").distinct()
+    return [
+        (day, *(t.where(F.col("run_date") == F.lit(day)).select("line") for t in (visit_lines, payment_lines)))
+        for day in sorted(r["run_date"] for r in days.collect())
+    ]
+
+
+def batch_refresh_sequence(spark: SparkSession, tables: str) -> DataFrame:
+    """Several staged batches in a row, the second followed by a replay of the first; the state after each run."""
+    work = fresh_dir(spark, "refresh-sequence")
+    store, serving = _store(spark, tables, work), ServingTable(path=f"{work}/serving")
+    batches = [(f"b{i}", *batch) for i, batch in enumerate([(RUN_DATE, *_lines(spark, tables)), *_later_batches(spark, tables)], 1)]
+    runs = [*batches[:2], batches[0], *batches[2:]]
+    states = []
+    for run, (batch_id, day, visit_lines, payment_lines) in enumerate(runs, 1):
+        state = refresh.batch_refresh(store, visit_lines, payment_lines, serving, f"{work}/archive", batch_id, day)
+        about = F.lit(run).alias("run"), F.lit(batch_id).alias("batch_id"), F.lit(str(day)).cast("date").alias("run_date")
+        states.append(state.select(*about, "*"))
+    return reduce(DataFrame.unionByName, states)
+
+
+def refresh_from_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the latest increment of the source tables and refresh the state with it; returns the new state."""
+    work = fresh_dir(spark, "source-refresh")
+    return source_refresh.refresh_from_source(
+        _store(spark, tables, work),
+        _visits(spark, tables),
+        _payments(spark, tables),
+        f"{work}/staging",
+        ServingTable(path=f"{work}/serving"),
+        f"{work}/archive",
+        dt.date.fromisoformat(str(EXTRACT_DATE)),
+    )
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, tables: str, work: str) -> str:
+    extracts.land_extracts(_visits(spark, tables), _payments(spark, tables), f"{work}/landing")
+    return f"{work}/landing"
+
+
+def streaming_hospital_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-hospital totals kept current by a stream of weekly extracts, one per micro-batch."""
+    work = fresh_dir(spark, "stream-totals")
+    extracts.start_hospital_totals(spark, _landing(spark, tables, work), f"{work}/totals", f"{work}/checkpoint").awaitTermination()
+    return extracts.read_hospital_totals(spark, f"{work}/totals")
+
+
+def streaming_state_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """The cumulative state after a stream has merged every weekly extract, one per micro-batch."""
+    work = fresh_dir(spark, "stream-upsert")
+    store, serving = _store(spark, tables, work), ServingTable(path=f"{work}/serving")
+    extracts.start_state_upsert(spark, _landing(spark, tables, work), store, serving, f"{work}/checkpoint").awaitTermination()
+    return store.load()
+
+
+def streaming_staged_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits parsed from staged text files by a stream, each file once."""
+    work = fresh_dir(spark, "stream-ingest")
+    read_table(spark, tables, "visit_lines").repartition(4).write.text(f"{work}/staging")
+    extracts.start_staged_ingest(spark, f"{work}/staging", f"{work}/visits", f"{work}/checkpoint").awaitTermination()
+    return extracts.read_ingested(spark, f"{work}/visits")
+
+
+def streaming_payment_capture(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments that arrive within eight weeks of their visit, summed by a stream of extracts."""
+    work = fresh_dir(spark, "stream-capture")
+    landing = _landing(spark, tables, work)
+    extracts.start_payment_capture(spark, landing, f"{work}/capture", f"{work}/checkpoint").awaitTermination()
+    return extracts.read_captured(spark, landing, f"{work}/capture")
+
+
 # --- synthetic tables -----------------------------------------------------------
 
 GENERATED_VISITS = 100000

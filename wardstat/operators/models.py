@@ -2,8 +2,7 @@
 
 All training is distributed: MLlib estimators aggregate gradients or
 statistics across partitions, and the volume forecast is a least-squares line
-per hospital computed from grouped sums.  Categorical ids are indexed
-(unseen ids map to an extra bucket) and one-hot encoded as sparse vectors.
+per hospital computed from grouped sums.  Ids are hashed into sparse vectors.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -26,18 +25,13 @@ from wardstat.operators.totals import paid_visits, single_pass_totals
 HOLDOUT_START = dt.date(2026, 7, 1)
 
 
+#: Places that id values are hashed to; the model has one weight for each.
+HASHED_IDS = 1 << 14
+
+
 def _categorical(names: list[str]) -> list:
-    stages = []
-    for c in names:
-        stages.append(
-            StringIndexer(inputCol=f"_{c}_s", outputCol=f"_{c}_i", handleInvalid="keep", stringOrderType="alphabetAsc")
-        )
-    stages.append(
-        OneHotEncoder(
-            inputCols=[f"_{c}_i" for c in names], outputCols=[f"_{c}_v" for c in names], handleInvalid="keep"
-        )
-    )
-    return stages
+    """Ids as one sparse vector of hashed values, so that no list of distinct ids is ever gathered."""
+    return [FeatureHasher(inputCols=[f"_{c}_s" for c in names], outputCol="_ids", numFeatures=HASHED_IDS)]
 
 
 def _visit_features(visits: DataFrame, categorical: list[str]) -> DataFrame:
@@ -80,7 +74,7 @@ def recovery_classifier(
         stages += _categorical(cats)
     stages += [
         VectorAssembler(
-            inputCols=["_inpatient", "_log_cost", "_stay_f"] + [f"_{c}_v" for c in cats],
+            inputCols=["_inpatient", "_log_cost", "_stay_f"] + (["_ids"] if cats else []),
             outputCol="_features",
             handleInvalid="keep",
         ),
@@ -109,7 +103,7 @@ def cost_regression(visits: DataFrame, holdout_start: dt.date = HOLDOUT_START, r
             Imputer(inputCols=["_stay"], outputCols=["_stay_f"], strategy="median"),
             *_categorical(categorical),
             VectorAssembler(
-                inputCols=["_inpatient", "_stay_f"] + [f"_{c}_v" for c in categorical],
+                inputCols=["_inpatient", "_stay_f"] + ["_ids"],
                 outputCol="_features",
                 handleInvalid="keep",
             ),
@@ -169,39 +163,38 @@ def hospital_segments(
     return model.transform(usable).select("hospitalid", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES)
 
 
-def weekly_volume_forecast(visits: DataFrame, horizon: int = 4, history_weeks: int = 26) -> DataFrame:
+def weekly_volume_forecast(visits: DataFrame, horizon: int = 4, half_life: float = 13.0) -> DataFrame:
     """Visits and cost per hospital for the next ``horizon`` weekly extracts.
 
-    Per hospital, a least-squares line through the weekly visit count and
-    cost of the extracts of the last ``history_weeks`` weeks, extrapolated and
-    floored at zero.  Weeks without visits count as zero; they add nothing to
-    the sums of counts and costs, so only the sums over the extract dates
-    (a list bounded by the window) are needed besides one grouped aggregate
-    per hospital.
+    Per hospital, a weighted least-squares line through the weekly visit count
+    and cost of all extracts, extrapolated and floored at zero.  A week's
+    weight halves every ``half_life`` weeks before the latest extract, so old
+    weeks fade but none is cut off.  Weeks without visits count as zero; they
+    add nothing to the sums of counts and costs, so only sums over the extract
+    dates are needed besides one grouped aggregate per hospital.
     """
     last = visits.agg(F.max("batch_date")).first()[0]
     if last is None:
         return visits.sparkSession.createDataFrame(
             [], "hospitalid string, week date, step int, visits_forecast double, cost_forecast double"
         )
-    start = last - dt.timedelta(weeks=history_weeks)
-    recent = visits.filter(F.col("batch_date") > F.lit(start))
-    xs = [(d - last).days / 7.0 for (d,) in recent.select("batch_date").distinct().collect()]
-    n, sx, sxx = float(len(xs)), float(sum(xs)), float(sum(x * x for x in xs))
+    x = F.datediff("batch_date", F.lit(last)) / 7.0
+    weight = F.pow(F.lit(2.0), x / half_life)
+    weeks = visits.filter(F.col("batch_date").isNotNull()).select("batch_date").distinct()
+    n, sx, sxx = weeks.agg(F.sum(weight), F.sum(weight * x), F.sum(weight * x * x)).first()
     denom = n * sxx - sx * sx
-    weekly = recent.filter(F.col("hospitalid").isNotNull()).groupBy("hospitalid", "batch_date").agg(
+    weekly = visits.filter(F.col("batch_date").isNotNull()).filter(F.col("hospitalid").isNotNull()).groupBy("hospitalid", "batch_date").agg(
         F.count(F.lit(1)).cast("double").alias("v"), F.sum(F.col("allcost").cast("double")).alias("c")
     )
-    x = F.datediff("batch_date", F.lit(last)) / 7.0
     sums = weekly.groupBy("hospitalid").agg(
-        F.sum("v").alias("sv"),
-        F.sum(x * F.col("v")).alias("sxv"),
-        F.sum(F.coalesce("c", F.lit(0.0))).alias("sc"),
-        F.sum(x * F.coalesce("c", F.lit(0.0))).alias("sxc"),
+        F.sum(weight * F.col("v")).alias("sv"),
+        F.sum(weight * x * F.col("v")).alias("sxv"),
+        F.sum(weight * F.coalesce("c", F.lit(0.0))).alias("sc"),
+        F.sum(weight * x * F.coalesce("c", F.lit(0.0))).alias("sxc"),
     )
 
     def slope(sy: str, sxy: str):
-        return (F.lit(n) * F.col(sxy) - F.lit(sx) * F.col(sy)) / F.lit(denom) if denom else F.lit(0.0)
+        return (F.lit(n) * F.col(sxy) - F.lit(sx) * F.col(sy)) / F.lit(denom) if denom > 1e-9 else F.lit(0.0)
 
     def intercept(sy: str, sxy: str):
         return (F.col(sy) - slope(sy, sxy) * F.lit(sx)) / F.lit(n)

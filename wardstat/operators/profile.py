@@ -129,9 +129,12 @@ def cost_outlier_visits(visits: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def approx_distinct_doctors(visits: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct doctors per hospital from an HLL sketch (exact for small counts)."""
+    """Estimated distinct doctors per hospital from an HLL sketch (exact for small counts).
+
+    Ids are prefixed because the sketch leaves out empty strings.
+    """
     return visits.groupBy("hospitalid").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("doctorid", lg_k)).cast("bigint").alias("doctors")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "doctorid"), lg_k)).cast("bigint").alias("doctors")
     )
 
 
@@ -150,14 +153,13 @@ def approx_cost_quantiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def approx_top_diseases(visits: DataFrame, k: int = 20, tracked: int = 10000) -> DataFrame:
-    """Approximately most frequent diseases, from a frequent-items sketch."""
-    top = visits.filter(F.col("diseaseid").isNotNull()).agg(
-        F.expr(f"approx_top_k(diseaseid, {int(k)}, {int(tracked)})").alias("_top")
-    )
-    return top.select(F.inline("_top")).select(
-        F.col("item").alias("diseaseid"), F.col("count").cast("bigint").alias("visits")
-    )
+def approx_top_diseases(visits: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent diseases.
+
+    Counting per disease combines rows before the shuffle, so exact counts cost no more than a sketch.
+    """
+    counts = visits.filter(F.col("diseaseid").isNotNull()).groupBy("diseaseid").agg(F.count(F.lit(1)).alias("visits"))
+    return counts.orderBy(F.desc("visits"), "diseaseid").limit(k)
 
 
 def sample_by_visit(df: DataFrame, fraction: float, seed: int) -> DataFrame:

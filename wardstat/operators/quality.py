@@ -85,7 +85,8 @@ def stay_anomalies(visits: DataFrame) -> DataFrame:
 
 
 def _norm(c: Column) -> Column:
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Lower case without white space at the ends, Unicode's kinds of it included."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
 
 
 def near_match_hospital_ids(visits: DataFrame, hospital_list: DataFrame) -> DataFrame:

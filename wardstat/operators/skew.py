@@ -5,8 +5,9 @@ by visit id (one row per key).  Spark's adaptive skew handling cannot split
 such a join, because an aggregate sits between the shuffle and the join on
 the aggregated side.  So hot keys are isolated explicitly:
 
-1. a frequent-items sketch over the big side's key column finds the keys
-   holding more than ``share`` of its rows (at most ``top`` keys);
+1. the big side's rows are counted per hash bucket of the key. Only where a bucket holds more
+   than ``share`` of the rows are its keys counted one by one. All keys above the share are found;
+   there can be at most ``1 / share`` of them;
 2. rows with those keys join a broadcast of the small side restricted to
    them, whose size is bounded by the number of hot keys times the rows per
    key of the small side;
@@ -23,25 +24,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
-HOT_KEYS = 100
-SKETCH_ITEMS = 10000
+BUCKETS = 8192
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, top: int = HOT_KEYS) -> list:
-    """Keys of ``df[key]`` estimated to hold more than ``share`` of the non-NULL rows."""
-    stats = (
-        df.select(key)
-        .filter(F.col(key).isNotNull())
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.expr(f"approx_top_k(`{key}`, {int(top)}, {SKETCH_ITEMS})").alias("top"),
-        )
-        .first()
-    )
-    if stats is None or not stats["n"]:
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys of ``df[key]`` that hold more than ``share`` of the non-NULL rows, sorted."""
+    known = df.select(key).filter(F.col(key).isNotNull())
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("bucket")
+    counts = known.groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).collect()
+    limit = share * sum(r["n"] for r in counts)
+    full = [r["bucket"] for r in counts if r["n"] > limit]
+    if not full:
         return []
-    limit = share * stats["n"]
-    return [item["item"] for item in stats["top"] or [] if item["count"] > limit]
+    per_key = known.filter(bucket.isin(full)).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return sorted(r[key] for r in per_key.filter(F.col("n") > limit).collect())
 
 
 def _member(key: str, keys: list) -> Column:

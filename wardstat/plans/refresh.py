@@ -86,7 +86,11 @@ def commit_batch(
     done = store.version_of(batch_id)
     if done is not None:
         return done
-    today = checked_batch_totals(visit_lines, payment_lines, keep_one_sided)
+    return commit_totals(store, checked_batch_totals(visit_lines, payment_lines, keep_one_sided), batch_id)
+
+
+def commit_totals(store: StateStore, today: DataFrame, batch_id: str) -> Version:
+    """Merge per-hospital totals into the latest state and commit it as a new version."""
     previous = store.read_version(store.latest())
     merged = merge_totals(today, previous)
     kept = previous.join(merged.select("hospitalid"), "hospitalid", "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from wardstat.plans.refresh import FatalBatchError
 from wardstat.schemas import PAYMENT, PAYMENT_FIELDS, VISIT, VISIT_FIELDS
-from wardstat.sources import staged
+from wardstat.sources import files, staged
 from wardstat.sources.sinks import read_jdbc, tsv_lines, write_text
 
 
@@ -32,7 +32,12 @@ def _as_date(value: str | dt.date) -> dt.date:
 def extract_increment(
     visits: DataFrame, payments: DataFrame, staging_dir: str, batch_date: str | dt.date
 ) -> None:
-    """Write the rows of one extract as staging text under ``record/`` and ``reimburse/``."""
+    """Write the rows of one extract as staging text under ``record/`` and ``reimburse/``.
+
+    An existing ``staging_dir`` is refused, whatever it holds.
+    """
+    if files.exists(visits.sparkSession, staging_dir):
+        raise FileExistsError(f"staging folder {staging_dir} exists already")
     day = F.lit(_as_date(batch_date))
     write_text(tsv_lines(visits.filter(F.col("batch_date") == day), VISIT_FIELDS), f"{staging_dir}/record")
     write_text(tsv_lines(payments.filter(F.col("batch_date") == day), PAYMENT_FIELDS), f"{staging_dir}/reimburse")
@@ -68,6 +73,15 @@ def extract_from_database(
     extract_increment(visits, payments, staging_dir, batch_date)
 
 
+def read_extract(spark: SparkSession, staging_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The visits and payments of a staging folder that :func:`extract_increment` wrote, empty fields as NULL."""
+    options = {"sep": "\t", "quote": "", "escape": "", "nullValue": "", "mode": "FAILFAST"}
+    return (
+        spark.read.schema(VISIT).options(**options).csv(f"{staging_dir}/record"),
+        spark.read.schema(PAYMENT).options(**options).csv(f"{staging_dir}/reimburse"),
+    )
+
+
 def read_staging(spark: SparkSession, staging_dir: str) -> tuple[DataFrame, DataFrame]:
     """The staged visit and payment lines of a staging folder."""
     return (
@@ -83,18 +97,11 @@ def store_staged_batch(
     bad = staged.first_fatal_line(visit_lines, payment_lines)
     if bad is not None:
         raise FatalBatchError(f"staged batch rejected, nothing stored: {bad}")
-    day = F.lit(_as_date(run_date)).alias("run_date")
     for name, parsed in (
         ("visits", staged.parse_visit_lines(visit_lines)),
         ("payments", staged.parse_payment_lines(payment_lines)),
     ):
-        (
-            parsed.select("*", day)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(f"{root}/{name}")
-        )
+        parsed.write.mode("overwrite").parquet(f"{root}/{name}/run_date={_as_date(run_date)}")
 
 
 def read_stored_batch(spark: SparkSession, root: str, table: str, run_date: str | dt.date) -> DataFrame:

@@ -1,9 +1,9 @@
 """Sinks: the serving table, the dated archive of staged lines, TSV text and JDBC.
 
 * The serving table is replaced as a whole on every publish.
-* The archive is Parquet partitioned by ``run_date``, ``batch_id`` and
-  ``kind``; re-archiving a batch overwrites only its own partitions
-  (dynamic partition overwrite), so other dates and batches stay.
+* The archive is Parquet partitioned by ``run_date`` and ``batch_id``;
+  re-archiving a batch replaces its whole folder, so lines of a kind that the
+  rerun no longer has go too, and other dates and batches stay.
 * TSV text is written with Spark's text writer: no header, no quoting, NULL
   as the empty field; values holding a tab or line break fail the job.
 """
@@ -23,9 +23,9 @@ from wardstat.sources.staged import PAYMENT_KIND, VISIT_KIND
 ARCHIVE_SCHEMA = T.StructType(
     [
         T.StructField("line", T.StringType()),
+        T.StructField("kind", T.StringType()),
         T.StructField("run_date", T.DateType()),
         T.StructField("batch_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
     ]
 )
 
@@ -68,18 +68,8 @@ def archive_batch(
     visit_lines: DataFrame, payment_lines: DataFrame, root: str, run_date: str | dt.date, batch_id: str
 ) -> None:
     """Archive a staged batch under its run date and batch id; a rerun replaces only that batch."""
-    lines = staged_lines_by_kind(visit_lines, payment_lines).select(
-        "line",
-        F.lit(_as_date(run_date)).alias("run_date"),
-        F.lit(batch_id).alias("batch_id"),
-        "kind",
-    )
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "batch_id", "kind")
-        .parquet(root)
-    )
+    lines = staged_lines_by_kind(visit_lines, payment_lines).select("line", "kind")
+    lines.write.mode("overwrite").parquet(f"{root}/run_date={_as_date(run_date)}/batch_id={batch_id}")
 
 
 def read_archive(spark: SparkSession, root: str, run_date: str | dt.date | None = None) -> DataFrame:

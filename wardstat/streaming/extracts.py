@@ -11,9 +11,9 @@ an arrival always names complete data.  The streaming queries read the
 *arrival* folder as a file stream (``maxFilesPerTrigger`` = 1 gives one
 extract per micro-batch, in arrival order) and, inside ``foreachBatch``, read
 the named extracts' rows with partition pruning.  Per-micro-batch results go
-to versioned stores whose version names carry the epoch id, so a micro-batch
-replayed after a failure or restart is recognised and skipped: together with
-Spark's checkpointed offsets every extract counts exactly once.
+to versioned stores whose version names carry the extract's date, so an extract
+that comes again, after a failure, a restart or with a new checkpoint, is
+recognised and skipped, and one that comes weeks late is counted like any other.
 
 A payment joins the visits of its own extract only (``streaming_hospital_totals``,
 ``streaming_state_upsert``), so the composition of a micro-batch never
@@ -25,7 +25,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +40,9 @@ from wardstat.sources import files, staged
 from wardstat.sources.sinks import ServingTable
 from wardstat.sources.state import LAST_BATCH, StateStore
 
+#: Files are read however old they are; the file stream would leave out those a week older than the newest.
+ANY_AGE = "36500d"
+
 ARRIVAL = T.StructType([T.StructField("batch_date", T.DateType())])
 CAPTURE_DAYS = 56
 
@@ -56,13 +58,6 @@ def _write_arrival(spark: SparkSession, landing: str, day: dt.date) -> None:
     out = fs.create(hpath, True)
     out.write(bytearray(json.dumps({"batch_date": day.isoformat()}) + "\n", "utf-8"))
     out.close()
-    # The file stream reads arrivals in modification-time order; stamp it with the extract date
-    # where the file system allows it (object stores do not; there the write order stands).
-    stamp = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    try:
-        fs.setTimes(hpath, stamp, -1)
-    except Py4JJavaError:
-        pass
 
 
 def land_extracts(visits: DataFrame, payments: DataFrame, landing: str) -> list[dt.date]:
@@ -90,6 +85,7 @@ def arrivals(spark: SparkSession, landing: str, per_trigger: int = 1) -> DataFra
     return (
         spark.readStream.schema(ARRIVAL)
         .option("maxFilesPerTrigger", per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .json(f"{landing}/arrivals")
     )
 
@@ -120,8 +116,9 @@ def _run(batches: DataFrame, handler, checkpoint: str, name: str) -> StreamingQu
     )
 
 
-def _epoch_id(epoch: int) -> str:
-    return f"epoch{epoch:010d}"
+def _tag(day: dt.date) -> str:
+    """The name under which a store keeps what an extract added."""
+    return f"extract-{day.isoformat()}"
 
 
 # --- per-hospital totals kept current ---------------------------------------------
@@ -145,13 +142,13 @@ def add_totals(running: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def add_extracts(spark: SparkSession, landing: str, store: StateStore, dates: list[dt.date], tag: str) -> None:
-    """Add the totals of the given extracts to the running totals, once per ``tag``."""
-    if store.version_of(tag) is not None or not dates:
+def add_extract(spark: SparkSession, landing: str, store: StateStore, day: dt.date) -> None:
+    """Add the totals of an extract to the running totals, unless the store has it."""
+    if store.version_of(_tag(day)) is not None:
         return
-    weekly = weekly_hospital_totals(landed(spark, landing, "visits", dates), landed(spark, landing, "payments", dates))
+    weekly = weekly_hospital_totals(landed(spark, landing, "visits", [day]), landed(spark, landing, "payments", [day]))
     delta = weekly.groupBy(KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    store.commit(add_totals(store.read_version(store.latest()), delta), tag)
+    store.commit(add_totals(store.read_version(store.latest()), delta), _tag(day))
 
 
 def start_hospital_totals(
@@ -161,7 +158,8 @@ def start_hospital_totals(
     store = StateStore(spark, store_root, RUNNING)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        add_extracts(spark, landing, store, _dates(batch), _epoch_id(epoch))
+        for day in _dates(batch):
+            add_extract(spark, landing, store, day)
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "hospital_totals")
 
@@ -174,27 +172,17 @@ def read_hospital_totals(spark: SparkSession, store_root: str) -> DataFrame:
 # --- the cumulative state, merged per extract -----------------------------------------
 
 
-def merge_extracts(
-    spark: SparkSession,
-    landing: str,
-    store: StateStore,
-    serving: ServingTable,
-    dates: list[dt.date],
-    tag: str,
-) -> None:
-    """Merge the given extracts into the stored state as version ``tag`` and republish.
-
-    Each extract's merge input is its hospitals with both visit types paid in
-    that extract; merging and upserting several extracts at once equals doing
-    it extract by extract.  A ``tag`` already committed is not merged again;
-    its indicators are published if that has not happened yet and it is still
-    the latest version.
+def merge_extract(spark: SparkSession, landing: str, store: StateStore, serving: ServingTable, day: dt.date) -> None:
+    """Merge an extract into the stored state as a new version and republish.
+
+    The merge input is the hospitals with both visit types paid in the extract.
+    An extract already committed is not merged again; its indicators are
+    published if that has not happened yet and it is still the latest version.
     """
+    tag = _tag(day)
     version = store.version_of(tag)
     if version is None:
-        if not dates:
-            return
-        today = weekly_today_totals(landed(spark, landing, "visits", dates), landed(spark, landing, "payments", dates))
+        today = weekly_today_totals(landed(spark, landing, "visits", [day]), landed(spark, landing, "payments", [day]))
         previous = store.read_version(store.latest())
         merged = apply_batch_totals(previous, today)
         tagged = merged.join(previous.select(KEY, LAST_BATCH), KEY, "left").select(
@@ -219,12 +207,13 @@ def start_state_upsert(
 ) -> StreamingQuery:
     """Merge each arriving extract into the stored state and republish indicators.
 
-    Each micro-batch is committed as a new state version named after its
-    epoch (see :func:`merge_extracts`), so a replayed epoch changes nothing.
+    Each extract is committed as a new state version named after its date
+    (see :func:`merge_extract`), so one that comes again changes nothing.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        merge_extracts(spark, landing, store, serving, _dates(batch), _epoch_id(epoch))
+        for day in _dates(batch):
+            merge_extract(spark, landing, store, serving, day)
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "state_upsert")
 
@@ -239,7 +228,7 @@ def start_staged_ingest(spark: SparkSession, staging_dir: str, target: str, chec
     and the Parquet sink commits files through its own log, so every file is
     ingested exactly once across restarts; a fatal line fails the query.
     """
-    lines = spark.readStream.schema("value string").text(staging_dir).withColumnRenamed("value", "line")
+    lines = spark.readStream.schema("value string").option("maxFileAge", ANY_AGE).text(staging_dir).withColumnRenamed("value", "line")
     return (
         staged.parse_visit_lines(lines)
         .writeStream.format("parquet")
@@ -315,32 +304,29 @@ def _through(version) -> dt.date | None:
     return dt.datetime.strptime(version.batch_id.rsplit(".t", 1)[1], "%Y%m%d").date()
 
 
-def capture_extracts(
-    spark: SparkSession, landing: str, work: str, dates: list[dt.date], tag: str, days: int = CAPTURE_DAYS
-) -> None:
-    """Emit the visits whose capture window the given extracts close, once per ``tag``.
+def capture_extract(spark: SparkSession, landing: str, work: str, day: dt.date, days: int = CAPTURE_DAYS) -> None:
+    """Emit the visits whose capture window an extract closes, once per extract.
 
     Extracts arrive in date order, so once extracts up to date T have
     arrived, a visit of date B can gain no more payments if B + ``days`` <= T.
     Each call appends the newly closed visits with their captured sums as a
-    version whose batch id carries ``tag`` and T.  Nothing else is stored:
-    the landed extracts are the state, read only for the windows that close.
+    version whose batch id carries the extract's date and T.  Nothing else is
+    stored: the landed extracts are the state, read only for the windows that
+    close.  Visits of an extract that comes after its own window has closed are
+    emitted at once.
     """
     out_store = StateStore(spark, f"{work}/captured", CAPTURED)
-    if not dates:
+    if any(v.batch_id.startswith(f"{_tag(day)}.") for v in out_store.versions()):
         return
     previous = _through(out_store.latest())
-    through = max(dates) if previous is None else max(previous, max(dates))
-    name = f"{tag}.t{through:%Y%m%d}"
-    if out_store.version_of(name) is not None:
-        return
+    through = day if previous is None else max(previous, day)
     horizon = dt.timedelta(days=days)
     closing = [
         d
         for d in _landed_dates(spark, landing, "visits")
-        if d <= through - horizon and (previous is None or d > previous - horizon)
+        if d <= through - horizon and (previous is None or d > previous - horizon or d == day)
     ]
-    out_store.commit(captured_rows(spark, landing, closing, through, days), name)
+    out_store.commit(captured_rows(spark, landing, closing, through, days), f"{_tag(day)}.t{through:%Y%m%d}")
 
 
 def start_payment_capture(
@@ -354,14 +340,15 @@ def start_payment_capture(
     """Sum each visit row's payments that arrive within ``days`` of its extract.
 
     Each micro-batch appends the visits whose window has closed (see
-    :func:`capture_extracts`); payments arriving later are dropped.  No
+    :func:`capture_extract`); payments arriving later are dropped.  No
     per-visit state is rewritten: the landed extracts already hold the open
     windows, bounded to the last ``days`` days, and only those are read.
     Extracts must arrive in date order.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        capture_extracts(spark, landing, work, _dates(batch), _epoch_id(epoch), days)
+        for day in _dates(batch):
+            capture_extract(spark, landing, work, day, days)
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "payment_capture")
 
