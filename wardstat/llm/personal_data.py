@@ -44,8 +44,11 @@ _SPELLED = re.compile(rf"(?i)(?<![a-z]){_DIGIT}(?:[ ,.-]{{1,2}}(?:{_DIGIT}(?![a-
 _SPELLED_PART = re.compile(rf"(?i){_DIGIT}|[0-9]+")
 #: A sign in brackets, or a bare word where the text around it has the form of an address.
 _SIGN_IN_BRACKETS = re.compile(r"(?i)\s?[\[({<]\s?(at|dot)\s?[\])}>]\s?")
+#: Endings that tell a spoken address from a sentence with the words "at" and "dot".
+ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|de|fr|es|it|nl|uk|us|ca|ch|at"
 _BARE_ADDRESS = re.compile(
-    r"(?i)(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot [a-z0-9-]+)+)|(?<=[a-z0-9]) dot (?=[a-z0-9-]+)"
+    rf"(?i)(?<=[a-z0-9]) at (?=(?:[a-z0-9-]+ dot )+(?:{ENDINGS})\b)"
+    rf"|(?<=[a-z0-9]) dot (?=(?:[a-z0-9-]+ dot )*(?:{ENDINGS})\b)"
 )
 
 
