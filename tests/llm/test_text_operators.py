@@ -124,5 +124,12 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == ""
 
 
-def test_digest_keeps_every_row(documents):
-    assert digest(documents).count() == len(DOCUMENTS)
+def test_digest_counts_plain_identifiers_only(spark, documents):
+    # Invented identifiers.
+    texts = [(1, "é a@b.example, c@d.example 10.0.0.1"), (2, "jane (at) mail (dot) com"), (3, None), (3, "+1 555 010 2030")]
+    rows = digest(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [tuple(r)[:5] for r in rows] == [(1, 2, 1, 0, 0), (2, 0, 0, 0, 0), (3, 0, 0, 0, 0), (3, 0, 0, 0, 1)]
+    assert [r["spans"] for r in rows] == ["email:2:13,email:15:26,ip:27:35", "email:0:24", "", "phone:0:15"]
+    assert rows[0]["base_sha256"] == hashlib.sha256(b"email:2:13,email:15:26,ip:27:35").hexdigest()
+    assert rows[1]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+    assert len(digest(documents).collect()) == len(DOCUMENTS)
