@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, against brute-force versions."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,28 @@ def test_near_duplicates_link_on_full_sets(documents, empty):
     assert group_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_many_that_share_most_text(spark):
+    # Nearly all pairs are just below the limit, and few are just above it.
+    draw = random.Random(4)
+    texts = []
+    for i in range(300):
+        words = [f"w{j}" for j in range(260)]
+        for j in draw.sample(range(5, 255), 5):
+            words[j] = f"own{i}-{j}"
+        texts.append(words)
+    sets = [{tuple(words[j : j + 5]) for j in range(256)} for words in texts]
+    group = list(range(300))
+    for b in range(300):
+        for a in range(b):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 10 < len(set(group)) < 290
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in group_near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_repeats_match_brute_force(documents, empty):
     got = {r["doc_id"]: r for r in remove_repeats(documents).collect()}
     owner = {}

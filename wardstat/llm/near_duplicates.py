@@ -7,6 +7,10 @@ it, a document's candidates are the neighbours with the longest common prefix an
 regions with very many documents are cut at a greater depth, so none fills a task. Candidates are confirmed on
 the full sets, and documents with equal sets are handled as one.
 
+Neighbours are not all pairs of a region with more than ``COMPARED`` documents. The documents of such regions
+are therefore also joined on their rarest shingles: with all sets in one order, linked sets share at least one
+of the first quarter of their shingles. That join is exact and only looks for links between different groups.
+
 Pairs whose ends already hang together are not confirmed again, so the work follows the number of documents,
 not of pairs. Missing texts and texts without words have an empty set and are linked with nothing.
 """
@@ -33,6 +37,10 @@ DEPTH = 3
 VALUES = TREES * DEPTH
 #: Documents of a region beyond which it is cut one or more values deeper.
 REGION = 10_000
+#: Documents of a region up to which all of its pairs are candidates.
+COMPARED = 3
+#: Counters that tell how frequent a shingle is, as a power of two. Shared counters only make an order less apt.
+COUNTERS = 20
 #: Agreement of two signatures under which a pair is not confirmed: over four standard errors below a link.
 AGREEMENT = 0.5
 
@@ -104,8 +112,72 @@ def _read_sets(wanted: Membership) -> Callable[[Batches], Batches]:
     return read
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes that are neighbours in a tree, or share a region with its first document."""
+def _count_shingles(batches: Batches) -> Batches:
+    """How often the shingles of each counter occur in a partition's sets."""
+    counts = np.zeros(1 << COUNTERS, dtype=np.int64)
+    for batch in batches:
+        values = batch["set"].flatten().to_numpy().view(np.uint64)
+        np.add.at(counts, values >> np.uint64(64 - COUNTERS), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+
+def _rarest(counts: np.ndarray) -> Callable[[Batches], Batches]:
+    """The shingles of each set of which a linked set must share one, without those that no other set has.
+
+    ``after`` is the number of the set's shingles that follow in the common order.
+    """
+
+    def read(batches: Batches) -> Batches:
+        for batch in batches:
+            edges = batch["set"].offsets.to_numpy()
+            values = batch["set"].values.to_numpy().view(np.uint64)
+            chosen, after = [], []
+            for start, end in zip(edges[:-1], edges[1:]):
+                own = values[start:end]
+                often = counts[own >> np.uint64(64 - COUNTERS)]
+                first = np.lexsort((own, often))[: len(own) - (PERCENT * len(own) + 99) // 100 + 1]
+                shared = np.flatnonzero(often[first] > 1)
+                chosen.append(own[first[shared]])
+                after.append(len(own) - 1 - shared)
+            rows = np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])
+            shingles = np.concatenate([np.zeros(0, np.uint64), *chosen]).view(np.int64)
+            sizes = np.diff(edges).astype(np.int64)[rows]
+            after = np.concatenate([np.zeros(0, np.int64), *after])
+            columns = [batch["id"].take(pa.array(rows)), pa.array(sizes), pa.array(shingles), pa.array(after)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "shingle", "after"])
+
+    return read
+
+
+def _between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``sets`` in different groups that may be linked, by a join on their rarest shingles."""
+    found = sets.select("set").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTERS, dtype=np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    id_type = sets.schema["id"].dataType.simpleString()
+    rare = sets.select("id", "set").mapInArrow(_rarest(counts), f"id {id_type}, size long, shingle long, after long")
+    rare = rare.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rare = materialize(rare, "rare-shingles")
+    # Pairs inside a shingle's largest group are never built: one end is always outside it.
+    shared = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+    shared = shared.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    rare = materialize(rare.join(shared.drop("groups"), "shingle"), "shared-shingles")
+    outside = rare.where("component <> largest").select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "component", "after")))
+    once = (F.col("component") == F.col("largest")) | (F.col("id_2") < F.col("id"))
+    near = 100 * F.least("size", "size_2") >= PERCENT * F.greatest("size", "size_2")
+    pairs = outside.join(rare, "shingle").where((F.col("component") != F.col("component_2")) & once & near)
+    pairs = pairs.groupBy(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).agg(
+        F.count("*").alias("both"),
+        F.least(F.min("after"), F.min("after_2")).alias("after"),
+        F.first(F.col("size") + F.col("size_2")).alias("sizes"),
+    )
+    # What two sets share is at most their shared shingles up to the last one found, and all that follow it.
+    return pairs.where((100 + PERCENT) * (F.col("both") + F.col("after")) >= PERCENT * F.col("sizes")).select("a", "b")
+
+
+def _places(classes: DataFrame) -> DataFrame:
+    """Each class's region in every tree, and its further values in the tree's order."""
     trees = F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda t: F.struct(
@@ -113,9 +185,12 @@ def _candidates(classes: DataFrame) -> DataFrame:
             F.substring(F.concat("signature", "signature"), (t + 1) * 4 * DEPTH + 1, F.lit(48)).alias("rest"),
         ),
     )
-    placed = classes.select("id", F.explode(trees).alias("tree")).select("id", "tree.*")
-    regions = placed.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    members = placed.join(materialize(regions, "regions"), "region")
+    return classes.select("id", F.explode(trees).alias("tree")).select("id", "tree.*")
+
+
+def _candidates(placed: DataFrame, regions: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes that are neighbours in a tree, or share a region with its first document."""
+    members = placed.join(regions, "region")
     # Near copies agree in about four of five values, so each further value leaves about that share together.
     deeper = F.least(F.lit(12), F.ceil(F.log(F.greatest(F.col("n") / REGION, F.lit(1.0))) / F.log(F.lit(1.25)))).cast("int")
     cell = F.xxhash64("region", F.substring("rest", F.lit(1), 4 * deeper))
@@ -161,10 +236,15 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     classes = materialize(usable.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "equal-sets")
 
     one, two = (classes.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
-    pairs = _candidates(classes).join(one, "a").join(two, "b").select("a", "b", _agreement(F.col("signature_a"), F.col("signature_b")).alias("agreement"))
+    placed = _places(classes)
+    regions = placed.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+    regions = materialize(regions, "regions")
+    crowded = placed.join(regions.where(F.col("n") > COMPARED), "region").select("id").distinct()
+    crowded = materialize(crowded, "crowded")
+    pairs = _candidates(placed, regions).join(one, "a").join(two, "b").select("a", "b", _agreement(F.col("signature_a"), F.col("signature_b")).alias("agreement"))
     pairs = materialize(pairs.where(F.col("agreement") >= AGREEMENT), "candidates")
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded).distinct()
     wanted = Membership.of(ids.select(F.xxhash64("id").alias("mark")), "mark")
     sets = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).where("doc_id is not null")
     sets = sets.mapInArrow(_read_sets(wanted), f"id {id_type}, sum long, set array<long>")
@@ -179,6 +259,10 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     apart = pairs.join(of_a, "a", "left").join(of_b, "b", "left").where("coalesce(in_a, a) <> coalesce(in_b, b)")
     apart = apart.join(likely, ["a", "b"], "left_anti").select("a", "b")
     more = materialize(_confirm(materialize(apart, "apart"), sets), "links")
+    links = links.union(more)
+    groups = components(links) if not more.isEmpty() else groups
+    rest = _between_groups(sets.join(crowded, "id"), groups).join(pairs, ["a", "b"], "left_anti")
+    more = materialize(_confirm(materialize(rest, "apart"), sets), "links")
     groups = components(links.union(more)) if not more.isEmpty() else groups
 
     known = classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
