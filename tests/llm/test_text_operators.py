@@ -147,6 +147,13 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == ""
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    page = """<body><div class="site-header">Site</div><article class="commentary"><header class="entry-header"><h1>Title</h1></header>
+      <p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</p><div class="social-history"><p>How people lived.</p></div>
+      <p id="search-results-explained">What was found.</p><div class="share-buttons">Share</div></article></body>"""
+    assert main_text(page) == "Title\nLet x=2 hold.\nHow people lived.\nWhat was found."
+
+
 def test_digest_counts_plain_identifiers_only(spark, documents):
     # Invented identifiers.
     texts = [(1, "é a@b.example, c@d.example 10.0.0.1"), (2, "jane (at) mail (dot) com"), (3, None), (3, "+1 555 010 2030")]

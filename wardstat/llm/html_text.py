@@ -22,21 +22,34 @@ from pyspark.sql import functions as F
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt "
-    "s samp small span strike strong sub sup time tt u var wbr".split()
+    "s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle mpadded mphantom menclose mfenced "
+    "msub msup msubsup munder mover munderover mmultiscripts mtable mtr mtd".split()
 )
 #: Elements whose text is never part of an article.
 OUTSIDE_TAGS = frozenset(
-    "head script style template noscript svg math nav footer aside form button select textarea dialog menu "
+    "head script style template noscript svg annotation annotation-xml nav footer aside form button select textarea dialog menu "
     "iframe object canvas audio video".split()
 )
 OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu".split())
-#: Words in class names and ids of elements that surround an article.
+#: Words that make up class names and ids of elements that surround an article.
 OUTSIDE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
     "menu breadcrumb breadcrumbs header masthead footer sidebar aside cookie cookies consent gdpr notice popup modal "
     "overlay newsletter subscribe subscription signup login search comment comments disqus respond replies reply "
     "share sharing social related recommended widget pagination pager".split()
 )
+#: Those of them that name what is no article text inside an article either.
+INSERTED_NAMES = frozenset(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored newsletter subscribe comment comments "
+    "disqus respond share sharing".split()
+)
+COMMENT_NAMES = frozenset(("comment", "comments"))
+#: Words that say nothing about the content of an element when they stand beside the words above.
+LAYOUT_NAMES = frozenset(
+    "site main top bottom left right primary secondary global div box bar block wrapper wrap container inner outer "
+    "area list item body links buttons button icons form social".split()
+)
 CONTENT_TAGS = frozenset(("article", "main"))
 REGION_TAGS = frozenset(("div", "section", "td", "body", "article", "main"))
 #: Standard deviation of the smoothing, in lines.
@@ -44,6 +57,15 @@ SMOOTHING = 1.0
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
+def _named(value: str, words: frozenset[str]) -> bool:
+    """Whether a whole class name or id is made of ``words``, apart from words about layout."""
+    for name in value.lower().split():
+        parts = set(_NAME_PARTS.findall(name))
+        if parts & words and parts <= words | LAYOUT_NAMES:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects lines of text outside surrounding elements, with their tags and their region."""
 
@@ -72,9 +94,9 @@ class _Lines(HTMLParser):
             if name == "hidden" or name == "role" and value in OUTSIDE_ROLES:
                 return True
             if name in ("class", "id") and value and tag not in ("html", "body", *CONTENT_TAGS):
-                if not OUTSIDE_NAMES.isdisjoint(_NAME_PARTS.findall(value.lower())):
+                if _named(value, INSERTED_NAMES if article else OUTSIDE_NAMES):
                     return True
-        return tag == "article" and any("comment" in (v or "") for n, v in attrs if n in ("class", "id"))
+        return tag == "article" and any(_named(v or "", COMMENT_NAMES) for n, v in attrs if n in ("class", "id"))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
