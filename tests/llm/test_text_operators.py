@@ -154,6 +154,15 @@ def test_main_text_keeps_all_parts_of_an_article():
     assert main_text(page) == "Title\nLet x=2 hold.\nHow people lived.\nWhat was found."
 
 
+def test_main_text_keeps_short_lines_between_long_ones():
+    long = "A long line of the story that goes on and on for quite a while, as such lines do. " * 3
+    lines = ["Title", long.strip(), "Yes.", "No.", "Why?", "So.", "Well.", "Oh.", long.strip()]
+    divs = "".join(f"<div>{line}</div>" for line in lines[1:])
+    page = f"<body><div><div><a href=/>Home</a></div><div>Today</div></div><div><div><h1>Title</h1></div><div>{divs}</div></div></body>"
+    assert main_text(page).split("\n") == lines
+    assert main_text("".join(f"<article><p>{line}</p></article>" for line in lines)).split("\n") == lines
+
+
 def test_digest_counts_plain_identifiers_only(spark, documents):
     # Invented identifiers.
     texts = [(1, "é a@b.example, c@d.example 10.0.0.1"), (2, "jane (at) mail (dot) com"), (3, None), (3, "+1 555 010 2030")]

@@ -2,9 +2,9 @@
 
 The page is read as a stream of parser events, without a tree. Each block element makes a line with its
 text and the number of tags in it. The ratio of text to tags is smoothed along the page with a Gaussian
-and split into a high and a low cluster. Regions of the page (its articles, or the containers of a page
-without any) that reach the high cluster are the content, and all of their lines are kept, short ones
-included. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by tag,
+and split into a high and a low cluster. The content is what lies in the page's articles or, on a page without
+any, in the smallest container around its main headings and all lines of the high cluster. All lines of the
+content are kept, short ones included. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by tag,
 role or class name before that.
 
 A missing or empty page has the empty text, as has a page without content.
@@ -72,7 +72,8 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, outside, region, within an article
-        self.regions = 0
+        self.parents = [0]  # of each region, the one around it; the page is region 0
+        self.headings: set[int] = set()  # regions of main headings
         self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, region, within an article
         self._text: list[str] = []
         self._tags = 0
@@ -108,9 +109,11 @@ class _Lines(HTMLParser):
             return
         outside, region, article = self._state()
         outside = outside or self._surrounds(tag, attrs, article)
-        if tag in CONTENT_TAGS and not article or tag in REGION_TAGS and not article:
-            self.regions += 1
-            region = self.regions
+        if tag in REGION_TAGS and not article:
+            self.parents.append(region)
+            region = len(self.parents) - 1
+        if tag == "h1" and not outside:
+            self.headings.add(region)
         self.open.append((tag, outside, region, article or tag in CONTENT_TAGS))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -156,6 +159,29 @@ def _threshold(values: list[float]) -> float:
     return cut
 
 
+def _container(parents: list[int], lines: list[int], wanted: set[int]) -> set[int]:
+    """The regions inside the smallest one around all ``wanted``, given the region of each line.
+
+    A region with a single line is a paragraph, not a container.
+    """
+    counts = [0] * len(parents)
+    for region in lines:
+        counts[region] += 1
+    for region in range(len(parents) - 1, 0, -1):  # a region comes after the one around it
+        counts[parents[region]] += counts[region]
+    around, *others = wanted
+    for other in others:
+        while around != other:
+            around, other = min(around, other), parents[max(around, other)]
+    while around and counts[around] == 1:
+        around = parents[around]
+    inside = {around}
+    for region in range(around + 1, len(parents)):
+        if parents[region] in inside:
+            inside.add(region)
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one a line, with single spaces."""
     if not html:
@@ -166,12 +192,13 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     lines = parser.lines
     if any(article for *_, article in lines):
-        lines = [line for line in lines if line[3]]
+        return "\n".join(text for text, _, _, article in lines if article)
     if not lines:
         return ""
     ratios = _smoothed([len(text) / max(1, tags) for text, tags, *_ in lines])
     cut = _threshold(ratios)
-    content = {line[2] for line, ratio in zip(lines, ratios) if ratio >= cut}
+    high = {line[2] for line, ratio in zip(lines, ratios) if ratio >= cut}
+    content = _container(parser.parents, [line[2] for line in lines], high | parser.headings)
     return "\n".join(text for text, _, region, _ in lines if region in content)
 
 
