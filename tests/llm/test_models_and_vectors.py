@@ -1,10 +1,11 @@
 """Learnt scores by held-out accuracy, and links of vectors against all pairs; all rows are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wardstat.llm.quality import quality_report
+from wardstat.llm.quality import METADATA_TERMS, fit_quality, quality_report
 from wardstat.llm.toxicity import drop_toxic, toxicity_report
 from wardstat.llm.vectors import link_vectors
 
@@ -41,6 +42,17 @@ def test_quality_of_unseen_documents(labelled):
     assert quality_report(documents, labels.limit(0)).where("not kept").isEmpty()
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark):
+    # The last ids in hash order, after many documents that tell nothing, are the only ones of their source.
+    ids = [r["id"] for r in spark.range(1000, 9000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "junk trash spam" if i % 2 else "fine prose here", "s", "en") for i in range(400)]
+    rows += [(i, "other words", "s", "en") for i in ids[:-60]] + [(i, "junk trash spam", "rare", "en") for i in ids[-60:]]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "doc_id long, quality int")
+    model = fit_quality(spark.createDataFrame(rows, SCHEMA), labels)
+    (_, _, _, places), = METADATA_TERMS.of(pa.array(["source=rare"]))
+    assert np.isin(places, model.metadata.places).all()
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 16))

@@ -2,18 +2,19 @@
 
 One classifier sees only the text (hashed words and the beginnings and endings of words), the other only the
 document's metadata (source, language, length and line layout). Both start from the labelled sample. In each
-round, either labels the unlabelled documents it is surest about, and the other learns from them. At the end
+round, both score all unlabelled documents, either labels those it is surest about, and the other learns from them. At the end
 both views are calibrated together on labelled documents that neither has learnt from, and every document
 gets the combined probability of good quality.
 
-The labelled and the unlabelled sample are bounded (``SAMPLE`` and ``POOL``, chosen by hash); all documents
-are scored. Missing texts count as empty, and a missing source or language is a value of its own. Without
+The labelled sample is bounded (``SAMPLE``, chosen by hash), as is what a view teaches the other in a round
+(``TAUGHT``, the surest of all unlabelled documents). Missing texts count as empty, and a missing source or language is a value of its own. Without
 labels of both classes, every document gets the labels' mean, or 1 without any.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.terms import FactorizationMachine, Terms, fit, sigmoid
+from wardstat.settings import materialize
 
-#: Labelled documents of each class, and unlabelled ones, that are learnt from at most.
+#: Labelled documents of each class that are learnt from at most.
 SAMPLE = 4000
-POOL = 6000
 ROUNDS = 3
-#: Share of the pool that a view labels for the other in a round, and how sure it must be.
-SHARE, SURE = 0.1, 0.95
+#: Documents that a view labels for the other in a round at most, and how sure it must be.
+TAUGHT, SURE = 600, 0.95
 TEXT_TERMS = Terms(beginnings=(3,), endings=(1, 2, 3), runs=True)
 METADATA_TERMS = Terms()
 
@@ -46,21 +47,28 @@ def metadata(text: Column, source: Column, lang: Column) -> Column:
 
 @dataclass
 class _View:
-    """One view of the sampled documents: their terms and the model learnt from them."""
+    """One view of the documents it has been taught: their terms, labels and weights, and the model learnt from them."""
 
-    rows: np.ndarray
-    places: np.ndarray
-    n: int
+    terms: Terms
+    rows: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
+    places: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
+    labels: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
     model: FactorizationMachine | None = None
 
-    @classmethod
-    def of(cls, texts: pa.Array, terms: Terms) -> _View:
-        parts = [(first + rows, places) for first, _, rows, places in terms.of(texts)]
-        rows, places = (np.concatenate(side) for side in zip(*parts)) if parts else (np.zeros(0, int), np.zeros(0, int))
-        return cls(rows, places, len(texts))
+    @property
+    def n(self) -> int:
+        return len(self.labels)
 
-    def learn(self, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def add(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> None:
+        for first, _, rows, places in self.terms.of(texts):
+            self.rows = np.concatenate([self.rows, self.n + first + rows])
+            self.places = np.concatenate([self.places, places])
+        self.labels, self.weights = np.concatenate([self.labels, labels]), np.concatenate([self.weights, weights])
+
+    def learn(self) -> np.ndarray:
         """Fit on rows of positive weight; the logit of every row."""
+        labels, weights = self.labels, self.weights
         used = np.flatnonzero(weights > 0)
         new = np.full(self.n, -1)
         new[used] = np.arange(len(used))
@@ -91,45 +99,62 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> n
     return np.array([beta[0], max(0.0, beta[1]), max(0.0, beta[2])])
 
 
+def _logits(model: FactorizationMachine, terms: Terms, texts: pa.Array) -> np.ndarray:
+    wanted = model.mask()
+    found = [model.logits(rows, places, n) for _, n, rows, places in terms.of(texts, wanted)]
+    return np.concatenate(found) if found else np.zeros(0)
+
+
+def _logit(view: _View) -> Callable:
+    """A column function from a view's text to its model's logit."""
+    model, terms = view.model, view.terms
+
+    @F.arrow_udf("double")
+    def logit(texts: pa.Array) -> pa.Array:
+        return pa.array(_logits(model, terms, texts))
+
+    return logit
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Co-train both views on ``labels`` (doc_id, quality) and on unlabelled ``documents``."""
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     totals = {r.quality: r.n for r in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     order = F.xxhash64("doc_id"), F.col("doc_id")
     picked = known.where("quality = 1").orderBy(*order).limit(SAMPLE).union(known.where("quality = 0").orderBy(*order).limit(SAMPLE))
-    # Ids without a label: a bounded choice, so that it can be broadcast with the labelled ones.
-    pool = documents.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-    pool = pool.orderBy(*order).limit(POOL).select("doc_id", F.lit(None).cast("int").alias("quality"))
-    seen = metadata(F.col("text"), F.col("source"), F.col("lang")).alias("metadata")
-    sample = documents.join(F.broadcast(picked.union(pool)), "doc_id").select("doc_id", "quality", "text", seen).toArrow()
+    documents = documents.select("doc_id", "text", metadata(F.col("text"), F.col("source"), F.col("lang")).alias("metadata"))
+    sample = documents.join(F.broadcast(picked), "doc_id").toArrow()
     quality = sample["quality"].to_numpy(zero_copy_only=False).astype(np.float64)
-    labelled = ~np.isnan(quality)
     none = FactorizationMachine(np.zeros(0, int), 0.0, np.zeros(0), np.zeros((0, 0)))
-    if len(set(quality[labelled])) < 2:
-        mean = float(quality[labelled].mean()) if labelled.any() else 1.0
+    if len(set(quality)) < 2:
+        mean = float(quality.mean()) if len(quality) else 1.0
         return QualityModel(none, none, np.array([60 * mean - 30, 0, 0]))
 
-    views = [_View.of(sample["text"], TEXT_TERMS), _View.of(sample["metadata"], METADATA_TERMS)]
     ids = sample["doc_id"].to_numpy().astype(np.uint64)
-    calibration = labelled & ((ids * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(4) == 0)
+    calibration = ((ids * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(4) == 0)
     ones = max(1, (quality == 1).sum())
     share = np.where(quality == 1, totals.get(1, 0) / ones, totals.get(0, 0) / max(1, (quality == 0).sum()))
-    taught = [np.where(labelled, quality, 0.0) for _ in views]
-    weights = [np.where(labelled & ~calibration, share, 0.0) for _ in views]
-    usual = share[labelled].mean()
+    views = {"text": _View(TEXT_TERMS), "metadata": _View(METADATA_TERMS)}
+    for name, view in views.items():
+        view.add(sample[name], quality, np.where(calibration, 0.0, share))
+    unlabelled = documents.where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
+    taught = {name: picked.select("doc_id").limit(0) for name in views}
     for round in range(ROUNDS + 1):
-        logits = [view.learn(y, w) for view, y, w in zip(views, taught, weights)]
+        logits = [view.learn()[: len(quality)] for view in views.values()]
         if round == ROUNDS:
             break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            chance = sigmoid(logits[teacher])
-            sure = np.maximum(chance, 1 - chance)
-            new = np.flatnonzero(~labelled & (weights[pupil] == 0) & (sure >= SURE))
-            new = new[np.argsort(-sure[new], kind="stable")[: int(SHARE * (~labelled).sum())]]
-            taught[pupil][new] = chance[new] >= 0.5
-            weights[pupil][new] = usual / 2
+        scored = unlabelled.select("doc_id", *(_logit(view)(F.col(name)).alias(name) for name, view in views.items()))
+        scored = materialize(scored, "scored")
+        for teacher, pupil in (("text", "metadata"), ("metadata", "text")):
+            # At most TAUGHT ids a round, so they can be broadcast.
+            sure = scored.where(F.abs(teacher) >= float(np.log(SURE / (1 - SURE)))).join(F.broadcast(taught[pupil]), "doc_id", "left_anti")
+            sure = sure.orderBy(F.abs(teacher).desc(), *order).limit(TAUGHT).select("doc_id", (F.col(teacher) > 0).cast("double").alias("label"))
+            sure = materialize(sure, "taught")
+            taught[pupil] = taught[pupil].union(sure.select("doc_id"))
+            new = documents.join(F.broadcast(sure.dropDuplicates(["doc_id"])), "doc_id").select("label", pupil).toArrow()
+            views[pupil].add(new[pupil], new["label"].to_numpy(), np.full(len(new), share.mean() / 2))
     combine = _calibrate(np.column_stack(logits)[calibration], quality[calibration], share[calibration])
-    return QualityModel(views[0].model, views[1].model, combine)
+    return QualityModel(views["text"].model, views["metadata"].model, combine)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, into: str = "quality_score") -> DataFrame:
@@ -137,9 +162,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, into: str = "quality_
     model = fit_quality(documents, labels)
 
     def logits(part: FactorizationMachine, terms: Terms, texts: pa.Array) -> np.ndarray:
-        wanted = part.mask()
-        found = [part.logits(rows, places, n) for _, n, rows, places in terms.of(texts, wanted)]
-        return np.clip(np.concatenate(found), -10, 10) if found else np.zeros(0)
+        return np.clip(_logits(part, terms, texts), -10, 10)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, about: pa.Array) -> pa.Array:
