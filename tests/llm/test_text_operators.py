@@ -68,6 +68,14 @@ def test_personal_data_plain_and_disguised():
     assert spans_of("Look at the dot on the map at noon.") == spans_of(None) == spans_of("") == []
 
 
+def test_personal_data_with_any_country_and_few_spelled_digits():
+    # Invented identifiers.
+    for hidden in ("anna at firma dot pl", "ken at mail dot example dot jp", "+44 20 7946 zero nine one", "+one 555 010 2030"):
+        assert [(f"Ask {hidden}, please."[s:e], d) for _, s, e, d in spans_of(f"Ask {hidden}, please.")] == [(hidden, True)]
+    assert spans_of("Look at the dot in the middle, one 5 and two 6.") == []
+    assert [d for *_, d in spans_of("Call +1 555 010 2030 one day, or one 10.0.0.1 two.")] == [False, False]
+
+
 def test_near_duplicates_link_on_full_sets(documents, empty):
     got = {r["doc_id"]: r for r in group_near_duplicates(documents).collect()}
     assert [got[i]["component_id"] for i in (1, 2, 3, 4, 5, 6, 7)] == [1, 1, 1, 4, 5, 6, 7]

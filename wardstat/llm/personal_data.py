@@ -42,12 +42,30 @@ _LOOKS_ALIKE = re.compile("[" + "".join(map(re.escape, map(chr, LOOK_ALIKES))) +
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _SPELLED = re.compile(rf"(?i)(?<![a-z]){_DIGIT}(?:[ ,.-]{{1,2}}(?:{_DIGIT}(?![a-z])|[0-9]+)){{3,}}")
 _SPELLED_PART = re.compile(rf"(?i){_DIGIT}|[0-9]+")
+_WORDS = rf"{_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT})*(?![a-z])"
+#: Fewer spelled digits, next to a plus sign or to digits.
+_ADJOINING = re.compile(rf"(?i)(?<![a-z])(?:(?:(?<=[0-9+])|(?<=[0-9+][ .-])){_WORDS}|{_WORDS}(?=[ .-]?[0-9]))")
 #: A sign in brackets, or a bare word where the text around it has the form of an address.
 _SIGN_IN_BRACKETS = re.compile(r"(?i)\s?[\[({<]\s?(at|dot)\s?[\])}>]\s?")
 #: Endings that tell a spoken address from a sentence with the words "at" and "dot".
-ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|de|fr|es|it|nl|uk|us|ca|ch|at"
+ENDINGS = "|".join((
+    "com org net edu gov mil int arpa info biz name pro aero asia cat coop jobs mobi museum post tel travel xxx "
+    "academy agency app art bank blog cloud club company design dev digital email expert global group health "
+    "live media network news online page shop site solutions space store studio systems tech today top website "
+    "wiki work world xyz zone "
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz "
+    "ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk "
+    "fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq "
+    "ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh "
+    "mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk "
+    "pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz "
+    "tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm "
+    "zw "
+).split())
+#: "look at the dot in the middle" is no address.
+_SENTENCE = r"(?:the|an?|this|that|each|every|one) dot (?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|work|top|today)\b"
 _BARE_ADDRESS = re.compile(
-    rf"(?i)(?<=[a-z0-9]) at (?=(?:[a-z0-9-]+ dot )+(?:{ENDINGS})\b)"
+    rf"(?i)(?<=[a-z0-9]) at (?!{_SENTENCE})(?=(?:[a-z0-9-]+ dot )+(?:{ENDINGS})\b)"
     rf"|(?<=[a-z0-9]) dot (?=(?:[a-z0-9-]+ dot )*(?:{ENDINGS})\b)"
 )
 
@@ -93,10 +111,20 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
         edits += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in _SIGN_IN_BRACKETS.finditer(text)]
         if " dot " in lower:
             edits += [(*m.span(), "@" if "at" in m[0].lower() else ".") for m in _BARE_ADDRESS.finditer(text)]
+    runs = []
     for run in _SPELLED.finditer(text):
+        runs.append(run.span())
         parts = list(_SPELLED_PART.finditer(text, *run.span()))
         ends = [p.start() for p in parts[1:]] + [run.end()]
         edits += [(p.start(), end, DIGIT_WORDS.get(p[0].lower(), p[0])) for p, end in zip(parts, ends)]
+    short = list(_ADJOINING.finditer(text))
+    if short:  # a number that is complete without them takes no more digits
+        runs += [(start - 1, end + 1) for start, _, end in plain_spans(text)]
+    for run in short:
+        if all(run.end() <= start or end < run.start() for start, end in runs):
+            parts = list(_SPELLED_PART.finditer(text, *run.span()))
+            ends = [p.start() for p in parts[1:]] + [run.end()]
+            edits += [(p.start(), end, DIGIT_WORDS[p[0].lower()]) for p, end in zip(parts, ends)]
     edits.sort()
     apart, last = [], 0
     for edit in edits:
