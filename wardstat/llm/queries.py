@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstat.llm.byte_pairs import token_report
+from wardstat.llm.collocations import collocations
 from wardstat.llm.decontamination import contamination_report
 from wardstat.llm.html_text import extract_pages
 from wardstat.llm.mixing import mix_report
@@ -14,6 +18,7 @@ from wardstat.llm.repeated_text import repeats_report
 from wardstat.llm.sharding import shard_documents
 from wardstat.llm.toxicity import toxicity_report
 from wardstat.llm.vectors import link_vectors
+from wardstat.llm.whitening import whiten_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +73,19 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links to near-equal ones and its group."""
     return link_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's byte-pair tokens; by default with the word vocabulary in the folder TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_report(_table(spark, folder, "documents"), path)
+
+
+def vector_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the four leading axes of their covariance, scaled to unit variance."""
+    return whiten_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that stand together far more often than apart, the best of each language."""
+    return collocations(_table(spark, folder, "documents"))
