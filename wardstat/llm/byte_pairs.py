@@ -23,7 +23,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -35,7 +35,9 @@ _WRITTEN = re.compile(r"[^ \t-\r]+")
 LETTERS = "".join(c for c in map(chr, range(0x41, 0x180)) if c.isalpha() and c not in "ªºİŉ")
 MARKS = ".,;:!?"
 #: Longest stretch, and number of stretches, whose tokens a process keeps.
-KEPT_LENGTH, KEPT = 40, 400_000
+KEPT_LENGTH, KEPT = 40, 100_000
+#: Pairs of tokens that a process remembers to agree or not.
+KNOWN = 250_000
 #: Tokens spelled at a time.
 SPELLED = 1 << 20
 
@@ -97,7 +99,7 @@ class MergeTable:
         """Whether ``right`` may follow ``left``."""
         known = self._known.get((left, right))
         if known is None:
-            if len(self._known) > 1_000_000:
+            if len(self._known) >= KNOWN:
                 self._known.clear()
             known = self._known[left, right] = self._apart(left, right)
         return known
@@ -238,6 +240,17 @@ def _read(path: str) -> str:
         return file.read()
 
 
+def _encoded(encoder: TextEncoder, texts: pa.Array) -> pa.ListArray:
+    tokens = [encoder.encode(text.as_py()) for text in texts]
+    ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *tokens]))
+
+
+def _decoded(spelling: Spelling, tokens: pa.ListArray) -> pa.Array:
+    none = np.zeros(0, np.int32)
+    return pa.array([spelling.decode(row.values.to_numpy() if row.is_valid else none) for row in tokens], pa.string())
+
+
 def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text", into: str = "tokens") -> DataFrame:
     """``documents`` with each whole text's tokens in column ``into`` (replaced if present).
 
@@ -248,10 +261,7 @@ def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text", into
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(content.value)
-        for batch in batches:
-            tokens = [encoder.encode(value.as_py()) for value in batch]
-            ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *tokens]))
+        yield from (_encoded(encoder, texts) for texts in batches)
 
     return documents.withColumn(into, encoded(F.col(text)))
 
@@ -263,23 +273,30 @@ def decode_tokens(documents: DataFrame, vocabulary: str, tokens: str = "tokens",
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelling = _spelling(content.value)
-        for batch in batches:
-            none = np.zeros(0, np.int32)
-            yield pa.array([spelling.decode(row.values.to_numpy() if row.is_valid else none) for row in batch], pa.string())
+        yield from (_decoded(spelling, tokens) for tokens in batches)
 
     return documents.withColumn(into, decoded(F.col(tokens)))
 
 
-def _hex(text: Column) -> Column:
-    return F.sha2(text, 256)
+def encode_and_decode(documents: DataFrame, vocabulary: str, text: str = "text", into: str = "encoded") -> DataFrame:
+    """``documents`` with each text's tokens and the text they spell, as a struct, in one pass through Python."""
+    content = documents.sparkSession.sparkContext.broadcast(_read(vocabulary))
+
+    @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, spelling = _encoder(content.value), _spelling(content.value)
+        for texts in batches:
+            tokens = _encoded(encoder, texts)
+            yield pa.StructArray.from_arrays([tokens, _decoded(spelling, tokens)], names=["tokens", "decoded"])
+
+    return documents.withColumn(into, both(F.col(text)))
 
 
 def token_report(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Per document: its number of tokens, and hashes of their numbers and of the text that they spell."""
-    encoded = encode_texts(documents.select("doc_id", "text"), vocabulary).drop("text")
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_and_decode(documents.select("doc_id", "text"), vocabulary).select(
         "doc_id",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        _hex(F.array_join(F.col("tokens").cast("array<string>"), " ")).alias("ids_sha256"),
-        _hex(F.col("decoded")).alias("decoded_sha256"),
+        F.size("encoded.tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("encoded.tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.col("encoded.decoded"), 256).alias("decoded_sha256"),
     )
