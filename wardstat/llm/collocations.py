@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.llm.groups import whole_groups
 from wardstat.llm.membership import Membership
 from wardstat.llm.words import TextBlock, Words, scramble, sequences, text_blocks, words_of
 from wardstat.settings import materialize
@@ -40,8 +41,10 @@ COVERED = 50
 #: Bytes that end a run of words, and all bytes between words.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = b" \t" + BREAKS
-#: Numbers that a task sorts at a time before it hands on their counts.
-SORTED = 1 << 22
+#: Numbers that a task sorts at a time before it hands on their counts, and rows of packed ones in a batch.
+SORTED, ROWS = 1 << 21, 1 << 12
+#: Least number of buckets as a power of two, and bytes of text for which a bucket is added beyond that.
+BUCKET_BITS, BUCKET_BYTES = 15, 1 << 23
 
 Batches = Iterator[pa.RecordBatch]
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -68,24 +71,56 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[TextBlock, Words, np.ndarra
             yield block, words, languages[block.first_row : block.first_row + len(block)]
 
 
-def _shard_counts(batches: Batches) -> Batches:
-    """Counts of the phrases of each shard, by number."""
+def _shard_counts(bits: int) -> Callable[[Batches], Batches]:
+    """Phrases of each shard with their counts, packed into a row per bucket (the numbers' first ``bits``)."""
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    def packed(held: list[np.ndarray]) -> Batches:
         numbers, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(counts)], names=["number", "count"])
+        buckets = (numbers >> np.uint64(64 - bits)).astype(np.int64)
+        first = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1])))
+        edges = np.append(first, len(numbers))
+        for at in range(0, len(first), ROWS):
+            some = slice(at, min(at + ROWS, len(first)) + 1)
+            rows = len(edges[some]) - 1
+            columns = [pa.array(buckets[first[at : at + rows]])]
+            for values in (numbers, counts.astype(np.uint32)):
+                offsets = ((edges[some] - edges[at]) * values.itemsize).astype(np.int32)
+                data = values[edges[at] : edges[at + rows]]
+                columns.append(pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "numbers", "counts"])
 
-    held: list[np.ndarray] = []
-    for batch in batches:
-        shards = batch["shard"].to_numpy().astype(np.uint64)
-        for block, words, language in _blocks(batch):
-            for _, places, numbers in _phrases(block, words, language):
-                held.append(numbers | shards[block.first_row + words.row[places]])
-            if sum(map(len, held)) >= SORTED:
-                yield counted(held)
-                held = []
-    if held:
-        yield counted(held)
+    def counts(batches: Batches) -> Batches:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            shards = batch["shard"].to_numpy().astype(np.uint64)
+            for block, words, language in _blocks(batch):
+                for _, places, numbers in _phrases(block, words, language):
+                    held.append(numbers | shards[block.first_row + words.row[places]])
+                if sum(map(len, held)) >= SORTED:
+                    yield from packed(held)
+                    held = []
+        if held:
+            yield from packed(held)
+
+    return counts
+
+
+def _frequent(local: int) -> Callable[[Batches], Batches]:
+    """Numbers, without shard bits, of phrases that reach ``local`` in a shard; rows come sorted by bucket."""
+
+    def found(batches: Batches) -> Batches:
+        for table, _ in whole_groups(batches, "bucket", ROWS):
+            numbers, counts = (
+                np.frombuffer(b"".join(table[name].to_pylist()), dtype) for name, dtype in (("numbers", np.uint64), ("counts", np.uint32))
+            )
+            order = np.argsort(numbers)
+            numbers = numbers[order]
+            first = np.flatnonzero(np.concatenate(([True], numbers[1:] != numbers[:-1])))
+            enough = np.add.reduceat(counts[order].astype(np.int64), first) >= local
+            kept = np.unique(numbers[first[enough]] >> np.uint64(SHARD_BITS) << np.uint64(SHARD_BITS))
+            yield pa.RecordBatch.from_arrays([pa.array(kept.view(np.int64))], names=["number"])
+
+    return found
 
 
 def _texts(block: TextBlock, words: Words, places: np.ndarray, length: int) -> pa.Array:
@@ -135,10 +170,11 @@ def count_phrases(documents: DataFrame, support: int = SUPPORT, text: str = "tex
         F.pmod(F.xxhash64(text), F.lit(1 << SHARD_BITS)).alias("shard"),
     )
     local = -(-support >> SHARD_BITS)
-    in_shards = read.select("text", "language", "shard").mapInArrow(_shard_counts, "number long, count long")
-    frequent = in_shards.groupBy("number").agg(F.sum("count").alias("count")).where(F.col("count") >= local)
-    numbers = F.shiftleft(F.shiftrightunsigned("number", SHARD_BITS), SHARD_BITS)
-    candidates = materialize(frequent.select(numbers.alias("number")).distinct(), "phrase-candidates")
+    size = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(BUCKET_BITS, (size // BUCKET_BYTES).bit_length())
+    packed = read.select("text", "language", "shard").mapInArrow(_shard_counts(bits), "bucket long, numbers binary, counts binary")
+    frequent = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_frequent(local), "number long")
+    candidates = materialize(frequent, "phrase-candidates")
     known = Membership.of(candidates, "number")
     counted = read.select("text", "lang", "language").mapInArrow(_text_counts(known), "lang string, phrase string, words int, count long")
     total = counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
