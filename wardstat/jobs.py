@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from wardstat.operators import history, indicators, merge, models, profile, quality, totals
 from wardstat.plans import refresh, source_refresh, staging
+from wardstat.plans.late_payments import CarryingRefresh
+from wardstat.plans.withdrawal import RevocableRefresh
 from wardstat.settings import fresh_dir
 from wardstat.sources import generate, staged
-from wardstat.sources.sinks import ServingTable, archive_batch, read_archive, staged_lines_by_kind
+from wardstat.sources.sinks import ServingHistory, ServingTable, archive_batch, read_archive, staged_lines_by_kind
 from wardstat.sources.state import StateStore
 from wardstat.streaming import extracts
 from wardstat.tables import ID_LISTS, read_table
@@ -57,6 +59,10 @@ def _today(spark: SparkSession, tables: str) -> DataFrame:
     return merge.conform(totals.today_totals(_staged_paid(spark, tables)))
 
 
+def _weekly_merge_inputs(spark: SparkSession, tables: str) -> DataFrame:
+    return totals.weekly_today_totals(_visits(spark, tables), _payments(spark, tables))
+
+
 def _weekly(spark: SparkSession, tables: str) -> DataFrame:
     return totals.weekly_hospital_totals(_visits(spark, tables), _payments(spark, tables))
 
@@ -323,6 +329,7 @@ def late_payments(spark: SparkSession, tables: str) -> DataFrame:
 RUN_DATE = "2027-01-03"
 BATCH_ID = "b1"
 EXTRACT_DATE = "2026-12-27"
+WITHDRAWN_DATE = "2027-01-10"
 ROWS_PER_FILE = 460000
 
 
@@ -440,11 +447,17 @@ def _later_batches(spark: SparkSession, tables: str) -> list[tuple]:
     ]
 
 
+def _batches(spark: SparkSession, tables: str) -> list[tuple]:
+    """(batch id, run date, visit lines, payment lines) of every staged batch, by date."""
+    days = [(RUN_DATE, *_lines(spark, tables)), *_later_batches(spark, tables)]
+    return [(f"b{i}", *batch) for i, batch in enumerate(days, 1)]
+
+
 def batch_refresh_sequence(spark: SparkSession, tables: str) -> DataFrame:
     """Several staged batches in a row, the second followed by a replay of the first; the state after each run."""
     work = fresh_dir(spark, "refresh-sequence")
     store, serving = _store(spark, tables, work), ServingTable(path=f"{work}/serving")
-    batches = [(f"b{i}", *batch) for i, batch in enumerate([(RUN_DATE, *_lines(spark, tables)), *_later_batches(spark, tables)], 1)]
+    batches = _batches(spark, tables)
     runs = [*batches[:2], batches[0], *batches[2:]]
     states = []
     for run, (batch_id, day, visit_lines, payment_lines) in enumerate(runs, 1):
@@ -454,6 +467,46 @@ def batch_refresh_sequence(spark: SparkSession, tables: str) -> DataFrame:
     return reduce(DataFrame.unionByName, states)
 
 
+def refresh_with_late_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Every staged batch in a row, counting visits from the run in which their first payment arrives; each state."""
+    work = fresh_dir(spark, "carrying-refresh")
+    plan, serving = CarryingRefresh(_store(spark, tables, work), f"{work}/carried"), ServingTable(path=f"{work}/serving")
+    states = [
+        plan.refresh(visit_lines, payment_lines, batch_id, serving).select(F.lit(str(day)).cast("date").alias("run_date"), "*")
+        for batch_id, day, visit_lines, payment_lines in _batches(spark, tables)
+    ]
+    return reduce(DataFrame.unionByName, states)
+
+
+def withdraw_batch(spark: SparkSession, tables: str, run_date: str = WITHDRAWN_DATE) -> DataFrame:
+    """The state after all staged batches were merged and the one of ``run_date`` was taken back."""
+    work = fresh_dir(spark, "withdrawal")
+    plan, serving = RevocableRefresh(_store(spark, tables, work), work), ServingTable(path=f"{work}/serving")
+    batches = _batches(spark, tables)
+    for batch_id, _, visit_lines, payment_lines in batches:
+        plan.refresh(visit_lines, payment_lines, batch_id, serving)
+    wrong = next((batch_id for batch_id, day, *_ in batches if str(day) == str(run_date)), "none")
+    return plan.withdraw(wrong, serving)
+
+
+def serving_history(spark: SparkSession, tables: str) -> DataFrame:
+    """What was published after each weekly extract, kept under the extract's date."""
+    after = merge.states_after_batches(_history(spark, tables), _weekly_merge_inputs(spark, tables))
+    snapshots = indicators.indicators(after.withColumn("batch_id", F.col("batch_date").cast("string")), ("batch_id", "hospitalid"))
+    history_of = ServingHistory(f"{fresh_dir(spark, 'serving-history')}/snapshots")
+    history_of.publish(snapshots)
+    return history_of.read(spark, snapshots.schema)
+
+
+def hospital_indicator_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How the last staged batch changed each hospital's indicators, from the two latest state versions."""
+    store = _store(spark, tables, fresh_dir(spark, "indicator-drift"))
+    for batch_id, _, visit_lines, payment_lines in _batches(spark, tables):
+        refresh.commit_batch(store, visit_lines, payment_lines, batch_id)
+    previous, latest = [None, *store.versions()][-2:]
+    return indicators.indicator_changes(store.read_version(latest), store.read_version(previous))
+
+
 def refresh_from_source(spark: SparkSession, tables: str) -> DataFrame:
     """Extract the latest increment of the source tables and refresh the state with it; returns the new state."""
     work = fresh_dir(spark, "source-refresh")

@@ -28,6 +28,17 @@ def indicators(totals: DataFrame, keys: Sequence[str] = ("hospitalid",)) -> Data
     return totals.select(*cols)
 
 
+def indicator_changes(current: DataFrame, previous: DataFrame, key: str = "hospitalid") -> DataFrame:
+    """How each indicator differs between two states, for every row of ``current``.
+
+    A change is NULL where either value is, or where ``previous`` lacks the row.
+    """
+    now, before = indicators(current, (key,)), indicators(previous, (key,))
+    values = [c for c in now.columns if c != key]
+    joined = now.join(before.select(key, *[F.col(c).alias("before_" + c) for c in values]), key, "left")
+    return joined.select(key, *[(F.col(c) - F.col("before_" + c)).alias(c) for c in values])
+
+
 def indicators_by(visits: DataFrame, payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Indicators per group over all paid visit rows (payments of any extract)."""
     totals = single_pass_totals(paid_visits(visits, payments), keys)

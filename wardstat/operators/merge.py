@@ -8,7 +8,7 @@ matched, new and history-only cases in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.operators.totals import weekly_today_totals
@@ -118,3 +118,19 @@ def apply_batch_totals(state: DataFrame, batch_totals: DataFrame) -> DataFrame:
 def rebuild_state(visits: DataFrame, payments: DataFrame, history: DataFrame) -> DataFrame:
     """Final state after merging every extract of the source tables, in date order, into history."""
     return apply_batch_totals(history, weekly_today_totals(visits, payments)).drop("_touched")
+
+
+def states_after_batches(state: DataFrame, batch_totals: DataFrame, order: str = "batch_date") -> DataFrame:
+    """The state row of each hospital right after each batch that merged it.
+
+    ``batch_totals`` holds the merge inputs of all batches, told apart by the column ``order``.  One running
+    sum per hospital replaces a merge per batch; from a NULL on, a measure stays NULL.
+    """
+    so_far = Window.partitionBy(KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [
+        F.when(F.max(F.col(m).isNull()).over(so_far), F.lit(None)).otherwise(F.sum(m).over(so_far)).alias(m) for m in MEASURES
+    ]
+    first = _prefixed(state, "h_").withColumn("_in_history", F.lit(True))
+    joined = batch_totals.select(order, KEY, *running).join(first, KEY, "left")
+    known = F.col("_in_history").isNotNull()
+    return joined.select(order, KEY, *[_typed(m, F.when(known, F.col(m) + F.col("h_" + m)).otherwise(F.col(m))) for m in MEASURES])

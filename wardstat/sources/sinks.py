@@ -4,6 +4,8 @@
 * The archive is Parquet partitioned by ``run_date`` and ``batch_id``;
   re-archiving a batch replaces its whole folder, so lines of a kind that the
   rerun no longer has go too, and other dates and batches stay.
+* The serving history keeps one table of indicators per batch id; publishing
+  a batch again replaces only its own.
 * TSV text is written with Spark's text writer: no header, no quoting, NULL
   as the empty field; values holding a tab or line break fail the job.
 """
@@ -53,6 +55,22 @@ class ServingTable:
         return spark.read.parquet(self.path)
 
 
+@dataclass(frozen=True)
+class ServingHistory:
+    """Every published table of indicators, kept in a Parquet folder under the id of its batch."""
+
+    path: str
+
+    def publish(self, snapshots: DataFrame) -> None:
+        """Store snapshots (told apart by ``batch_id``); one that exists is replaced, all others stay."""
+        by_batch = snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        by_batch.partitionBy("batch_id").parquet(self.path)
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """All snapshots; ``schema`` is that of the published rows."""
+        return spark.read.schema(schema).parquet(self.path).select(*schema.fieldNames())
+
+
 def _as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
