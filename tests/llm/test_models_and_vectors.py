@@ -35,6 +35,13 @@ def test_toxicity_of_held_out_documents(labelled):
     assert drop_toxic(documents.withColumn("score", F.lit("x")), labels).columns == [*documents.columns, "score"]
 
 
+def test_few_labels_give_every_document_a_score(spark):
+    documents = spark.createDataFrame([(i, f"word{i} of its own", "s", "en") for i in range(12)] + [(99, None, None, None)], SCHEMA)
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(12)], "doc_id long, quality int, toxic int")
+    scores = [r.score for r in toxicity_report(documents, labels).collect()]
+    assert len(scores) == 13 and all(0 <= s <= 1 for s in scores)
+
+
 def test_quality_of_unseen_documents(labelled):
     documents, labels = labelled
     got = quality_report(documents, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id")

@@ -110,6 +110,8 @@ def fit(
     rng = np.random.default_rng(seed)
     weights = weights / weights.sum()
     mean = float(np.clip((weights * labels).sum(), 1e-3, 1 - 1e-3))
+    if not k:
+        return FactorizationMachine(chosen, float(np.log(mean / (1 - mean))), np.zeros(0), np.zeros((0, factors)))
     values = np.concatenate(([np.log(mean / (1 - mean))], np.zeros(k), rng.normal(0, 0.05, k * factors)))
     first, second = np.zeros_like(values), np.zeros_like(values)
 
