@@ -6,6 +6,10 @@ import pytest
 
 from tests import rows
 from wardstat import jobs, schemas
+from wardstat.operators import merge
+from wardstat.plans.source_refresh import refresh_from_source
+from wardstat.sources.sinks import ServingTable
+from wardstat.sources.state import StateStore
 
 W1, W2 = dt.date(2026, 12, 20), dt.date(2026, 12, 27)
 DAY = dt.date(2026, 12, 1)
@@ -81,3 +85,24 @@ def test_refresh_sequence_ignores_the_replay(spark, tables):
     assert {(r["run"], r["batch_id"]) for r in got} == {(1, "b1"), (2, "b2"), (3, "b1")}
     assert runs[2] == runs[3] != runs[1]
     assert runs[1]["A"][0] == 2 and runs[2]["A"][0] == 4 and runs[3]["h"][0] == 1
+
+
+def test_refreshing_every_date_keeps_empty_ids_apart_from_missing_ones(spark, tmp_path):
+    day, later = rows.D("2018-07-01"), rows.D("2018-07-08")
+    ids = ["", None, "\\N", "A"]
+    visits = [(f"{flag}{i}", h, None, "", "c", flag, day, day, rows.money(10), None, day) for i, h in enumerate(ids) for flag in (1, 2)]
+    visits += [("", "B", "", None, "c", flag, day, None, None, 1, later) for flag in (1, 2)]
+    payments = [(r[0], None, rows.money(4), r[-1]) for r in visits]
+    visits, payments = spark.createDataFrame(visits, schemas.VISIT_EXTRACT), spark.createDataFrame(payments, schemas.PAYMENT_EXTRACT)
+    store = StateStore(spark, f"{tmp_path}/state", initial=rows.history_df(spark))
+    for date in (day, later, day):
+        serving = ServingTable(path=f"{tmp_path}/serving")
+        state = refresh_from_source(store, visits, payments, f"{tmp_path}/staging", serving, f"{tmp_path}/archive", date)
+    ten, four = rows.money(10), rows.money(4)
+    one_day = (1, ten, four, None, 1, 1, ten, four, None, 1)
+    history = rows.by_key(rows.history_df(spark))
+    # Every payment of the repeated empty visit id counts for both of its visits.
+    b = (2, None, rows.money(58), 1, None, 2, None, rows.money(13), 2, 2)
+    a = (3, rows.money(2010), rows.money(1004), None, 22, 4, rows.money(610), rows.money(304), None, 4)
+    assert rows.by_key(state) == {"": one_day, "\\N": one_day, "A": a, "B": b, "Z": history["Z"]}
+    assert rows.by_key(merge.rebuild_state(visits, payments, rows.history_df(spark))) == rows.by_key(state)

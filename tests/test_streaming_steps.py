@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from wardstat import schemas
 from wardstat.operators import merge, totals
+from wardstat.schemas import TOTALS
 from wardstat.sources.sinks import ServingTable
 from wardstat.sources.state import StateStore
 from wardstat.streaming import extracts
@@ -33,7 +34,7 @@ def landing(spark, tmp_path):
 
 def test_running_totals_add_up_and_replay_is_a_no_op(spark, tmp_path, landing):
     path, v, p, days = landing
-    store = StateStore(spark, str(tmp_path / "totals"), extracts.RUNNING)
+    store = StateStore(spark, str(tmp_path / "totals"), TOTALS)
     for day in days:
         extracts.add_extract(spark, path, store, day)
     before = rows.by_key(extracts.read_hospital_totals(spark, str(tmp_path / "totals")))

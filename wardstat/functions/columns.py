@@ -61,8 +61,11 @@ def money_from_text(text: str | Column) -> Column:
     return col(text).try_cast(MONEY)
 
 
-def tsv_field(c: str | Column, dtype: T.DataType) -> Column:
-    """One value as plain text for a tab-separated line; NULL becomes the empty field."""
+def tsv_field(c: str | Column, dtype: T.DataType, null: str = "") -> Column:
+    """One value as plain text for a tab-separated line; NULL becomes ``null``, by default the empty field.
+
+    A ``null`` that begins with a backslash is kept apart from text: such text gets another backslash in front.
+    """
     c = col(c)
     if isinstance(dtype, T.DateType):
         text = F.date_format(c, "yyyy-MM-dd")
@@ -70,7 +73,9 @@ def tsv_field(c: str | Column, dtype: T.DataType) -> Column:
         text = c.cast(T.DecimalType(38, dtype.scale)).cast(T.StringType())
     else:
         text = c.cast(T.StringType())
-    return F.coalesce(text, F.lit(""))
+    if null.startswith("\\"):
+        text = F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+    return F.coalesce(text, F.lit(null))
 
 
 def month_start(c: str | Column) -> Column:

@@ -71,6 +71,18 @@ def merge_totals_union(today: DataFrame, history: DataFrame) -> DataFrame:
     return matched_history_totals(today, history).unionByName(first_seen_hospitals(today, history)).distinct()
 
 
+def merge_into_state(state: DataFrame, today: DataFrame, **marks: Column) -> DataFrame:
+    """The whole state after a merge in one aggregation: today's hospitals added, all others unchanged.
+
+    Each hospital has at most one row on either side. ``marks`` are further columns of ``state`` with the
+    values that today's hospitals get.
+    """
+    now = today.select(KEY, *MEASURES, *[value.alias(mark) for mark, value in marks.items()], F.lit(1).alias("_today"))
+    both = state.select(KEY, *MEASURES, *marks, F.lit(0).alias("_today")).unionByName(now)
+    latest = [F.max_by(mark, "_today").alias(mark) for mark in marks]
+    return both.groupBy(KEY).agg(*[_typed(m, _null_propagating_sum(m)) for m in MEASURES], *latest)
+
+
 def upsert_totals(state: DataFrame, merged: DataFrame) -> DataFrame:
     """New state: merged rows replace their hospitals, other state rows stay unchanged."""
     kept = state.join(merged.select(KEY), KEY, "left_anti")

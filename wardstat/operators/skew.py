@@ -52,6 +52,7 @@ def spread_join(
     probe: str | None = None,
     share: float = HOT_SHARE,
     probe_from: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """``big.join(small, on, how)`` with hot keys of ``big`` joined by broadcast.
 
@@ -59,14 +60,16 @@ def spread_join(
     column).  When ``big`` is derived from a raw table by an aggregate or a
     join, pass that table as ``probe_from``: a key occurs in ``big`` at most
     as often as there, so the keys that repeat a lot show up in the probe,
-    which is one column scan instead of a second computation of ``big``.  ``how`` may be any join
+    which is one column scan instead of a second computation of ``big``.  ``hot`` gives the hot
+    keys where they are known already.  ``how`` may be any join
     that keeps or drops rows of ``big`` by their own key: inner, left,
     left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"join type {how!r} cannot be split by keys of the left side")
     probe = probe or on[0]
-    hot = hot_keys(big if probe_from is None else probe_from, probe, share)
+    if hot is None:
+        hot = hot_keys(big if probe_from is None else probe_from, probe, share)
     if not hot:
         return big.join(small, list(on), how)
     is_hot = _member(probe, hot)

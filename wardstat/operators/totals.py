@@ -33,16 +33,17 @@ def paid_visits(
     payments: DataFrame,
     keys: Sequence[str] = ("recordid",),
     probe_from: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Each visit row joined to its payment total; visits without payment are dropped.
 
     ``keys`` defaults to the visit id; per-extract totals pass
     ``("recordid", "batch_date")`` so payments count only within their extract.
     A visit id repeated on a large share of rows is joined by broadcast;
-    ``probe_from`` may give a cheaper table of the visits' ids to find such ids.
+    ``probe_from`` may give a cheaper table of the visits' ids to find such ids, or ``hot`` the ids themselves.
     """
     return spread_join(
-        visits, visit_reimbursed_totals(payments, keys), list(keys), "inner", probe="recordid", probe_from=probe_from
+        visits, visit_reimbursed_totals(payments, keys), list(keys), "inner", probe="recordid", probe_from=probe_from, hot=hot
     )
 
 
@@ -152,16 +153,16 @@ def today_totals(paid: DataFrame, keys: Sequence[str] = ("hospitalid",)) -> Data
     return agg.filter(keep)
 
 
-def weekly_paid_visits(visits: DataFrame, payments: DataFrame) -> DataFrame:
+def weekly_paid_visits(visits: DataFrame, payments: DataFrame, hot: list | None = None) -> DataFrame:
     """Visit rows joined to the payments of the same extract only."""
-    return paid_visits(visits, payments, ("recordid", "batch_date"))
+    return paid_visits(visits, payments, ("recordid", "batch_date"), hot=hot)
 
 
-def weekly_hospital_totals(visits: DataFrame, payments: DataFrame) -> DataFrame:
+def weekly_hospital_totals(visits: DataFrame, payments: DataFrame, hot: list | None = None) -> DataFrame:
     """Per extract and hospital, the one-pass totals over payments of that extract."""
-    return single_pass_totals(weekly_paid_visits(visits, payments), ("batch_date", "hospitalid"))
+    return single_pass_totals(weekly_paid_visits(visits, payments, hot), ("batch_date", "hospitalid"))
 
 
-def weekly_today_totals(visits: DataFrame, payments: DataFrame) -> DataFrame:
+def weekly_today_totals(visits: DataFrame, payments: DataFrame, hot: list | None = None) -> DataFrame:
     """Per extract, the merge input of that extract (hospitals with both types paid)."""
-    return today_totals(weekly_paid_visits(visits, payments), ("batch_date", "hospitalid"))
+    return today_totals(weekly_paid_visits(visits, payments, hot), ("batch_date", "hospitalid"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.operators.indicators import indicators
-from wardstat.operators.merge import conform, merge_totals
+from wardstat.operators.merge import conform, merge_into_state
 from wardstat.operators.totals import paid_visits, single_pass_totals, today_totals
 from wardstat.settings import materialize
 from wardstat.sources import staged
@@ -91,10 +91,8 @@ def commit_batch(
 
 def commit_totals(store: StateStore, today: DataFrame, batch_id: str) -> Version:
     """Merge per-hospital totals into the latest state and commit it as a new version."""
-    previous = store.read_version(store.latest())
-    merged = merge_totals(today, previous)
-    kept = previous.join(merged.select("hospitalid"), "hospitalid", "left_anti")
-    return store.commit(kept.unionByName(merged.withColumn(LAST_BATCH, F.lit(batch_id))), batch_id)
+    merged = merge_into_state(store.read_version(store.latest()), today, **{LAST_BATCH: F.lit(batch_id)})
+    return store.commit(merged, batch_id)
 
 
 def merged_rows(store: StateStore, version: Version) -> DataFrame:

@@ -34,7 +34,7 @@ def refresh_from_source(
     version = store.version_of(batch_id)
     if version is None:
         if not files.exists(store.spark, f"{folder}/reimburse/_SUCCESS"):
-            staging.extract_increment(visits, payments, folder, day)
+            staging.extract_increment(visits, payments, folder, day, staging.NULL_MARK)
         rows, paid = (t.withColumn("batch_date", F.lit(day)) for t in staging.read_extract(store.spark, folder))
         version = refresh.commit_totals(store, materialize(conform(weekly_today_totals(rows, paid)), "extract-totals"), batch_id)
     refresh.publish_batch(store, version, serving)

@@ -25,22 +25,27 @@ from wardstat.sources import files, staged
 from wardstat.sources.sinks import read_jdbc, tsv_lines, write_text
 
 
+#: NULL in staging text that is read back as it was.
+NULL_MARK = "\\N"
+
+
 def _as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
 def extract_increment(
-    visits: DataFrame, payments: DataFrame, staging_dir: str, batch_date: str | dt.date
+    visits: DataFrame, payments: DataFrame, staging_dir: str, batch_date: str | dt.date, null: str = ""
 ) -> None:
     """Write the rows of one extract as staging text under ``record/`` and ``reimburse/``.
 
-    An existing ``staging_dir`` is refused, whatever it holds.
+    An existing ``staging_dir`` is refused, whatever it holds. NULL is written as ``null``: the empty field, or
+    ``NULL_MARK`` where empty ids must be told from missing ones (see :func:`read_extract`).
     """
     if files.exists(visits.sparkSession, staging_dir):
         raise FileExistsError(f"staging folder {staging_dir} exists already")
     day = F.lit(_as_date(batch_date))
-    write_text(tsv_lines(visits.filter(F.col("batch_date") == day), VISIT_FIELDS), f"{staging_dir}/record")
-    write_text(tsv_lines(payments.filter(F.col("batch_date") == day), PAYMENT_FIELDS), f"{staging_dir}/reimburse")
+    write_text(tsv_lines(visits.filter(F.col("batch_date") == day), VISIT_FIELDS, null), f"{staging_dir}/record")
+    write_text(tsv_lines(payments.filter(F.col("batch_date") == day), PAYMENT_FIELDS, null), f"{staging_dir}/reimburse")
 
 
 def extract_from_database(
@@ -74,12 +79,18 @@ def extract_from_database(
 
 
 def read_extract(spark: SparkSession, staging_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The visits and payments of a staging folder that :func:`extract_increment` wrote, empty fields as NULL."""
-    options = {"sep": "\t", "quote": "", "escape": "", "nullValue": "", "mode": "FAILFAST"}
-    return (
-        spark.read.schema(VISIT).options(**options).csv(f"{staging_dir}/record"),
-        spark.read.schema(PAYMENT).options(**options).csv(f"{staging_dir}/reimburse"),
-    )
+    """The visits and payments of a staging folder written with ``NULL_MARK``, exactly as they were."""
+
+    def typed(name: str, schema: T.StructType) -> DataFrame:
+        fields = staged.read_staged_lines(spark, f"{staging_dir}/{name}").select(F.split("line", "\t", -1).alias("fields"))
+        columns = []
+        for i, field in enumerate(schema.fields):
+            text = F.col("fields")[i]
+            plain = F.when(text.startswith("\\"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+            columns.append(F.when(text != NULL_MARK, plain).cast(field.dataType).alias(field.name))
+        return fields.select(*columns)
+
+    return typed("record", VISIT), typed("reimburse", PAYMENT)
 
 
 def read_staging(spark: SparkSession, staging_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -103,11 +103,11 @@ def _checked(text: Column, name: str) -> Column:
     return F.when(bad, F.raise_error(F.lit(f"value of {name} holds a tab or line break"))).otherwise(text)
 
 
-def tsv_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Each row as one tab-separated ``line`` of the given columns, in order."""
+def tsv_lines(df: DataFrame, columns: list[str] | None = None, null: str = "") -> DataFrame:
+    """Each row as one tab-separated ``line`` of the given columns, in order, with ``null`` for NULL."""
     columns = columns or df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    fields = [_checked(tsv_field(c, types[c]), c) for c in columns]
+    fields = [_checked(tsv_field(c, types[c], null), c) for c in columns]
     return df.select(F.concat_ws("\t", *fields).alias("line"))
 
 

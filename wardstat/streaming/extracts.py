@@ -25,20 +25,20 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wardstat.operators.indicators import indicators
 from wardstat.functions.columns import money_total
-from wardstat.operators.merge import KEY, apply_batch_totals, conform
-from wardstat.operators.skew import spread_join
+from wardstat.operators.merge import KEY, conform
+from wardstat.operators.skew import hot_keys, spread_join
 from wardstat.operators.totals import weekly_hospital_totals, weekly_today_totals
+from wardstat.plans.refresh import commit_totals, publish_batch
 from wardstat.schemas import MEASURES, MONEY_TOTAL, PAYMENT_EXTRACT, TOTALS, VISIT, VISIT_EXTRACT
 from wardstat.sources import files, staged
 from wardstat.sources.sinks import ServingTable
-from wardstat.sources.state import LAST_BATCH, StateStore
+from wardstat.sources.state import StateStore
 
 #: Files are read however old they are; the file stream would leave out those a week older than the newest.
 ANY_AGE = "36500d"
@@ -92,7 +92,7 @@ def arrivals(spark: SparkSession, landing: str, per_trigger: int = 1) -> DataFra
 
 def _dates(batch: DataFrame) -> list[dt.date]:
     """Extract dates named by one micro-batch of arrivals (at most ``per_trigger`` rows)."""
-    return sorted({r["batch_date"] for r in batch.select("batch_date").distinct().collect()})
+    return sorted({r["batch_date"] for r in batch.select("batch_date").collect()})
 
 
 def landed(spark: SparkSession, landing: str, table: str, dates: list[dt.date]) -> DataFrame:
@@ -106,6 +106,16 @@ def landed(spark: SparkSession, landing: str, table: str, dates: list[dt.date])
     return spark.read.schema(schema).option("basePath", root).parquet(*present)
 
 
+def repeated_visits(spark: SparkSession, landing: str) -> list:
+    """Visit ids that hold a large share of the landed rows, looked up once for a whole stream.
+
+    An id missed because it is frequent in one extract only has few rows compared with the whole table.
+    """
+    if not files.exists(spark, f"{landing}/visits"):
+        return []
+    return hot_keys(spark.read.schema(VISIT_EXTRACT).parquet(f"{landing}/visits"), "recordid")
+
+
 def _run(batches: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
     return (
         batches.writeStream.foreachBatch(handler)
@@ -123,56 +133,44 @@ def _tag(day: dt.date) -> str:
 
 # --- per-hospital totals kept current ---------------------------------------------
 
-RUNNING = TOTALS
-
-
-def _skip_null_add(a: Column, b: Column) -> Column:
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-
-
-def add_totals(running: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add per-hospital measures; NULL entries are skipped, a NULL key is its own hospital."""
-    r = running.select(F.col(KEY).alias("_rk"), *[F.col(m).alias("r_" + m) for m in MEASURES])
-    d = delta.select(F.col(KEY).alias("_dk"), *[F.col(m).alias("d_" + m) for m in MEASURES])
-    joined = r.join(d, r["_rk"].eqNullSafe(d["_dk"]), "full_outer")
-    key = F.when(F.col("_rk").isNotNull(), F.col("_rk")).otherwise(F.col("_dk"))
-    return joined.select(
-        key.alias(KEY),
-        *[_skip_null_add(F.col("r_" + m), F.col("d_" + m)).cast(TOTALS[m].dataType).alias(m) for m in MEASURES],
-    )
-
-
-def add_extract(spark: SparkSession, landing: str, store: StateStore, day: dt.date) -> None:
-    """Add the totals of an extract to the running totals, unless the store has it."""
-    if store.version_of(_tag(day)) is not None:
-        return
-    weekly = weekly_hospital_totals(landed(spark, landing, "visits", [day]), landed(spark, landing, "payments", [day]))
-    delta = weekly.groupBy(KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    store.commit(add_totals(store.read_version(store.latest()), delta), _tag(day))
+def add_extract(spark: SparkSession, landing: str, store: StateStore, day: dt.date, hot: list | None = None) -> None:
+    """Store the totals of an extract, unless the store has them."""
+    if store.version_of(_tag(day)) is None:
+        rows = landed(spark, landing, "visits", [day]), landed(spark, landing, "payments", [day])
+        store.commit(weekly_hospital_totals(*rows, hot), _tag(day))
 
 
 def start_hospital_totals(
     spark: SparkSession, landing: str, store_root: str, checkpoint: str, per_trigger: int = 1
 ) -> StreamingQuery:
-    """Keep per-hospital totals of all arrived extracts (payments within their extract)."""
-    store = StateStore(spark, store_root, RUNNING)
+    """Keep per-hospital totals of all arrived extracts (payments within their extract).
+
+    Each extract's totals are written once under its date and never rewritten; reading adds them up.
+    """
+    store, hot = StateStore(spark, store_root, TOTALS), repeated_visits(spark, landing)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         for day in _dates(batch):
-            add_extract(spark, landing, store, day)
+            add_extract(spark, landing, store, day, hot)
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "hospital_totals")
 
 
 def read_hospital_totals(spark: SparkSession, store_root: str) -> DataFrame:
-    store = StateStore(spark, store_root, RUNNING)
-    return store.read_version(store.latest())
+    """The sums of all extracts' totals; NULL entries are skipped, a NULL key is its own hospital."""
+    versions = StateStore(spark, store_root, TOTALS).versions()
+    if not versions:
+        return spark.createDataFrame([], TOTALS)
+    weekly = spark.read.schema(TOTALS).parquet(*[v.path for v in versions])
+    return conform(weekly.groupBy(KEY).agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
 # --- the cumulative state, merged per extract -----------------------------------------
 
 
-def merge_extract(spark: SparkSession, landing: str, store: StateStore, serving: ServingTable, day: dt.date) -> None:
+def merge_extract(
+    spark: SparkSession, landing: str, store: StateStore, serving: ServingTable, day: dt.date, hot: list | None = None
+) -> None:
     """Merge an extract into the stored state as a new version and republish.
 
     The merge input is the hospitals with both visit types paid in the extract.
@@ -182,19 +180,9 @@ def merge_extract(spark: SparkSession, landing: str, store: StateStore, serving:
     tag = _tag(day)
     version = store.version_of(tag)
     if version is None:
-        today = weekly_today_totals(landed(spark, landing, "visits", [day]), landed(spark, landing, "payments", [day]))
-        previous = store.read_version(store.latest())
-        merged = apply_batch_totals(previous, today)
-        tagged = merged.join(previous.select(KEY, LAST_BATCH), KEY, "left").select(
-            *[F.col(c) for c in TOTALS.fieldNames()],
-            F.when(F.col("_touched"), F.lit(tag)).otherwise(F.col(LAST_BATCH)).alias(LAST_BATCH),
-        )
-        version = store.commit(tagged, tag)
-    latest = store.latest()
-    if latest is not None and latest.number == version.number and not store.step_done(version, "publish"):
-        rows = store.read_version(version).filter(F.col(LAST_BATCH) == F.lit(tag))
-        serving.write(indicators(conform(rows)))
-        store.mark_step(version, "publish")
+        rows = landed(spark, landing, "visits", [day]), landed(spark, landing, "payments", [day])
+        version = commit_totals(store, weekly_today_totals(*rows, hot), tag)
+    publish_batch(store, version, serving)
 
 
 def start_state_upsert(
@@ -210,10 +198,11 @@ def start_state_upsert(
     Each extract is committed as a new state version named after its date
     (see :func:`merge_extract`), so one that comes again changes nothing.
     """
+    hot = repeated_visits(spark, landing)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         for day in _dates(batch):
-            merge_extract(spark, landing, store, serving, day)
+            merge_extract(spark, landing, store, serving, day, hot)
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "state_upsert")
 
@@ -266,7 +255,7 @@ def _landed_dates(spark: SparkSession, landing: str, table: str) -> list[dt.date
 
 
 def captured_rows(
-    spark: SparkSession, landing: str, visit_dates: list[dt.date], through: dt.date, days: int = CAPTURE_DAYS
+    spark: SparkSession, landing: str, visit_dates: list[dt.date], through: dt.date, days: int = CAPTURE_DAYS, hot: list | None = None
 ) -> DataFrame:
     """Visit rows of ``visit_dates`` with the payments of their window that arrived by ``through``.
 
@@ -289,7 +278,7 @@ def captured_rows(
     )
     window = F.col("_paid_on").between(F.col("batch_date"), F.date_add("batch_date", days))
     return (
-        spread_join(visits, paid, ["recordid"])
+        spread_join(visits, paid, ["recordid"], hot=hot)
         .filter(window)
         .groupBy("_row", "recordid", "hospitalid", "batch_date", "allcost")
         .agg(money_total(F.sum("_paid")).alias("allrecost"))
@@ -304,7 +293,9 @@ def _through(version) -> dt.date | None:
     return dt.datetime.strptime(version.batch_id.rsplit(".t", 1)[1], "%Y%m%d").date()
 
 
-def capture_extract(spark: SparkSession, landing: str, work: str, day: dt.date, days: int = CAPTURE_DAYS) -> None:
+def capture_extract(
+    spark: SparkSession, landing: str, work: str, day: dt.date, days: int = CAPTURE_DAYS, hot: list | None = None
+) -> None:
     """Emit the visits whose capture window an extract closes, once per extract.
 
     Extracts arrive in date order, so once extracts up to date T have
@@ -326,7 +317,7 @@ def capture_extract(spark: SparkSession, landing: str, work: str, day: dt.date,
         for d in _landed_dates(spark, landing, "visits")
         if d <= through - horizon and (previous is None or d > previous - horizon or d == day)
     ]
-    out_store.commit(captured_rows(spark, landing, closing, through, days), f"{_tag(day)}.t{through:%Y%m%d}")
+    out_store.commit(captured_rows(spark, landing, closing, through, days, hot), f"{_tag(day)}.t{through:%Y%m%d}")
 
 
 def start_payment_capture(
@@ -345,10 +336,11 @@ def start_payment_capture(
     windows, bounded to the last ``days`` days, and only those are read.
     Extracts must arrive in date order.
     """
+    hot = repeated_visits(spark, landing)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         for day in _dates(batch):
-            capture_extract(spark, landing, work, day, days)
+            capture_extract(spark, landing, work, day, days, hot)
 
     return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "payment_capture")
 
