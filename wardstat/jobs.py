@@ -22,6 +22,7 @@ from wardstat.settings import fresh_dir
 from wardstat.sources import generate, staged
 from wardstat.sources.sinks import ServingHistory, ServingTable, archive_batch, read_archive, staged_lines_by_kind
 from wardstat.sources.state import StateStore
+from wardstat.sources.visit_store import VisitStore
 from wardstat.streaming import extracts
 from wardstat.tables import ID_LISTS, read_table
 
@@ -436,6 +437,14 @@ def latest_visit_versions(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def paid_visit_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits with their payment totals, from both tables stored by visit id so that the join moves no rows."""
+    work = fresh_dir(spark, "visit-store")
+    store = VisitStore(spark, work, "visit_store_" + work.rsplit("-", 1)[1])
+    store.build(_visits(spark, tables), _payments(spark, tables))
+    return store.paid_visits()
+
+
 def _later_batches(spark: SparkSession, tables: str) -> list[tuple]:
     """(run date, visit lines, payment lines) of the batches staged after the first, by date."""
     visit_lines = spark.read.parquet(f"{tables}/later_visit_lines.parquet")
