@@ -6,7 +6,7 @@ import pytest
 
 from tests import rows
 from wardstat import jobs, schemas
-from wardstat.operators import merge
+from wardstat.operators import indicators, merge
 from wardstat.plans.source_refresh import refresh_from_source
 from wardstat.sources.sinks import ServingTable
 from wardstat.sources.state import StateStore
@@ -106,3 +106,21 @@ def test_refreshing_every_date_keeps_empty_ids_apart_from_missing_ones(spark, tm
     a = (3, rows.money(2010), rows.money(1004), None, 22, 4, rows.money(610), rows.money(304), None, 4)
     assert rows.by_key(state) == {"": one_day, "\\N": one_day, "A": a, "B": b, "Z": history["Z"]}
     assert rows.by_key(merge.rebuild_state(visits, payments, rows.history_df(spark))) == rows.by_key(state)
+
+
+def test_hospitals_are_ranked_per_disease(spark):
+    def visit(i, hospital, flag, cost, recovered, disease="d"):
+        return (f"v{i}", hospital, disease, "p", "c", flag, DAY, DAY, cost and rows.money(cost), recovered)
+
+    made = [("X", 1, 30, 1), ("X", 1, 10, 0), ("Y", 1, 10, 1), ("Y", 1, 10, 0), ("Z", 2, 5, 1), ("W", 1, None, None), ("X", 2, 5, 1)]
+    made += [("X", 3, 9, 1), (None, 1, 9, 1), ("X", 1, 9, 1, None), ("X", 1, 7, 0, "other")]
+    visits = rows.visits_df(spark, [visit(i, *m) for i, m in enumerate(made)])
+    payments = rows.payments_df(spark, [(f"v{i}", DAY, rows.money(1)) for i in range(len(made))] * 2)
+    got = {(r.diseaseid, r.hospitalid): tuple(r)[2:] for r in indicators.disease_hospital_ranking(visits, payments).collect()}
+    assert got == {
+        ("d", "Y"): (1, 2, 0.5, 10.0, None, 0, None, None),
+        ("d", "X"): (2, 2, 0.5, 20.0, 1, 1, 1.0, 5.0),
+        ("d", "W"): (3, 1, 0.0, 0.0, None, 0, None, None),
+        ("d", "Z"): (None, 0, None, None, 2, 1, 1.0, 5.0),
+        ("other", "X"): (1, 1, 0.0, 7.0, None, 0, None, None),
+    }

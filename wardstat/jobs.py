@@ -216,6 +216,11 @@ def indicators_by_dimension(spark: SparkSession, tables: str) -> DataFrame:
     return indicators.indicators_by_dimensions(_visits(spark, tables), _payments(spark, tables))
 
 
+def disease_hospital_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """For each disease, the hospitals that treated it by recovery rate and cost, for inpatients and outpatients."""
+    return indicators.disease_hospital_ranking(_visits(spark, tables), _payments(spark, tables))
+
+
 def monthly_hospital_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """Hospital indicators per calendar month of visit start."""
     return indicators.monthly_indicators(_visits(spark, tables), _payments(spark, tables))

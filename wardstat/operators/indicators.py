@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import month_start, ratio
 from wardstat.functions.ordering import row_numbers
 from wardstat.operators.totals import paid_visits, single_pass_columns, single_pass_measures, single_pass_totals
-from wardstat.schemas import RATIOS
+from wardstat.schemas import INPATIENT, OUTPATIENT, RATIOS
 
 
 def indicators(totals: DataFrame, keys: Sequence[str] = ("hospitalid",)) -> DataFrame:
@@ -105,3 +105,25 @@ def guidance_ranking(totals: DataFrame) -> DataFrame:
     return rank("havgfinproportion", "havgcost", "hrank").join(
         rank("oavgfinproportion", "oavgcost", "orank"), "hospitalid"
     ).select("hospitalid", "hrank", "orank", "havgfinproportion", "oavgfinproportion")
+
+
+def disease_hospital_ranking(visits: DataFrame, payments: DataFrame) -> DataFrame:
+    """For each disease, the hospitals that treated it, ranked by recovery rate, then by mean cost.
+
+    Inpatient and outpatient care have ranks of their own; a hospital without visits of a type has no rank in
+    it.  Only paid visits count.  Windows run over one row per disease and hospital.
+    """
+    treated = visits.filter(F.col("flag").isin(INPATIENT, OUTPATIENT) & F.col("diseaseid").isNotNull() & F.col("hospitalid").isNotNull())
+    totals = single_pass_totals(paid_visits(treated, payments), ("diseaseid", "hospitalid")).fillna(0)
+    columns = [F.col("diseaseid"), F.col("hospitalid")]
+    for side in ("h", "o"):
+        count, recovered, cost = f"{side}count", ratio(f"{side}recovery", f"{side}count"), ratio(f"{side}cost", f"{side}count")
+        # Hospitals without such visits sort behind all others, so they take no rank from them.
+        order = Window.partitionBy("diseaseid").orderBy((F.col(count) == 0), recovered.desc(), cost, "hospitalid")
+        columns += [
+            F.when(F.col(count) > 0, F.row_number().over(order)).alias(f"{side}rank"),
+            F.col(count),
+            recovered.alias(f"{side}avgfinproportion"),
+            cost.alias(f"{side}avgcost"),
+        ]
+    return totals.select(*columns)
