@@ -137,14 +137,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     views = {"text": _View(TEXT_TERMS), "metadata": _View(METADATA_TERMS)}
     for name, view in views.items():
         view.add(sample[name], quality, np.where(calibration, 0.0, share))
-    unlabelled = documents.where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
     taught = {name: picked.select("doc_id").limit(0) for name in views}
     for round in range(ROUNDS + 1):
         logits = [view.learn()[: len(quality)] for view in views.values()]
         if round == ROUNDS:
             break
-        scored = unlabelled.select("doc_id", *(_logit(view)(F.col(name)).alias(name) for name, view in views.items()))
-        scored = materialize(scored, "scored")
+        scores = (_logit(view)(F.col(name)).alias(name) for name, view in views.items())
+        scored = materialize(documents.where("doc_id is not null").select("doc_id", *scores), "scored")
+        # Labelled documents are left out only now, so that ids and scores are moved, not texts.
+        scored = scored.join(labels.select("doc_id"), "doc_id", "left_anti")
         for teacher, pupil in (("text", "metadata"), ("metadata", "text")):
             # At most TAUGHT ids a round, so they can be broadcast.
             sure = scored.where(F.abs(teacher) >= float(np.log(SURE / (1 - SURE)))).join(F.broadcast(taught[pupil]), "doc_id", "left_anti")
