@@ -10,6 +10,8 @@ the full sets, and documents with equal sets are handled as one.
 Neighbours are not all pairs of a region with more than ``COMPARED`` documents. The documents of such regions
 are therefore also joined on their rarest shingles: with all sets in one order, linked sets share at least one
 of the first quarter of their shingles. That join is exact and only looks for links between different groups.
+Where many documents share such a shingle, those near a common core are compared by their differences from it,
+so the work does not grow with the square of their number.
 
 Pairs whose ends already hang together are not confirmed again, so the work follows the number of documents,
 not of pairs. Missing texts and texts without words have an empty set and are linked with nothing.
@@ -39,6 +41,10 @@ VALUES = TREES * DEPTH
 REGION = 10_000
 #: Documents of a region up to which all of its pairs are candidates.
 COMPARED = 3
+#: Documents that share a shingle, beyond which those near a common core are not paired by it.
+LISTED = 30
+#: Documents, about, that a core is taken from.
+SAMPLED = 64
 #: Counters that tell how frequent a shingle is, as a power of two. Shared counters only make an order less apt.
 COUNTERS = 20
 #: Agreement of two signatures under which a pair is not confirmed: over four standard errors below a link.
@@ -150,8 +156,67 @@ def _rarest(counts: np.ndarray) -> Callable[[Batches], Batches]:
     return read
 
 
-def _between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs (a, b) of ``sets`` in different groups that may be linked, by a join on their rarest shingles."""
+def _cores(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each hub, the shingles that more than half of a sample of its documents have.
+
+    Any set would do as a core: it decides only how much work is left, not which links are found.
+    """
+    own = placed.where("component = hub")
+    own = own.join(own.groupBy("hub").agg(F.count("*").alias("n")), "hub").where(f"pmod(xxhash64(id), n) < {SAMPLED}").select("hub", "id")
+    most = own.groupBy("hub").agg((F.count("*") / 2).alias("half"))
+    counts = own.join(sets, "id").select("hub", F.explode("set").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("n"))
+    return counts.join(most, "hub").where("n > half").groupBy("hub").agg(F.collect_list("shingle").alias("core"))
+
+
+def _around_cores(placed: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links among documents near the same core, without comparing all of them.
+
+    ``placed`` has each document with its component and its hubs. A document differs from a core of r shingles
+    by m missing and x further ones, which cost 100 m + 75 x. Two documents that share none of these differences
+    are linked exactly if their costs add up to at most 25 r; each shared one lowers the sum by 175. So the
+    cheapest document is linked with all that the sum allows. Any other link has an end that is too far from the
+    cheapest, and needs a number of shared differences that follows from the costs. Where an end needs k of its n,
+    both ends have one of their n - k + 1 rarest in common.
+
+    Returns the documents near a core (hub, id), certain links (a, b), and pairs (a, b) to confirm.
+    """
+    apart = placed.join(sets, "id").join(_cores(placed, sets), "hub")
+    apart = apart.select(
+        "hub", "id", "component", (F.lit(100 - PERCENT) * F.size("core")).alias("room"),
+        F.array_except("core", "set").alias("missing"), F.array_except("set", "core").alias("further"),
+    )
+    apart = apart.withColumn("cost", 100 * F.size("missing") + PERCENT * F.size("further")).where("cost <= 2 * room")
+    apart = materialize(apart.select("hub", "id", "component", "room", "cost", F.concat("missing", "further").alias("differences")), "differences")
+
+    cheapest = apart.groupBy("hub").agg(F.min(F.struct("cost", "id", "component")).alias("best"))
+    near = apart.join(cheapest, "hub").withColumn("far", F.col("cost") + F.col("best.cost") > F.col("room"))
+    certain = near.where("not far and component <> best.component")
+    certain = certain.select(F.least("id", "best.id").alias("a"), F.greatest("id", "best.id").alias("b"))
+
+    least_far = near.where("far").groupBy("hub").agg(F.min("cost").alias("least_far"))
+    gain = 100 + PERCENT
+    ends = near.join(least_far, "hub").select(
+        "hub", "id", "component", "far", F.size("differences").alias("n"), F.explode("differences").alias("difference"),
+        F.ceil((F.col("cost") + F.col("best.cost") - F.col("room")) / gain).alias("shared_if_far"),
+        F.ceil((F.col("cost") + F.col("least_far") - F.col("room")) / gain).alias("shared_with_far"),
+    )
+    often = ends.groupBy("hub", "difference").agg(F.count("*").alias("often")).where("often > 1")
+    own = Window.partitionBy("hub", "id")
+    ends = ends.join(often, ["hub", "difference"])
+    ends = ends.withColumn("place", F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("often", "difference")))
+    ends = materialize(ends.where("place <= n + 1 - least(shared_with_far, if(far, shared_if_far, shared_with_far))"), "rare-differences")
+    one = ends.where("far and place <= n + 1 - shared_if_far").select("hub", "difference", F.col("id").alias("far_id"), F.col("component").alias("far_component"))
+    two = ends.where("place <= n + 1 - shared_with_far").select("hub", "difference", "id", "component")
+    pairs = one.join(two, ["hub", "difference"]).where("component <> far_component")
+    return apart.select("hub", "id"), certain, pairs.select(F.least("id", "far_id").alias("a"), F.greatest("id", "far_id").alias("b")).distinct()
+
+
+def _between_groups(sets: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between documents of ``sets`` in different groups: certain ones, and pairs (a, b) to confirm.
+
+    Pairs come from a join on the documents' rarest shingles. Where many documents share one, those near the
+    core of its largest group are linked by :func:`_around_cores` instead.
+    """
     found = sets.select("set").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNTERS, dtype=np.int64)
     counts[found["counter"].to_numpy()] = found["n"].to_numpy()
@@ -161,19 +226,28 @@ def _between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
     rare = materialize(rare, "rare-shingles")
     # Pairs inside a shingle's largest group are never built: one end is always outside it.
     shared = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
-    shared = shared.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    rare = materialize(rare.join(shared.drop("groups"), "shingle"), "shared-shingles")
-    outside = rare.where("component <> largest").select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "component", "after")))
-    once = (F.col("component") == F.col("largest")) | (F.col("id_2") < F.col("id"))
-    near = 100 * F.least("size", "size_2") >= PERCENT * F.greatest("size", "size_2")
-    pairs = outside.join(rare, "shingle").where((F.col("component") != F.col("component_2")) & once & near)
-    pairs = pairs.groupBy(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).agg(
+    shared = shared.agg(
+        F.max_by("component", F.struct("n", "component")).alias("hub"), F.count("*").alias("groups"), (F.sum("n") > LISTED).alias("long")
+    )
+    rare = materialize(rare.join(shared.where("groups > 1").drop("groups"), "shingle"), "shared-shingles")
+    near, certain, pairs = _around_cores(rare.where("long").select("hub", "id", "component").distinct(), sets)
+
+    rare = rare.join(near.withColumn("long", F.lit(True)).withColumn("near", F.lit(True)), ["hub", "id", "long"], "left")
+    rare = rare.select("shingle", "id", "size", "component", "after", F.col("near").isNotNull().alias("near"), (F.col("component") != F.col("hub")).alias("outside"))
+    rare = materialize(rare, "shared-shingles")
+    other = rare.select("shingle", *(F.col(c).alias(f"{c}_2") for c in rare.columns[1:]))
+    plain = rare.where("outside and not near").join(other, "shingle").where("not outside_2 or near_2 or id < id_2")
+    plain = plain.union(rare.where("outside and near").join(other.where("not outside_2 and not near_2"), "shingle"))
+    similar_size = 100 * F.least("size", "size_2") >= PERCENT * F.greatest("size", "size_2")
+    plain = plain.where((F.col("component") != F.col("component_2")) & similar_size)
+    plain = plain.groupBy(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).agg(
         F.count("*").alias("both"),
         F.least(F.min("after"), F.min("after_2")).alias("after"),
         F.first(F.col("size") + F.col("size_2")).alias("sizes"),
     )
     # What two sets share is at most their shared shingles up to the last one found, and all that follow it.
-    return pairs.where((100 + PERCENT) * (F.col("both") + F.col("after")) >= PERCENT * F.col("sizes")).select("a", "b")
+    plain = plain.where((100 + PERCENT) * (F.col("both") + F.col("after")) >= PERCENT * F.col("sizes")).select("a", "b")
+    return certain, pairs.union(plain).distinct()
 
 
 def _places(classes: DataFrame) -> DataFrame:
@@ -261,8 +335,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     more = materialize(_confirm(materialize(apart, "apart"), sets), "links")
     links = links.union(more)
     groups = components(links) if not more.isEmpty() else groups
-    rest = _between_groups(sets.join(crowded, "id"), groups).join(pairs, ["a", "b"], "left_anti")
-    more = materialize(_confirm(materialize(rest, "apart"), sets), "links")
+    certain, rest = _between_groups(sets.join(crowded, "id"), groups)
+    rest = rest.join(pairs, ["a", "b"], "left_anti")
+    more = materialize(_confirm(materialize(rest, "apart"), sets).union(certain), "links")
     groups = components(links.union(more)) if not more.isEmpty() else groups
 
     known = classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
