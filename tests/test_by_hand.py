@@ -6,7 +6,7 @@ import pytest
 
 from tests import rows
 from wardstat import jobs, schemas
-from wardstat.operators import indicators, merge
+from wardstat.operators import guidance, indicators, ledger, merge
 from wardstat.plans.source_refresh import refresh_from_source
 from wardstat.sources.sinks import ServingTable
 from wardstat.sources.state import StateStore
@@ -124,3 +124,24 @@ def test_hospitals_are_ranked_per_disease(spark):
         ("d", "Z"): (None, 0, None, None, 2, 1, 1.0, 5.0),
         ("other", "X"): (1, 1, 0.0, 7.0, None, 0, None, None),
     }
+
+
+def test_census_counts_each_visit_once_a_day(spark):
+    def stay(i, first, last, batch=W1, cost=1, hospital="X"):
+        return (i, hospital, "d", "p", "c", 1, dt.date(2026, 11, first), dt.date(2026, 11, last), rows.money(cost), 1, batch)
+
+    stays = [
+        stay("a", 1, 4), stay("b", 3, 6), stay("c", 7, 7),
+        stay("d", 10, 12), stay("d", 11, 14, cost=2), stay("d", 11, 11, cost=3),  # one visit in overlapping rows
+        stay("e", 1, 30), stay("e", 20, 20, batch=W2),  # the later version counts
+        stay("f", 9, 8), stay("g", 9, 9, hospital=None),
+    ]
+    got = [(r.from_day.day, r.to_day.day, r.patients) for r in guidance.inpatient_census(spark.createDataFrame(stays, schemas.VISIT_EXTRACT)).collect()]
+    assert sorted(got) == [(1, 2, 1), (3, 4, 2), (5, 7, 1), (10, 14, 1), (20, 20, 1)]
+
+
+def test_every_delivered_row_has_an_outcome(spark):
+    visits, payments = spark.createDataFrame(VISITS, schemas.VISIT_EXTRACT), spark.createDataFrame(PAYMENTS, schemas.PAYMENT_EXTRACT)
+    got = ledger.delivery_ledger(visits, payments).groupBy("batch_date", "kind").sum("rows").collect()
+    for kind, sent in (("visit", VISITS), ("payment", PAYMENTS)):
+        assert {r[0]: r[2] for r in got if r[1] == kind} == {w: sum(row[-1] == w for row in sent) for w in {row[-1] for row in sent}}

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.operators import history, indicators, merge, models, profile, quality, totals
+from wardstat.operators import guidance, history, indicators, ledger, merge, models, profile, quality, totals
 from wardstat.plans import refresh, source_refresh, staging
 from wardstat.plans.late_payments import CarryingRefresh
 from wardstat.plans.withdrawal import RevocableRefresh
@@ -221,6 +221,21 @@ def disease_hospital_ranking(spark: SparkSession, tables: str) -> DataFrame:
     return indicators.disease_hospital_ranking(_visits(spark, tables), _payments(spark, tables))
 
 
+def case_mix_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Each hospital's recoveries and cost beside what its mix of diseases leads one to expect."""
+    return guidance.case_mix_indicators(_visits(spark, tables), _payments(spark, tables))
+
+
+def inpatient_census(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods of days on which a hospital held the same number of inpatients."""
+    return guidance.inpatient_census(_visits(spark, tables))
+
+
+def delivery_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """Visit and payment rows of each extract by what became of them in the cumulative totals."""
+    return ledger.delivery_ledger(_visits(spark, tables), _payments(spark, tables))
+
+
 def monthly_hospital_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """Hospital indicators per calendar month of visit start."""
     return indicators.monthly_indicators(_visits(spark, tables), _payments(spark, tables))
