@@ -11,7 +11,8 @@ A missing or empty text has no spans. Repeated rows get equal results.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,10 @@ _LOOKS_ALIKE = re.compile("[" + "".join(map(re.escape, map(chr, LOOK_ALIKES))) +
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _SPELLED = re.compile(rf"(?i)(?<![a-z]){_DIGIT}(?:[ ,.-]{{1,2}}(?:{_DIGIT}(?![a-z])|[0-9]+)){{3,}}")
 _SPELLED_PART = re.compile(rf"(?i){_DIGIT}|[0-9]+")
-_WORDS = rf"{_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT})*(?![a-z])"
-#: Fewer spelled digits, next to a plus sign or to digits.
-_ADJOINING = re.compile(rf"(?i)(?<![a-z])(?:(?:(?<=[0-9+])|(?<=[0-9+][ .-])){_WORDS}|{_WORDS}(?=[ .-]?[0-9]))")
-#: A sign in brackets, or a bare word where the text around it has the form of an address.
+#: Fewer spelled digits; they count next to a plus sign or to digits.
+_SHORT = re.compile(rf"(?i)(?<![a-z]){_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT})*(?![a-z])")
+_NUMBER_BEFORE = re.compile(r"[0-9+][ .-]?$")
+_NUMBER_AFTER = re.compile(r"[ .-]?[0-9]")
 _SIGN_IN_BRACKETS = re.compile(r"(?i)\s?[\[({<]\s?(at|dot)\s?[\])}>]\s?")
 #: Endings that tell a spoken address from a sentence with the words "at" and "dot".
 ENDINGS = "|".join((
@@ -63,11 +64,40 @@ ENDINGS = "|".join((
     "zw "
 ).split())
 #: "look at the dot in the middle" is no address.
-_SENTENCE = r"(?:the|an?|this|that|each|every|one) dot (?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|work|top|today)\b"
-_BARE_ADDRESS = re.compile(
-    rf"(?i)(?<=[a-z0-9]) at (?!{_SENTENCE})(?=(?:[a-z0-9-]+ dot )+(?:{ENDINGS})\b)"
-    rf"|(?<=[a-z0-9]) dot (?=(?:[a-z0-9-]+ dot )*(?:{ENDINGS})\b)"
-)
+_SENTENCE = re.compile(r"(?i)(?:the|an?|this|that|each|every|one) dot (?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|work|top|today)\b")
+#: Words joined by "dot", read once from the first to the last.
+_CHAIN = re.compile(r"(?i)(?<![a-z0-9-])[a-z0-9-]++(?: dot [a-z0-9-]++)+")
+_LINK = re.compile(r"(?i) dot ")
+_ENDING = re.compile(rf"(?i)(?:{ENDINGS})\b")
+
+
+def _bare_signs(text: str) -> list[tuple[int, int, str]]:
+    """Edits for bare words "at" and "dot" where the text around them has the form of an address."""
+    edits = []
+    for chain in _CHAIN.finditer(text):
+        links = list(_LINK.finditer(text, *chain.span()))
+        while links and not _ENDING.match(text, links[-1].end()):
+            links.pop()
+        if not links:
+            continue
+        edits += [(*m.span(), ".") for m in links if text[m.start() - 1] != "-"]
+        at = chain.start() - 4
+        if at > 0 and text[at : at + 4].lower() == " at " and text[at - 1].isascii() and text[at - 1].isalnum() and not _SENTENCE.match(text, at + 4):
+            edits.append((at, at + 4, "@"))
+    return edits
+
+
+class _Ranges:
+    """Ranges of a text, to look up how far those reach that start before a place."""
+
+    def __init__(self, ranges: list[tuple[int, int]]) -> None:
+        ranges = sorted(ranges)
+        self.starts = [start for start, _ in ranges]
+        self.reach = [-1, *accumulate((end for _, end in ranges), max)]
+
+    def before(self, place: int) -> int:
+        """The greatest end of the ranges that start before ``place``; -1 if there are none."""
+        return self.reach[bisect_left(self.starts, place)]
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -110,21 +140,21 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     if "dot" in lower or "at" in lower:
         edits += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in _SIGN_IN_BRACKETS.finditer(text)]
         if " dot " in lower:
-            edits += [(*m.span(), "@" if "at" in m[0].lower() else ".") for m in _BARE_ADDRESS.finditer(text)]
+            edits += _bare_signs(text)
     runs = []
     for run in _SPELLED.finditer(text):
         runs.append(run.span())
         parts = list(_SPELLED_PART.finditer(text, *run.span()))
         ends = [p.start() for p in parts[1:]] + [run.end()]
         edits += [(p.start(), end, DIGIT_WORDS.get(p[0].lower(), p[0])) for p, end in zip(parts, ends)]
-    short = list(_ADJOINING.finditer(text))
+    short = [m for m in _SHORT.finditer(text) if _NUMBER_BEFORE.search(text[max(0, m.start() - 2) : m.start()]) or _NUMBER_AFTER.match(text, m.end())]
     if short:  # a number that is complete without them takes no more digits
-        runs += [(start - 1, end + 1) for start, _, end in plain_spans(text)]
-    for run in short:
-        if all(run.end() <= start or end < run.start() for start, end in runs):
-            parts = list(_SPELLED_PART.finditer(text, *run.span()))
-            ends = [p.start() for p in parts[1:]] + [run.end()]
-            edits += [(p.start(), end, DIGIT_WORDS[p[0].lower()]) for p, end in zip(parts, ends)]
+        taken = _Ranges(runs + [(start - 1, end + 1) for start, _, end in plain_spans(text)])
+        for run in short:
+            if taken.before(run.end()) < run.start():
+                parts = list(_SPELLED_PART.finditer(text, *run.span()))
+                ends = [p.start() for p in parts[1:]] + [run.end()]
+                edits += [(p.start(), end, DIGIT_WORDS[p[0].lower()]) for p, end in zip(parts, ends)]
     edits.sort()
     apart, last = [], 0
     for edit in edits:
@@ -166,8 +196,9 @@ def spans_of(text: str | None) -> list[tuple[str, int, int, bool]]:
         return []
     plain = plain_spans(text)
     found = [(start, KINDS.index(kind), end, False) for start, kind, end in plain]
+    known = _Ranges([(start, end) for start, _, end in plain])
     for start, kind, end in disguised_spans(text):
-        if not any(s <= start and end <= e for s, _, e in plain):
+        if known.before(start + 1) < end:
             found.append((start, KINDS.index(kind), end, True))
     return [(KINDS[kind], start, end, disguised) for start, kind, end, disguised in sorted(found)]
 
