@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardstat.llm.decontamination import contamination_report, drop_contaminated
-from wardstat.llm.html_text import main_text
+from wardstat.llm.html_text import extract_pages, main_text
 from wardstat.llm.mixing import mix, mixed_rows
 from wardstat.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from wardstat.llm.personal_data import digest, spans_of
@@ -180,3 +180,28 @@ def test_digest_counts_plain_identifiers_only(spark, documents):
     assert rows[0]["base_sha256"] == hashlib.sha256(b"email:2:13,email:15:26,ip:27:35").hexdigest()
     assert rows[1]["base_sha256"] == hashlib.sha256(b"").hexdigest()
     assert len(digest(documents).collect()) == len(DOCUMENTS)
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<head><title>t</title><body><article><p>Story</article>", "Story"),
+        ('<article><p>One<p class="advert">Buy<p>Two<ul><li class="ad">Buy<li>Item</ul></article>', "One\nTwo\nItem"),
+        ('<article><div class="social-history">Stay</div><header class="entry-header">Title</header></article>', "Stay\nTitle"),
+        *(
+            (f'<article><p>Story</p><div class="{name}">x</div></article>', "Story")
+            for name in ("reader-comments", "post-comments", "ad-slot", "newsletter-signup", "cookie-notice")
+        ),
+        ("<body><article><p>A long first story of many words</article><article><p>Short</article><div>Out</div>", "A long first story of many words\nShort"),
+    ],
+)
+def test_main_text_of_pages_without_end_tags_and_with_inserted_parts(spark, html, text):
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert extract_pages(pages).collect()[0].text == text
+
+
+def test_long_odd_texts_take_linear_time():
+    """Texts made up so that a search for the end of each part would take hours."""
+    assert spans_of("a dot " * 150_000) == []
+    assert spans_of("one, two  " * 50_000) == []
+    assert main_text("<article><i><div>" + "<b>" * 50_000 + "x</i>" * 50_000 + "</article>") == "x" * 50_000

@@ -2,10 +2,10 @@
 
 The page is read as a stream of parser events, without a tree. Each block element makes a line with its
 text and the number of tags in it. The ratio of text to tags is smoothed along the page with a Gaussian
-and split into a high and a low cluster. The content is what lies in the page's articles or, on a page without
-any, in the smallest container around its main headings and all lines of the high cluster. All lines of the
-content are kept, short ones included. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by tag,
-role or class name before that.
+and split into a high and a low cluster. The content lies in the smallest container around all lines of the high
+cluster, and around the main headings on a page without articles. On a page with articles only their lines are
+content, and articles beside the chosen one belong to it. All lines of the content are kept, short ones included. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by tag,
+role or class name before that. Elements without an end tag end where HTML says so.
 
 A missing or empty page has the empty text, as has a page without content.
 """
@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +43,11 @@ OUTSIDE_NAMES = frozenset(
 )
 #: Those of them that name what is no article text inside an article either.
 INSERTED_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored newsletter subscribe comment comments "
-    "disqus respond share sharing".split()
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored newsletter subscribe signup comment comments "
+    "disqus respond share sharing cookie cookies consent gdpr notice".split()
 )
+#: Words that say where or whose those are.
+INSERTED_PLACES = frozenset("reader readers user visitor post article slot unit zone section thread".split())
 COMMENT_NAMES = frozenset(("comment", "comments"))
 #: Words that say nothing about the content of an element when they stand beside the words above.
 LAYOUT_NAMES = frozenset(
@@ -57,11 +61,30 @@ SMOOTHING = 1.0
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
-def _named(value: str, words: frozenset[str]) -> bool:
-    """Whether a whole class name or id is made of ``words``, apart from words about layout."""
+#: What may stand in a page's head; anything else ends it.
+HEAD_TAGS = frozenset("head title meta link script style base noscript template".split())
+#: Start tags that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 "
+    "h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: For each start tag, the open elements that it ends, and the elements beyond which it ends none.
+ENDS = {tag: (("p",), ("table", "td", "th", "caption", "button", "object", "template")) for tag in ENDS_PARAGRAPH}
+ENDS_ITEM = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "tr": (("tr",), ("table",)),
+    "td": (("td", "th"), ("table", "tr")),
+    "th": (("td", "th"), ("table", "tr")),
+}
+
+
+def _named(value: str, words: frozenset[str], beside: frozenset[str] = LAYOUT_NAMES) -> bool:
+    """Whether a whole class name or id is made of ``words``, apart from those that may stand ``beside`` them."""
     for name in value.lower().split():
         parts = set(_NAME_PARTS.findall(name))
-        if parts & words and parts <= words | LAYOUT_NAMES:
+        if parts & words and parts <= words | beside:
             return True
     return False
 
@@ -72,6 +95,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, outside, region, within an article
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag is
         self.parents = [0]  # of each region, the one around it; the page is region 0
         self.headings: set[int] = set()  # regions of main headings
         self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, region, within an article
@@ -95,13 +119,34 @@ class _Lines(HTMLParser):
             if name == "hidden" or name == "role" and value in OUTSIDE_ROLES:
                 return True
             if name in ("class", "id") and value and tag not in ("html", "body", *CONTENT_TAGS):
-                if _named(value, INSERTED_NAMES if article else OUTSIDE_NAMES):
+                if _named(value, INSERTED_NAMES, LAYOUT_NAMES | INSERTED_PLACES) or not article and _named(value, OUTSIDE_NAMES):
                     return True
         return tag == "article" and any(_named(v or "", COMMENT_NAMES) for n, v in attrs if n in ("class", "id"))
 
+    def _last(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element with one of ``tags`` is, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def _close(self, place: int) -> None:
+        """Ends the open element at ``place`` and all inside it."""
+        for tag, *_ in self.open[place:]:
+            self.places[tag].pop()
+        del self.open[place:]
+
+    def _end_implied(self, tag: str) -> None:
+        if tag not in HEAD_TAGS and self.places["head"]:
+            self._close(self.places["head"][-1])
+        for ends in (ENDS, ENDS_ITEM):
+            if tag in ends:
+                ended, limits = ends[tag]
+                place = self._last(ended)
+                if place > self._last(limits):
+                    self._close(place)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
             self.end_line()
+        self._end_implied(tag)
         self._tags += 1
         if tag == "br":
             self._text.append(" ")
@@ -114,6 +159,7 @@ class _Lines(HTMLParser):
             region = len(self.parents) - 1
         if tag == "h1" and not outside:
             self.headings.add(region)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, outside, region, article or tag in CONTENT_TAGS))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -123,14 +169,14 @@ class _Lines(HTMLParser):
         if tag not in INLINE_TAGS:
             self.end_line()
         self._tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
-            if self.open[i][0] in REGION_TAGS and tag in INLINE_TAGS | {"p", "li"}:
-                return  # a stray end tag does not close the region around it
+        place = self._last((tag,))
+        # A stray end tag of a phrase, paragraph or item does not close the region around it.
+        if place >= 0 and not (tag in INLINE_TAGS | {"p", "li"} and self._last(REGION_TAGS) > place):
+            self._close(place)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._close(len(self.open) - 1)
         if not self._state()[0]:
             self._text.append(data)
 
@@ -159,10 +205,11 @@ def _threshold(values: list[float]) -> float:
     return cut
 
 
-def _container(parents: list[int], lines: list[int], wanted: set[int]) -> set[int]:
+def _container(parents: list[int], lines: list[int], wanted: set[int], articles: bool) -> set[int]:
     """The regions inside the smallest one around all ``wanted``, given the region of each line.
 
-    A region with a single line is a paragraph, not a container.
+    A region with a single line is a paragraph, not a container. Where ``wanted`` are ``articles``, the container
+    is what holds them and the articles beside them.
     """
     counts = [0] * len(parents)
     for region in lines:
@@ -175,6 +222,8 @@ def _container(parents: list[int], lines: list[int], wanted: set[int]) -> set[in
             around, other = min(around, other), parents[max(around, other)]
     while around and counts[around] == 1:
         around = parents[around]
+    if articles:
+        around = parents[around]
     inside = {around}
     for region in range(around + 1, len(parents)):
         if parents[region] in inside:
@@ -191,14 +240,15 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(article for *_, article in lines):
-        return "\n".join(text for text, _, _, article in lines if article)
     if not lines:
         return ""
     ratios = _smoothed([len(text) / max(1, tags) for text, tags, *_ in lines])
+    articles = any(article for *_, article in lines)
+    if articles:
+        lines, ratios = zip(*((line, ratio) for line, ratio in zip(lines, ratios) if line[3]))
     cut = _threshold(ratios)
     high = {line[2] for line, ratio in zip(lines, ratios) if ratio >= cut}
-    content = _container(parser.parents, [line[2] for line in lines], high | parser.headings)
+    content = _container(parser.parents, [line[2] for line in lines], high if articles else high | parser.headings, articles)
     return "\n".join(text for text, _, region, _ in lines if region in content)
 
 
