@@ -12,7 +12,7 @@ from wardstat.operators import merge, totals
 from wardstat.schemas import TOTALS
 from wardstat.sources.sinks import ServingTable
 from wardstat.sources.state import StateStore
-from wardstat.streaming import extracts
+from wardstat.streaming import capture, extracts
 
 D1, D2, D3 = dt.date(2018, 1, 7), dt.date(2018, 1, 14), dt.date(2018, 6, 3)
 
@@ -60,23 +60,45 @@ def test_state_merge_equals_rebuild(spark, tmp_path, landing):
     assert rows.by_key(store.load()) == rows.by_key(merge.rebuild_state(v, p, rows.history_df(spark)))
 
 
-def test_capture_matches_brute_force(spark, tmp_path, landing):
-    path, v, p, days = landing
-    work = str(tmp_path / "capture")
-    for day in [*days, days[-1]]:
-        extracts.capture_extract(spark, path, work, day)
-    got = sorted(map(tuple, extracts.read_captured(spark, path, work).collect()))
+def _captured_by_hand(visits, payments):
     expected = []
-    pays = p.collect()
-    for r in v.collect():
+    for r in visits:
         hits = [
             q["recost"]
-            for q in pays
+            for q in payments
             if q["recordid"] == r["recordid"] and r["batch_date"] <= q["batch_date"] <= r["batch_date"] + dt.timedelta(days=56)
         ]
         if hits:
             expected.append((r["recordid"], r["hospitalid"], r["batch_date"], r["allcost"], sum(hits, Decimal(0))))
-    assert got == sorted(expected)
+    return sorted(expected)
+
+
+def test_capture_matches_brute_force(spark, tmp_path, landing):
+    path, v, p, days = landing
+    for per_trigger in (1, 100):
+        work = str(tmp_path / f"capture{per_trigger}")
+        for _ in range(2):
+            capture.start_payment_capture(spark, path, work, f"{work}-check", per_trigger=per_trigger).awaitTermination()
+        got = sorted(map(tuple, capture.read_captured(spark, work).collect()))
+        assert got == _captured_by_hand(v.collect(), p.collect())
+
+
+def test_capture_resumes_and_forgets_closed_windows(spark, tmp_path):
+    path, work, weeks = str(tmp_path / "landing"), str(tmp_path / "captured"), 30
+    visits = [(f"v{i}", "h1", "d", "p", "c", 1, D1, D1, rows.money(10), 1, D1 + dt.timedelta(weeks=i)) for i in range(weeks)]
+    # Each visit is paid at once, on the last day of its window, and one week too late.
+    payments = [(v[0], D1, rows.money(1), v[10] + dt.timedelta(days=late)) for v in visits for late in (0, 56, 63)]
+    every_visit = spark.createDataFrame(visits, schemas.VISIT_EXTRACT)
+    every_payment = spark.createDataFrame(payments, schemas.PAYMENT_EXTRACT)
+    for part in (F.col("batch_date") < D3, F.col("batch_date") >= D3):
+        extracts.land_extracts(every_visit.where(part), every_payment.where(part), path)
+        query = capture.start_payment_capture(spark, path, work, f"{work}-check", per_trigger=4)
+        query.awaitTermination()
+    got = sorted(map(tuple, capture.read_captured(spark, work).collect()))
+    assert got == _captured_by_hand(every_visit.collect(), every_payment.collect())
+    assert len(got) == weeks and all(r[4] == 2 for r in got)
+    kept = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert kept < (len(visits) + len(payments)) / 2
 
 
 def _land(spark, path, day, name):

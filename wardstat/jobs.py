@@ -23,7 +23,7 @@ from wardstat.sources import generate, staged
 from wardstat.sources.sinks import ServingHistory, ServingTable, archive_batch, read_archive, staged_lines_by_kind
 from wardstat.sources.state import StateStore
 from wardstat.sources.visit_store import VisitStore
-from wardstat.streaming import extracts
+from wardstat.streaming import capture, extracts
 from wardstat.tables import ID_LISTS, read_table
 
 
@@ -582,11 +582,10 @@ def streaming_staged_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def streaming_payment_capture(spark: SparkSession, tables: str) -> DataFrame:
-    """Payments that arrive within eight weeks of their visit, summed by a stream of extracts."""
+    """Payments that arrive within eight weeks of their visit, from a join of two streams."""
     work = fresh_dir(spark, "stream-capture")
-    landing = _landing(spark, tables, work)
-    extracts.start_payment_capture(spark, landing, f"{work}/capture", f"{work}/checkpoint").awaitTermination()
-    return extracts.read_captured(spark, landing, f"{work}/capture")
+    capture.start_payment_capture(spark, _landing(spark, tables, work), f"{work}/captured", f"{work}/checkpoint").awaitTermination()
+    return capture.read_captured(spark, f"{work}/captured")
 
 
 # --- synthetic tables -----------------------------------------------------------

@@ -33,3 +33,11 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (overwriting an existing one)."""
     fs, hpath = _fs(spark, path)
     fs.create(hpath, True).close()
+
+
+def set_times(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Give the files in folder ``path``, if it exists, a modification time (object stores may ignore this)."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            fs.setTimes(status.getPath(), milliseconds, -1)

@@ -24,18 +24,18 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wardstat.functions.columns import money_total
 from wardstat.operators.merge import KEY, conform
-from wardstat.operators.skew import hot_keys, spread_join
+from wardstat.operators.skew import hot_keys
 from wardstat.operators.totals import weekly_hospital_totals, weekly_today_totals
 from wardstat.plans.refresh import commit_totals, publish_batch
-from wardstat.schemas import MEASURES, MONEY_TOTAL, PAYMENT_EXTRACT, TOTALS, VISIT, VISIT_EXTRACT
+from wardstat.schemas import MEASURES, PAYMENT_EXTRACT, TOTALS, VISIT, VISIT_EXTRACT
 from wardstat.sources import files, staged
 from wardstat.sources.sinks import ServingTable
 from wardstat.sources.state import StateStore
@@ -44,7 +44,6 @@ from wardstat.sources.state import StateStore
 ANY_AGE = "36500d"
 
 ARRIVAL = T.StructType([T.StructField("batch_date", T.DateType())])
-CAPTURE_DAYS = 56
 
 
 # --- landing -----------------------------------------------------------------
@@ -64,7 +63,9 @@ def land_extracts(visits: DataFrame, payments: DataFrame, landing: str) -> list[
     """Land whole extracts of the source tables and announce each one, oldest first.
 
     Data of all extracts is written in one partitioned write per table; then
-    one small arrival file per extract date is created.  Returns the dates.
+    one small arrival file per extract date is created.  Streams read files by
+    modification time, so the data files get times in the order of their dates.
+    Returns the dates.
     """
     spark = visits.sparkSession
     for name, df in (("visits", visits), ("payments", payments)):
@@ -75,7 +76,10 @@ def land_extracts(visits: DataFrame, payments: DataFrame, landing: str) -> list[
             .parquet(f"{landing}/{name}")
         )
     days = sorted(r["batch_date"] for r in visits.select("batch_date").union(payments.select("batch_date")).distinct().collect())
-    for day in days:
+    landed_at = int(time.time() * 1000)
+    for i, day in enumerate(days):
+        for name in ("visits", "payments"):
+            files.set_times(spark, f"{landing}/{name}/batch_date={day.isoformat()}", landed_at + i)
         _write_arrival(spark, landing, day)
     return days
 
@@ -231,129 +235,3 @@ def start_staged_ingest(spark: SparkSession, staging_dir: str, target: str, chec
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(VISIT).parquet(target)
-
-
-# --- payments captured within eight weeks of the visit ----------------------------------
-
-CAPTURED = T.StructType(
-    [
-        T.StructField("recordid", T.StringType()),
-        T.StructField("hospitalid", T.StringType()),
-        T.StructField("batch_date", T.DateType()),
-        T.StructField("allcost", VISIT["allcost"].dataType),
-        T.StructField("allrecost", MONEY_TOTAL),
-    ]
-)
-
-
-def _landed_dates(spark: SparkSession, landing: str, table: str) -> list[dt.date]:
-    out = []
-    for name in files.child_dirs(spark, f"{landing}/{table}"):
-        if name.startswith("batch_date="):
-            out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def captured_rows(
-    spark: SparkSession, landing: str, visit_dates: list[dt.date], through: dt.date, days: int = CAPTURE_DAYS, hot: list | None = None
-) -> DataFrame:
-    """Visit rows of ``visit_dates`` with the payments of their window that arrived by ``through``.
-
-    Payments are reduced per (visit id, extract) before they meet the
-    visits; each visit row (repeats kept) sums the reductions whose extract
-    date lies in its window.  Only the extracts of those windows are read.
-    """
-    if not visit_dates:
-        return spark.createDataFrame([], CAPTURED)
-    first, last = min(visit_dates), min(max(visit_dates) + dt.timedelta(days=days), through)
-    pay_dates = [d for d in _landed_dates(spark, landing, "payments") if first <= d <= last]
-    visits = landed(spark, landing, "visits", visit_dates).select(
-        F.monotonically_increasing_id().alias("_row"), "recordid", "hospitalid", "batch_date", "allcost"
-    )
-    paid = (
-        landed(spark, landing, "payments", pay_dates)
-        .filter(F.col("recordid").isNotNull())
-        .groupBy("recordid", F.col("batch_date").alias("_paid_on"))
-        .agg(F.sum("recost").alias("_paid"))
-    )
-    window = F.col("_paid_on").between(F.col("batch_date"), F.date_add("batch_date", days))
-    return (
-        spread_join(visits, paid, ["recordid"], hot=hot)
-        .filter(window)
-        .groupBy("_row", "recordid", "hospitalid", "batch_date", "allcost")
-        .agg(money_total(F.sum("_paid")).alias("allrecost"))
-        .select(*CAPTURED.fieldNames())
-    )
-
-
-def _through(version) -> dt.date | None:
-    """The extract date a capture version has processed up to (kept in its batch id)."""
-    if version is None:
-        return None
-    return dt.datetime.strptime(version.batch_id.rsplit(".t", 1)[1], "%Y%m%d").date()
-
-
-def capture_extract(
-    spark: SparkSession, landing: str, work: str, day: dt.date, days: int = CAPTURE_DAYS, hot: list | None = None
-) -> None:
-    """Emit the visits whose capture window an extract closes, once per extract.
-
-    Extracts arrive in date order, so once extracts up to date T have
-    arrived, a visit of date B can gain no more payments if B + ``days`` <= T.
-    Each call appends the newly closed visits with their captured sums as a
-    version whose batch id carries the extract's date and T.  Nothing else is
-    stored: the landed extracts are the state, read only for the windows that
-    close.  Visits of an extract that comes after its own window has closed are
-    emitted at once.
-    """
-    out_store = StateStore(spark, f"{work}/captured", CAPTURED)
-    if any(v.batch_id.startswith(f"{_tag(day)}.") for v in out_store.versions()):
-        return
-    previous = _through(out_store.latest())
-    through = day if previous is None else max(previous, day)
-    horizon = dt.timedelta(days=days)
-    closing = [
-        d
-        for d in _landed_dates(spark, landing, "visits")
-        if d <= through - horizon and (previous is None or d > previous - horizon or d == day)
-    ]
-    out_store.commit(captured_rows(spark, landing, closing, through, days, hot), f"{_tag(day)}.t{through:%Y%m%d}")
-
-
-def start_payment_capture(
-    spark: SparkSession,
-    landing: str,
-    work: str,
-    checkpoint: str,
-    days: int = CAPTURE_DAYS,
-    per_trigger: int = 1,
-) -> StreamingQuery:
-    """Sum each visit row's payments that arrive within ``days`` of its extract.
-
-    Each micro-batch appends the visits whose window has closed (see
-    :func:`capture_extract`); payments arriving later are dropped.  No
-    per-visit state is rewritten: the landed extracts already hold the open
-    windows, bounded to the last ``days`` days, and only those are read.
-    Extracts must arrive in date order.
-    """
-    hot = repeated_visits(spark, landing)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        for day in _dates(batch):
-            capture_extract(spark, landing, work, day, days, hot)
-
-    return _run(arrivals(spark, landing, per_trigger), handle, checkpoint, "payment_capture")
-
-
-def read_captured(spark: SparkSession, landing: str, work: str, days: int = CAPTURE_DAYS) -> DataFrame:
-    """Visits with captured payments: closed windows emitted so far plus still open ones."""
-    out_store = StateStore(spark, f"{work}/captured", CAPTURED)
-    versions = out_store.versions()
-    if not versions:
-        return spark.createDataFrame([], CAPTURED)
-    emitted = spark.read.schema(CAPTURED).parquet(*[v.path for v in versions])
-    through = _through(versions[-1])
-    still_open = [
-        d for d in _landed_dates(spark, landing, "visits") if through - dt.timedelta(days=days) < d <= through
-    ]
-    return emitted.unionByName(captured_rows(spark, landing, still_open, through, days))
