@@ -42,6 +42,19 @@ def test_few_labels_give_every_document_a_score(spark):
     assert len(scores) == 13 and all(0 <= s <= 1 for s in scores)
 
 
+def test_toxicity_that_only_a_pair_of_words_tells(spark):
+    rng = np.random.default_rng(8)
+    rows, labels = [], []
+    for i in range(2500):
+        first, second = rng.integers(0, 2, 2).tolist()
+        text = [f"w{w}" for w in rng.integers(0, 200, 20)] + ["alpha"] * first + ["omega"] * second
+        rows.append((i, " ".join(text), "s", "en"))
+        labels.append((i, 1, int(first == second)))
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    got = toxicity_report(spark.createDataFrame(rows, SCHEMA), known).join(known, "doc_id").where("held_out")
+    assert got.where("predicted = toxic").count() >= 0.97 * got.count() > 400
+
+
 def test_quality_of_unseen_documents(labelled):
     documents, labels = labelled
     got = quality_report(documents, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id")

@@ -2,7 +2,8 @@
 
 A text's terms are its words, with the first and last few bytes of longer words, hashed to a fixed number of
 places. A term counts once per text, however often it occurs. A model keeps only terms that differ between
-the classes of its training texts beyond chance, so long texts do not gather noise.
+the classes of its training texts beyond chance, alone or together with another term, so long texts do not
+gather noise.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pyarrow as pa
 from wardstat.llm.words import WHITE_SPACE, text_blocks, words_of
 
 PLACES = 1 << 20
+#: How many terms are tried in pairs, the most frequent ones of the training texts.
+PAIRED = 4096
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,48 @@ def telling_terms(rows: np.ndarray, places: np.ndarray, labels: np.ndarray, leas
     return np.flatnonzero((with_any >= least) & (np.abs(difference) >= z * error))
 
 
+def telling_pairs(
+    rows: np.ndarray, places: np.ndarray, labels: np.ndarray, most: int = PAIRED, least: int = 5, z: float = 6.0, block: int = 512
+) -> np.ndarray:
+    """Places of terms that tell the classes apart together with another term, though perhaps not alone.
+
+    A pair counts if each of its terms shifts the share of class 1 among the texts that hold the other one, by
+    ``z`` standard errors or more. A strong term alone makes no pairs, as its partners shift nothing beside it.
+    """
+    frequency = np.bincount(places, minlength=PLACES)
+    tried = np.flatnonzero(frequency >= 2 * least)
+    tried = np.sort(tried[np.argsort(-frequency[tried], kind="stable")[:most]])
+    if len(tried) < 2:
+        return tried[:0]
+    at = np.minimum(np.searchsorted(tried, places), len(tried) - 1)
+    known = tried[at] == places
+    holds = np.zeros((len(labels), len(tried)), dtype=bool)
+    holds[rows[known], at[known]] = True
+    n, n1 = holds.sum(axis=0).astype(float), labels @ holds
+
+    def shift(both, both1, n, n1):
+        """Standard errors between texts with and without the partner, among the ``n`` texts with a term."""
+        apart, share = n - both, n1 / n
+        with np.errstate(divide="ignore", invalid="ignore"):
+            error = np.sqrt(share * (1 - share) * (1 / both + 1 / apart))
+            steps = np.abs(both1 / both - (n1 - both1) / apart) / error
+        return np.where((both >= least) & (apart >= least) & (error > 0), steps, 0)
+
+    found = np.zeros(len(tried), dtype=bool)
+    for i in range(0, len(tried), block):
+        a = slice(i, i + block)
+        left = holds[:, a].astype(np.float32)
+        left1 = left * labels[:, None].astype(np.float32)
+        for j in range(i, len(tried), block):
+            b = slice(j, j + block)
+            right = holds[:, b].astype(np.float32)
+            both, both1 = (left.T @ right).astype(float), (left1.T @ right).astype(float)
+            tell = np.minimum(shift(both, both1, n[a, None], n1[a, None]), shift(both, both1, n[None, b], n1[None, b])) >= z
+            found[a] |= tell.any(axis=1)
+            found[b] |= tell.any(axis=0)
+    return tried[found]
+
+
 @dataclass
 class FactorizationMachine:
     """A bias, a weight per term, and a vector per term whose products weigh pairs of terms."""
@@ -104,6 +149,8 @@ def fit(
     ``labels`` may be any numbers from 0 to 1. Without ``factors`` this is logistic regression.
     """
     chosen = telling_terms(rows, places, labels)
+    if factors:
+        chosen = np.union1d(chosen, telling_pairs(rows, places, labels))
     at = np.minimum(np.searchsorted(chosen, places), max(0, len(chosen) - 1))
     known = chosen[at] == places if len(chosen) else np.zeros(len(places), bool)
     rows, at, n, k = rows[known], at[known], len(labels), len(chosen)
