@@ -79,9 +79,10 @@ def telling_pairs(
         return tried[:0]
     at = np.minimum(np.searchsorted(tried, places), len(tried) - 1)
     known = tried[at] == places
+    rows, at = rows[known], at[known]
     holds = np.zeros((len(labels), len(tried)), dtype=bool)
-    holds[rows[known], at[known]] = True
-    n, n1 = holds.sum(axis=0).astype(float), labels @ holds
+    holds[rows, at] = True
+    n, n1 = (np.bincount(at, weight, len(tried)) for weight in (np.ones(len(at)), labels[rows]))
 
     def shift(both, both1, n, n1):
         """Standard errors between texts with and without the partner, among the ``n`` texts with a term."""
