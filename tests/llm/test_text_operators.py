@@ -1,11 +1,13 @@
 """Text operators on small made-up rows, against brute-force versions."""
 
 import hashlib
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from wardstat.llm import repeated_text
 from wardstat.llm.decontamination import contamination_report, drop_contaminated
 from wardstat.llm.html_text import extract_pages, main_text
 from wardstat.llm.mixing import mix, mixed_rows
@@ -13,6 +15,7 @@ from wardstat.llm.near_duplicates import drop_near_duplicates, group_near_duplic
 from wardstat.llm.personal_data import digest, spans_of
 from wardstat.llm.repeated_text import remove_repeats
 from wardstat.llm.sharding import shuffle_into_shards
+from wardstat.settings import shared_dir
 
 STORY = " ".join(f"word{i}" for i in range(60))
 DOCUMENTS = [
@@ -205,3 +208,16 @@ def test_long_odd_texts_take_linear_time():
     assert spans_of("a dot " * 150_000) == []
     assert spans_of("one, two  " * 50_000) == []
     assert main_text("<article><i><div>" + "<b>" * 50_000 + "x</i>" * 50_000 + "</article>") == "x" * 50_000
+
+
+def test_repeats_of_a_large_corpus_are_found_in_shares_and_leave_no_segments(spark, monkeypatch):
+    passages = ["".join(chr(97 + (i * i * k + 7 * i) % 26) for i in range(90)) for k in range(1, 40)]
+    texts = [(i, f"{i} begins {passages[i % 39]} then {passages[(i * 5) % 39]} ends {i}") for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(2)
+    whole = sorted(map(tuple, repeated_text.repeats_report(docs).collect()))
+    root = shared_dir(spark).removeprefix("file:") + "/wardstat-runs"
+    before = set(os.listdir(root))
+    monkeypatch.setattr(repeated_text, "SHARE_BYTES", 8000)
+    assert sorted(map(tuple, repeated_text.repeats_report(docs).collect())) == whole
+    assert sum(row[2] for row in whole) > 0
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before] == ["repeats"]
