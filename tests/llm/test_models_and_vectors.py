@@ -1,11 +1,14 @@
 """Learnt scores by held-out accuracy, and links of vectors against all pairs; all rows are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from wardstat.llm.quality import METADATA_TERMS, fit_quality, quality_report
+from wardstat.llm.terms import PLACES, fit
 from wardstat.llm.toxicity import drop_toxic, toxicity_report
 from wardstat.llm.vectors import link_vectors
 
@@ -87,3 +90,14 @@ def test_vector_links_match_all_pairs(spark):
     assert (found <= links).all() and found.sum() >= 0.9 * links.sum() > 0
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
     assert got[395]["component_id"] == got[0]["component_id"] == 0
+
+
+def test_fitting_takes_little_more_memory_than_the_terms():
+    rng = np.random.default_rng(0)
+    rows = np.repeat(np.arange(1000, dtype=np.int32), 9000)
+    places = rng.integers(0, PLACES, len(rows)).astype(np.int32)
+    tracemalloc.start()
+    fit(rows, places, (np.arange(1000) % 2).astype(float), np.ones(1000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * (rows.nbytes + places.nbytes)

@@ -53,11 +53,28 @@ class Terms:
             yield block.first_row, len(block), pairs // PLACES, pairs % PLACES
 
 
+def counted(places: np.ndarray, size: int, of: np.ndarray | None = None, weights: np.ndarray | None = None, step: int = 1 << 19) -> np.ndarray:
+    """How often each of ``size`` places occurs, or the sum of ``weights[of]`` there, without long copies of the input."""
+    total = np.zeros(size, np.int64 if weights is None else np.float64)
+    for i in range(0, len(places), step):
+        part = slice(i, i + step)
+        total += np.bincount(places[part], None if weights is None else weights[of[part]], size)
+    return total
+
+
+def positions(chosen: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``places`` are among the sorted ``chosen`` ones, and the positions there of those that are."""
+    position = np.full(PLACES, -1, dtype=np.int32)
+    position[chosen] = np.arange(len(chosen))
+    known = position[places] >= 0
+    return known, position[places[known]]
+
+
 def telling_terms(rows: np.ndarray, places: np.ndarray, labels: np.ndarray, least: int = 3, z: float = 4.0) -> np.ndarray:
     """Places whose share of texts differs between the classes by ``z`` standard errors or more."""
     n1, n0 = max(1.0, labels.sum()), max(1.0, (1 - labels).sum())
-    with_1 = np.bincount(places, labels[rows], PLACES)
-    with_any = np.bincount(places, minlength=PLACES)
+    with_1 = counted(places, PLACES, rows, labels)
+    with_any = counted(places, PLACES)
     share = with_any / (n1 + n0)
     error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-9
     difference = with_1 / n1 - (with_any - with_1) / n0
@@ -65,24 +82,23 @@ def telling_terms(rows: np.ndarray, places: np.ndarray, labels: np.ndarray, leas
 
 
 def telling_pairs(
-    rows: np.ndarray, places: np.ndarray, labels: np.ndarray, most: int = PAIRED, least: int = 5, z: float = 6.0, block: int = 512
+    rows: np.ndarray, places: np.ndarray, labels: np.ndarray, most: int = PAIRED, least: int = 5, z: float = 6.0, block: int = 256
 ) -> np.ndarray:
     """Places of terms that tell the classes apart together with another term, though perhaps not alone.
 
     A pair counts if each of its terms shifts the share of class 1 among the texts that hold the other one, by
     ``z`` standard errors or more. A strong term alone makes no pairs, as its partners shift nothing beside it.
     """
-    frequency = np.bincount(places, minlength=PLACES)
+    frequency = counted(places, PLACES)
     tried = np.flatnonzero(frequency >= 2 * least)
     tried = np.sort(tried[np.argsort(-frequency[tried], kind="stable")[:most]])
     if len(tried) < 2:
         return tried[:0]
-    at = np.minimum(np.searchsorted(tried, places), len(tried) - 1)
-    known = tried[at] == places
-    rows, at = rows[known], at[known]
+    known, at = positions(tried, places)
+    rows = rows[known]
     holds = np.zeros((len(labels), len(tried)), dtype=bool)
     holds[rows, at] = True
-    n, n1 = (np.bincount(at, weight, len(tried)) for weight in (np.ones(len(at)), labels[rows]))
+    n, n1 = counted(at, len(tried)).astype(float), counted(at, len(tried), rows, labels)
 
     def shift(both, both1, n, n1):
         """Standard errors between texts with and without the partner, among the ``n`` texts with a term."""
@@ -130,8 +146,8 @@ class FactorizationMachine:
         return self._forward(rows[known], at[known], n)[0]
 
     def _forward(self, rows: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        sums = np.stack([np.bincount(rows, v, n) for v in self.vectors[at].T], axis=1) if self.vectors.size else np.zeros((n, 0))
-        squares = np.bincount(rows, (self.vectors[at] ** 2).sum(axis=1), n)
+        sums = np.stack([np.bincount(rows, v[at], n) for v in self.vectors.T], axis=1) if self.vectors.size else np.zeros((n, 0))
+        squares = np.bincount(rows, (self.vectors**2).sum(axis=1)[at], n)
         return self.bias + np.bincount(rows, self.weights[at], n) + ((sums**2).sum(axis=1) - squares) / 2, sums
 
 
@@ -152,9 +168,8 @@ def fit(
     chosen = telling_terms(rows, places, labels)
     if factors:
         chosen = np.union1d(chosen, telling_pairs(rows, places, labels))
-    at = np.minimum(np.searchsorted(chosen, places), max(0, len(chosen) - 1))
-    known = chosen[at] == places if len(chosen) else np.zeros(len(places), bool)
-    rows, at, n, k = rows[known], at[known], len(labels), len(chosen)
+    known, at = positions(chosen, places)
+    rows, at, n, k = rows[known].astype(np.int64), at.astype(np.int64), len(labels), len(chosen)
     rng = np.random.default_rng(seed)
     weights = weights / weights.sum()
     mean = float(np.clip((weights * labels).sum(), 1e-3, 1 - 1e-3))

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardstat.llm.terms import FactorizationMachine, Terms, fit, sigmoid
 from wardstat.llm.words import PUNCTUATION
@@ -25,30 +26,42 @@ SAMPLE = 6000
 TERMS = Terms(PUNCTUATION, beginnings=(4, 6))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int = SAMPLE) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts, labels and weights of at most ``most`` labelled documents of each class.
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def distinct_terms(texts: pa.Array) -> pa.Array:
+    """The places of each text's terms."""
+    sizes, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+    for _, n, rows, places in TERMS.of(texts):
+        sizes.append(np.bincount(rows, minlength=n))
+        found.append(places.astype(np.int32))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
 
-    The weights give each class the share it has among all labels.
+
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, most: int = SAMPLE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Terms (row and place), labels and weights of at most ``most`` labelled documents of each class.
+
+    The weights give each class the share it has among all labels. Only the terms are gathered, not the texts.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
     totals = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     order = F.xxhash64("doc_id"), F.col("doc_id")
     picked = known.where("label = 1").orderBy(*order).limit(most).union(known.where("label = 0").orderBy(*order).limit(most))
     # At most 2 * most pairs of numbers, so a broadcast is safe.
-    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text").toArrow()
-    y = texts["label"].to_numpy().astype(np.float64)
+    sample = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", distinct_terms("text").alias("terms")).toArrow()
+    y = sample["label"].to_numpy().astype(np.float64)
     weights = np.where(y == 1, totals.get(1, 0) / max(1, y.sum()), totals.get(0, 0) / max(1, (1 - y).sum()))
-    return texts["text"], y, weights
+    terms = sample["terms"].combine_chunks()
+    rows = np.repeat(np.arange(len(y), dtype=np.int32), terms.value_lengths().to_numpy(zero_copy_only=False))
+    return rows, terms.flatten().to_numpy(zero_copy_only=False), y, weights
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """A model of ``labels`` (doc_id, toxic) from the texts of ``documents``."""
-    texts, y, weights = labelled_sample(documents, labels, "toxic")
+    rows, places, y, weights = labelled_sample(documents, labels, "toxic")
     if not len(y) or y.min() == y.max():
         mean = float(y.mean()) if len(y) else 0.0
         return FactorizationMachine(np.zeros(0, int), 60 * mean - 30, np.zeros(0), np.zeros((0, 0)))
-    parts = [(first + rows, places) for first, _, rows, places in TERMS.of(texts)]
-    rows, places = (np.concatenate(side) for side in zip(*parts))
     return fit(rows, places, y, weights)
 
 
