@@ -42,9 +42,9 @@ def paid_visits(
     A visit id repeated on a large share of rows is joined by broadcast;
     ``probe_from`` may give a cheaper table of the visits' ids to find such ids, or ``hot`` the ids themselves.
     """
-    return spread_join(
-        visits, visit_reimbursed_totals(payments, keys), list(keys), "inner", probe="recordid", probe_from=probe_from, hot=hot
-    )
+    # Totals per visit are as many as the visits. A broadcast of each extract's would send the whole history through the driver.
+    paid = visit_reimbursed_totals(payments, keys).hint("merge")
+    return spread_join(visits, paid, list(keys), "inner", probe="recordid", probe_from=probe_from, hot=hot)
 
 
 def _is(flag: int) -> Column:
