@@ -60,9 +60,10 @@ def test_state_merge_equals_rebuild(spark, tmp_path, landing):
     assert rows.by_key(store.load()) == rows.by_key(merge.rebuild_state(v, p, rows.history_df(spark)))
 
 
-def test_payments_of_an_extract_are_not_gathered_for_a_broadcast(spark, landing):
+@pytest.mark.parametrize("per_hospital", [totals.weekly_hospital_totals, totals.weekly_today_totals])
+def test_payments_of_an_extract_are_not_gathered_for_a_broadcast(spark, landing, per_hospital):
     path, v, p, days = landing
-    result = totals.weekly_hospital_totals(extracts.landed(spark, path, "visits", days), extracts.landed(spark, path, "payments", days), [])
+    result = per_hospital(extracts.landed(spark, path, "visits", days), extracts.landed(spark, path, "payments", days), [])
     result.collect()
     assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
 
