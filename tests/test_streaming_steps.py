@@ -68,6 +68,14 @@ def test_payments_of_an_extract_are_not_gathered_for_a_broadcast(spark, landing,
     assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_each_extract_lands_in_one_file(spark, tmp_path, landing):
+    path, v, p, days = landing
+    extracts.land_extracts(v.repartition(5), p.repartition(5), str(tmp_path / "again"))
+    for table in ("visits", "payments"):
+        folders = list((tmp_path / "again" / table).glob("batch_date=*"))
+        assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+
+
 def _captured_by_hand(visits, payments):
     expected = []
     for r in visits:

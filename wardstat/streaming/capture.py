@@ -24,7 +24,8 @@ from wardstat.streaming.extracts import ANY_AGE
 
 CAPTURE_DAYS = 56
 LATENESS_DAYS = 7
-FILES_PER_TRIGGER = 64
+#: Landed extracts have one file per table, so both streams move on by as many weeks.
+FILES_PER_TRIGGER = 24
 
 #: A visit row is known by its place in the landed files, so equal rows stay apart.
 PLACE = ["visit_file", "visit_row"]

@@ -62,7 +62,8 @@ def _write_arrival(spark: SparkSession, landing: str, day: dt.date) -> None:
 def land_extracts(visits: DataFrame, payments: DataFrame, landing: str) -> list[dt.date]:
     """Land whole extracts of the source tables and announce each one, oldest first.
 
-    Data of all extracts is written in one partitioned write per table; then
+    Data of all extracts is written in one partitioned write per table, one file
+    per extract however large the table is, so that streams take as few steps; then
     one small arrival file per extract date is created.  Streams read files by
     modification time, so the data files get times in the order of their dates.
     Returns the dates.
@@ -70,7 +71,8 @@ def land_extracts(visits: DataFrame, payments: DataFrame, landing: str) -> list[
     spark = visits.sparkSession
     for name, df in (("visits", visits), ("payments", payments)):
         (
-            df.write.mode("overwrite")
+            df.repartition("batch_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date")
             .parquet(f"{landing}/{name}")
