@@ -4,10 +4,12 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wardstat.llm import byte_pairs
 from wardstat.llm.byte_pairs import decode_tokens, encode_texts, token_report
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -38,6 +40,18 @@ def test_tokens_match_the_library(spark, texts):
         ), repr(text)[:80]
 
 
+def test_a_word_is_encoded_once_among_more_words_than_are_kept(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KEPT", 10)
+    with open(PATH, encoding="utf-8") as file:
+        encoder = byte_pairs.TextEncoder(file.read())
+    encode, encoded = encoder.table.encode, []
+    monkeypatch.setattr(encoder.table, "encode", lambda piece: encoded.append(piece) or encode(piece))
+    text = " ".join(a + b for a in "abcdefghij" for b in "klmnopqrst")
+    tokens = byte_pairs._encoded(encoder, pa.array([text, None, text, text])).to_pylist()
+    assert tokens == [Tokenizer.from_file(PATH).encode(t, add_special_tokens=False).ids for t in (text, "", text, text)]
+    assert len(encoded) == 100
+
+
 def test_other_columns_stay(spark):
     rows = spark.createDataFrame([(1, "Hello world", "x")], "doc_id long, text string, tokens string")
     encoded = encode_texts(rows, PATH)

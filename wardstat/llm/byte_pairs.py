@@ -27,10 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wardstat.llm.words import WHITE_SPACE, TextBlock, text_blocks
+
 #: Stands for the end of a word inside the automaton; no byte is written with it.
 END = "\n"
-#: White space in every definition; other kinds are left to the vocabulary's own rules.
-_WRITTEN = re.compile(r"[^ \t-\r]+")
+#: Bytes other than white space in every definition; other kinds are left to the vocabulary's own rules.
+_WRITTEN = np.ones(256, dtype=bool)
+_WRITTEN[list(WHITE_SPACE)] = False
 #: Letters that most words of Latin script are written in, and marks that often follow a word.
 LETTERS = "".join(c for c in map(chr, range(0x41, 0x180)) if c.isalpha() and c not in "ªºİŉ")
 MARKS = ".,;:!?"
@@ -38,6 +41,8 @@ MARKS = ".,;:!?"
 KEPT_LENGTH, KEPT = 40, 100_000
 #: Pairs of tokens that a process remembers to agree or not.
 KNOWN = 250_000
+#: Bytes of texts encoded at a time.
+ENCODED_BYTES = 1 << 23
 #: Tokens spelled at a time.
 SPELLED = 1 << 20
 
@@ -104,37 +109,38 @@ class MergeTable:
             known = self._known[left, right] = self._apart(left, right)
         return known
 
-    def _longest(self, text: str, at: int) -> int | None:
-        return next((token for _, token in self.found.iter_long(text[at : at + self.most])), None)
-
     def encode(self, piece: str) -> list[int]:
         """Tokens of one piece, written in the vocabulary's letters."""
         text = piece + END if self.ends_words else piece
         length, shorter, known, agree = self.length, self.shorter, self._known, self.agree
-        # The longest token at each place, as far as neighbours agree.
         tokens: list[int] = []
-        at, before, token = 0, None, None
-        for _, token in self.found.iter_long(text):
-            if before is not None and not (known.get((before, token)) or agree(before, token)):
-                break
-            tokens.append(token)
-            at += length[token]
-            before, token = token, None
-        dead = set()
+        at, before, dead = 0, None, set()
         while at < len(text):
-            while token is not None and (at + length[token] in dead or (tokens and not agree(tokens[-1], token))):
-                token = shorter[token]
-            if token is not None:
+            # The longest token at each place, as far as neighbours agree.
+            token = None
+            for _, token in self.found.iter_long(text, at):
+                if at + length[token] in dead or not (before is None or known.get((before, token)) or agree(before, token)):
+                    break
                 tokens.append(token)
                 at += length[token]
-                token = self._longest(text, at)
-            elif tokens:
+                before, token = token, None
+            if at == len(text):
+                break
+            # Then a shorter one, for which earlier tokens may have to be taken back.
+            while True:
+                while token is not None and (at + length[token] in dead or not (before is None or agree(before, token))):
+                    token = shorter[token]
+                if token is not None:
+                    break
+                if not tokens:
+                    raise ValueError(f"no tokens for {piece[:50]!r}")
                 dead.add(at)
                 last = tokens.pop()
                 at -= length[last]
-                token = shorter[last]
-            else:
-                raise ValueError(f"no tokens for {piece[:50]!r}")
+                before, token = tokens[-1] if tokens else None, shorter[last]
+            tokens.append(token)
+            at += length[token]
+            before = token
         return tokens
 
 
@@ -193,12 +199,38 @@ class TextEncoder:
                     tokens += self.table.encode(piece)
         return tokens
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The tokens of a text."""
+    def _stretches(self, block: TextBlock) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """What is written between white space, and the number of stretches up to the end of each text."""
+        written = _WRITTEN[block.data]
+        begins = written.copy()
+        begins[1:] &= ~written[:-1]
+        texts = block.edges[:-1][np.diff(block.edges) > 0]
+        begins[texts] = written[texts]
+        letters = block.data[written]
+        offsets = np.append(np.flatnonzero(begins[written]), len(letters))
+        stretches = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters))
+        return stretches.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), block.edges[1:])
+
+    def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of a block's texts in a row, and the number of each text's tokens.
+
+        Each different stretch of a block is encoded once.
+        """
+        stretches, last = self._stretches(block)
         kept = self.kept
         # An empty list is a stretch without tokens and is looked up again.
-        stretches = (kept.get(w) or self._stretch(w) for w in _WRITTEN.findall(text or ""))
-        return np.fromiter(chain.from_iterable(stretches), dtype=np.int32)
+        found = [kept.get(w) or self._stretch(w) for w in stretches.dictionary.to_pylist()]
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        tokens = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=lengths.sum())
+        which = stretches.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(lengths[which])))
+        return tokens[_places((np.cumsum(lengths) - lengths)[which], lengths[which])], np.diff(ends[last], prepend=0)
+
+
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of runs that begin at ``starts``, run after run."""
+    ends = np.cumsum(lengths)
+    return np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)
 
 
 class Spelling:
@@ -220,8 +252,7 @@ class Spelling:
         for first in range(0, len(tokens), SPELLED):
             some = tokens[first : first + SPELLED]
             start, lengths = self.offsets[some], self.offsets[some + 1] - self.offsets[some]
-            ends = np.cumsum(lengths)
-            parts.append(self.data[np.arange(ends[-1]) + np.repeat(start - ends + lengths, lengths)].tobytes())
+            parts.append(self.data[_places(start, lengths)].tobytes())
         return b"".join(parts)[:-1].decode()
 
 
@@ -241,9 +272,10 @@ def _read(path: str) -> str:
 
 
 def _encoded(encoder: TextEncoder, texts: pa.Array) -> pa.ListArray:
-    tokens = [encoder.encode(text.as_py()) for text in texts]
-    ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *tokens]))
+    blocks = [encoder.encode(block) for block in text_blocks(texts, ENCODED_BYTES)]
+    tokens = np.concatenate([np.zeros(0, np.int32), *(tokens for tokens, _ in blocks)])
+    ends = np.cumsum(np.concatenate([[0], *(counts for _, counts in blocks)])).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, tokens)
 
 
 def _decoded(spelling: Spelling, tokens: pa.ListArray) -> pa.Array:
