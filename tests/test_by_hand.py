@@ -145,3 +145,33 @@ def test_every_delivered_row_has_an_outcome(spark):
     got = ledger.delivery_ledger(visits, payments).groupBy("batch_date", "kind").sum("rows").collect()
     for kind, sent in (("visit", VISITS), ("payment", PAYMENTS)):
         assert {r[0]: r[2] for r in got if r[1] == kind} == {w: sum(row[-1] == w for row in sent) for w in {row[-1] for row in sent}}
+
+
+def test_ledger_of_repeated_and_missing_ids(spark):
+    def visit(i, hospital, flag, batch=W1):
+        return (i, hospital, "d", "p", "c", flag, DAY, DAY, rows.money(10), 1, batch)
+
+    # "twice" is in a complete and in a one-sided hospital, "later" is paid in another extract only.
+    visits = [visit("in", "full", 1), visit("out", "full", 2), visit("twice", "half", 1), visit("twice", "full", 1), visit("twice", "full", 1)]
+    visits += [visit("half", "half", 1), visit("odd", "full", 3), visit("odd", "full", None), visit("later", "full", 1), visit(None, "full", 1)]
+    visits += [visit("none", None, 1), visit("in", "half", 2, W2)]
+    paid = [("in", W1), ("out", W1), ("twice", W1), ("twice", W1), ("half", W1), ("odd", W1), ("none", W1), ("later", W2), (None, W1), (None, W1), ("unseen", W2)]
+    payments = [(i, DAY, None if i == "half" else rows.money(1), batch) for i, batch in paid]
+    got = ledger.delivery_ledger(spark.createDataFrame(visits, schemas.VISIT_EXTRACT), spark.createDataFrame(payments, schemas.PAYMENT_EXTRACT))
+    assert {tuple(r)[:3]: (r.rows, int(r.amount)) for r in got.collect()} == {
+        (W1, "visit", "merged"): (4, 40),
+        (W1, "visit", "one_sided"): (2, 20),
+        (W1, "visit", "other_flag"): (2, 20),
+        (W1, "visit", "no_hospital"): (1, 10),
+        (W1, "visit", "unpaid"): (2, 20),
+        (W2, "visit", "unpaid"): (1, 10),
+        (W1, "payment", "merged"): (4, 4),
+        (W1, "payment", "visit_left_out"): (3, 2),
+        (W1, "payment", "no_visit"): (2, 2),
+        (W2, "payment", "other_batch"): (1, 1),
+        (W2, "payment", "no_visit"): (1, 1),
+    }
+
+
+def test_ledger_reads_each_table_once(spark, tables):
+    assert jobs.delivery_ledger(spark, tables)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2

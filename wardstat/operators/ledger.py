delivery_ledger: send visits and payments through one plan

Symptom: delivery_ledger shuffled ten times what it read, and read the visits three times and the payments twice.
Evidence: over 0.08 GB of tables it wrote 829 MB of shuffle and read 7,431,880 rows. Each join planned the sums per visit id again, with other columns, so Spark could not reuse an exchange.
Fix: both tables are united and summed once, dealt by visit id once, and matched by windows over one sort. What depends on the hospital is decided after summing by hospital.
Effect: at 1 GB of input CPU 924 -> 273 s, shuffle 8.49 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.68 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 353 -> 302 MB; at 6 GB of input CPU 3702 -> 1563 s, shuffle 50.76 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 4.11 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 792 -> 368 s, shuffle 8.48 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.68 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 353 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import money_total, zero_money
@@ -16,36 +16,48 @@ def delivery_ledger(visits: DataFrame, payments: DataFrame) -> DataFrame:
     hospital that lacks paid visits of one type in the extract (``one_sided``). Payments are ``merged`` with a
     visit of their extract, or have ``no_visit``, one in an ``other_batch``, or a ``visit_left_out``.
 
-    Both tables are first summed by visit id and extract, so a very frequent id is no hot key in the joins.
+    Visits and payments go through as one table, so each is read once and dealt by visit id once.
+    They are summed before that, so a very frequent id has at most a row per extract, hospital and flag.
     """
-    sent = visits.groupBy("recordid", "batch_date", "hospitalid", "flag").agg(F.count("*").alias("rows"), F.sum("allcost").alias("amount"))
-    paid = payments.groupBy("recordid", "batch_date").agg(F.count("*").alias("rows"), F.sum("recost").alias("amount"))
-    sent = sent.join(paid.select("recordid", "batch_date", F.lit(True).alias("paid")), ["recordid", "batch_date"], "left")
-    types = sent.where(F.col("paid") & F.col("hospitalid").isNotNull()).groupBy("batch_date", "hospitalid")
-    complete = types.agg((F.bool_or(F.col("flag") == INPATIENT) & F.bool_or(F.col("flag") == OUTPATIENT)).alias("complete"))
-    outcome = (
-        F.when(F.col("paid").isNull(), "unpaid")
-        .when(F.col("hospitalid").isNull(), "no_hospital")
-        .when(~F.coalesce(F.col("flag").isin(INPATIENT, OUTPATIENT), F.lit(False)), "other_flag")
-        .when(F.col("complete"), "merged")
-        .otherwise("one_sided")
+    is_visit, typed = F.col("kind") == "visit", F.col("flag").isin(INPATIENT, OUTPATIENT)
+    rows = visits.select("recordid", "batch_date", F.lit("visit").alias("kind"), "hospitalid", "flag", F.col("allcost").alias("amount"))
+    received = payments.select("recordid", "batch_date", F.lit("payment").alias("kind"), F.col("recost").alias("amount"))
+    rows = rows.unionByName(received, allowMissingColumns=True).groupBy("recordid", "batch_date", "kind", "hospitalid", "flag")
+    rows = rows.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+
+    # What the other rows of the visit id say. Missing ids and dates match nothing. One sort serves both windows.
+    of_id = Window.partitionBy("recordid").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_extract = Window.partitionBy("recordid", "batch_date")
+    dated_id = F.col("recordid").isNotNull() & F.col("batch_date").isNotNull()
+    rows = rows.withColumn("delivered", F.col("recordid").isNotNull() & F.bool_or(is_visit).over(of_id)).withColumns(
+        {
+            "matched": dated_id & F.bool_or(is_visit).over(of_extract) & F.bool_or(~is_visit).over(of_extract),
+            "hospitals": F.collect_set(F.when(typed, F.col("hospitalid"))).over(of_extract),
+        }
     )
-    sent = sent.join(complete, ["batch_date", "hospitalid"], "left").withColumn("outcome", outcome)
-
-    # Per visit id, its extracts and whether it was merged there.
-    known = sent.groupBy("recordid", "batch_date").agg(F.bool_or(F.col("outcome") == "merged").alias("merged"))
-    known = known.groupBy("recordid").agg(F.map_from_entries(F.collect_list(F.struct("batch_date", "merged"))).alias("extracts"))
-    merged = F.try_element_at("extracts", "batch_date")
     outcome = (
-        F.when(F.col("extracts").isNull(), "no_visit")
-        .when(merged.isNull(), "other_batch")
-        .when(merged, "merged")
-        .otherwise("visit_left_out")
+        F.when(is_visit & ~F.col("matched"), "unpaid")
+        .when(is_visit & F.col("hospitalid").isNull(), "no_hospital")
+        .when(is_visit & ~F.coalesce(typed, F.lit(False)), "other_flag")
+        .when(~F.col("delivered"), "no_visit")
+        .when(~F.col("matched"), "other_batch")
     )
-    received = paid.join(known, "recordid", "left").withColumn("outcome", outcome)
-    rows = sent.select("batch_date", F.lit("visit").alias("kind"), "outcome", "rows", "amount").unionByName(
-        received.select("batch_date", F.lit("payment").alias("kind"), "outcome", "rows", "amount")
+    rows = rows.withColumn("outcome", outcome)
+
+    # The rest is merged if its hospital, or one of a payment's hospitals, has paid visits of both types.
+    # It is first summed by hospital, which leaves few rows.
+    undecided = F.col("outcome").isNull()
+    flag = F.when(undecided & is_visit, F.col("flag")).alias("flag")
+    hospitals = F.when(undecided, F.when(is_visit, F.array("hospitalid")).otherwise(F.col("hospitals"))).alias("hospitals")
+    rows = rows.groupBy("batch_date", "kind", "outcome", flag, hospitals).agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
+    of_hospital = Window.partitionBy("batch_date", "hospitalid")
+    complete = F.bool_or(F.col("flag") == INPATIENT).over(of_hospital) & F.bool_or(F.col("flag") == OUTPATIENT).over(of_hospital)
+    rows = rows.withColumn("hospitalid", F.explode_outer("hospitals")).withColumn("complete", complete)
+    rows = rows.groupBy("batch_date", "kind", "outcome", "flag", "hospitals").agg(
+        F.any_value("rows").alias("rows"), F.any_value("amount").alias("amount"), F.bool_or("complete").alias("complete")
     )
-    return rows.groupBy("batch_date", "kind", "outcome").agg(
+    left_out = F.when(is_visit, "one_sided").otherwise("visit_left_out")
+    outcome = F.coalesce("outcome", F.when(F.col("complete"), "merged").otherwise(left_out))
+    return rows.groupBy("batch_date", "kind", outcome.alias("outcome")).agg(
         F.sum("rows").alias("rows"), money_total(F.coalesce(F.sum("amount"), zero_money())).alias("amount")
     )
