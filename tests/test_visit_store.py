@@ -43,3 +43,17 @@ def test_stored_history_gives_the_paid_visits(spark, odd):
     want = paid_visits(jobs._visits(spark, odd), jobs._payments(spark, odd))
     assert got.columns == [*jobs._visits(spark, odd).columns, "allrecost"]
     assert _counted(got) == _counted(want.select(*got.columns))
+
+
+def test_frequent_ids_are_searched_once(spark, tmp_path):
+    visits = rows.visits_df(spark, [(i, *rows.VISITS[0][1:]) for i in ["often"] * 50 + [None] * 2 + [f"v{i}" for i in range(2000)]])
+    payments = rows.payments_df(spark, [(i, None, rows.money(2)) for i in ("often", "often", "v1", "v1", "v2", None)])
+    store = VisitStore(spark, str(tmp_path), "searched", 4)
+    store.build(visits, payments)
+    spark.sparkContext.setJobGroup("after-build", "plan the paid visits")
+    joined = store.paid_visits()
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("after-build")
+    found = _counted(joined.select("recordid", "allrecost"))
+    assert found == {("often", rows.money(4)): 50, ("v1", rows.money(4)): 1, ("v2", rows.money(2)): 1}
+    # Another process finds the tables by name, and the frequent ids by itself.
+    assert _counted(VisitStore(spark, str(tmp_path), "searched", 4).paid_visits()) == _counted(joined)

@@ -31,6 +31,8 @@ class VisitStore:
         self.root = root.rstrip("/")
         self.name = name
         self.buckets = buckets
+        #: Very frequent ids of the stored visits, once a build has found them.
+        self.frequent_visits: list | None = None
 
     def build(self, visits: DataFrame, payments: DataFrame) -> None:
         """Store all rows of both tables with all their columns, in place of an earlier build.
@@ -38,12 +40,15 @@ class VisitStore:
         One task writes a bucket, so there are few files.  Missing and very frequent ids are spread over several.
         """
         folder = f"{self.root}/{uuid.uuid4().hex[:12]}"
+        found = {}
         for kind, rows in (("visits", visits), ("payments", payments)):
-            frequent = F.col(KEY).isNull() | F.coalesce(F.col(KEY).isin(hot_keys(rows, KEY)), F.lit(False))
+            found[kind] = hot_keys(rows, KEY)
+            frequent = F.col(KEY).isNull() | F.coalesce(F.col(KEY).isin(found[kind]), F.lit(False))
             part = F.when(frequent, F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))).otherwise(0)
             dealt = rows.repartition(self.buckets, F.pmod(F.hash(KEY), F.lit(self.buckets)), part)
             stored = dealt.write.mode("overwrite").format("parquet").bucketBy(self.buckets, KEY).sortBy(KEY)
             stored.option("path", f"{folder}/{kind}").saveAsTable(f"{self.name}_{kind}")
+        self.frequent_visits = found["visits"]
 
     def visits(self) -> DataFrame:
         return self.spark.table(f"{self.name}_visits")
@@ -52,6 +57,9 @@ class VisitStore:
         return self.spark.table(f"{self.name}_payments")
 
     def paid_visits(self) -> DataFrame:
-        """Every visit row that has a payment, with the total of all its payments, from the stored tables alone."""
+        """Every visit row that has a payment, with the total of all its payments, from the stored tables alone.
+
+        The stored visits are searched for very frequent ids only if this object has not built the store.
+        """
         visits = self.visits()
-        return paid_visits(visits, self.payments()).select(*visits.columns, "allrecost")
+        return paid_visits(visits, self.payments(), hot=self.frequent_visits).select(*visits.columns, "allrecost")
