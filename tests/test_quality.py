@@ -95,3 +95,28 @@ def test_near_match_strips_unicode_white_space(spark):
     visits = spark.createDataFrame([("\u00a0H1\u3000",)], "hospitalid string")
     listed = spark.createDataFrame([("H1",)], "id string")
     assert [r["list_id"] for r in quality.near_match_hospital_ids(visits, listed).collect()] == ["H1"]
+
+
+def test_corrections_are_found_in_one_shuffle_and_for_frequent_ids(spark):
+    def visit(i, cost, week=1, doctor="c"):
+        return (i, "h", "d", "p", doctor, 1, None, None, cost and rows.money(cost), 1, dt.date(2026, 12, week))
+
+    made = [visit("same", 5)] * 3 + [visit("later", 5), visit("later", 5, 8)] + [visit("cost", 5), visit("cost", 6), visit("cost", 6)]
+    made += [visit("null", None), visit("null", 5, 2), visit("nulls", None), visit("nulls", None, 1, None), visit(None, 5), visit(None, 5, 3)]
+    made += [visit("", 5), visit(" ", 5)]
+    first, second, third, eighth = (dt.date(2026, 12, day) for day in (1, 2, 3, 8))
+    want = {
+        ("later", 2, first, eighth, False),
+        ("cost", 2, first, first, True),
+        ("null", 2, first, second, True),
+        ("nulls", 2, first, first, False),
+        (None, 2, first, third, False),
+    }
+    others = [visit(f"v{i}", 5) for i in range(4000)]
+    got = quality.visit_corrections(spark.createDataFrame(made + others, schemas.VISIT_EXTRACT))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    often = [visit("often", i % 20 + 1, i % 7 + 1) for i in range(280)] + [visit("repeated", 5)] * 50
+    got = quality.visit_corrections(spark.createDataFrame(made + others + often, schemas.VISIT_EXTRACT))
+    want.add(("often", 140, first, dt.date(2026, 12, 7), True))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)

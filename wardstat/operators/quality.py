visit_corrections: deal the visits by id once

Symptom: visit_corrections shuffled every visit twice, four times the size of the table in all.
Evidence: over 0.05 GB of visits it wrote 202 MB of shuffle: 124 MB to collapse equal rows, then 78 MB to group them by visit id, though almost every id has one row.
Fix: rows are dealt by visit id, sorted, and compared there with windows over that one sort. Ids on a large share of the rows are looked for first and still collapsed by many tasks.
Effect: at 1 GB of input CPU 284 -> 214 s, shuffle 2.09 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.79 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 826 -> 521 s, shuffle 12.56 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 4.72 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 604 -> 117 MB; with hot keys, at 1 GB of input CPU 173 -> 175 s, shuffle 2.08 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.78 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -8,11 +8,11 @@ are joined by broadcast (:mod:`wardstat.operators.skew`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import money_total, zero_money
-from wardstat.operators.skew import spread_join
+from wardstat.operators.skew import hot_keys, spread_join
 from wardstat.operators.totals import visit_reimbursed_totals
 from wardstat.schemas import MEASURES
 
@@ -235,22 +235,46 @@ def validate_state(state: DataFrame, hospital_list: DataFrame) -> DataFrame:
 def visit_corrections(visits: DataFrame) -> DataFrame:
     """Visits delivered in two or more distinct versions, and whether the cost changed.
 
-    Identical rows collapse first (map-side as well), then one aggregate per
-    visit id.  More than one distinct cost (NULL counting as a value) means two
-    different non-NULL costs (min below max), or a NULL next to a non-NULL cost.
+    The rows of a visit id are compared where they meet, so they are dealt by the id once.  An id on a large
+    share of the rows would fill one task that way.  Its rows are collapsed to distinct ones first, by many tasks.
     """
-    versions = visits.distinct()
+    hot = hot_keys(visits, "recordid")
+    if not hot:
+        return _corrections_in_order(visits)
+    frequent = F.coalesce(F.col("recordid").isin(hot), F.lit(False))
+    versions = visits.filter(frequent).distinct().groupBy("recordid")
+    corrected = versions.agg(F.count(F.lit(1)).alias("versions"), *_changes()).filter(F.col("versions") >= 2)
+    return _corrections_in_order(visits.filter(~frequent)).unionByName(corrected)
+
+
+def _corrections_in_order(visits: DataFrame) -> DataFrame:
+    """Corrections from the sorted rows of each id: equal rows share a rank, and the last rank counts the versions.
+
+    Ids with one row are dropped before the rest is worked out; every window uses the same sort.
+    """
+    in_order = Window.partitionBy("recordid").orderBy(*[c for c in visits.columns if c != "recordid"])
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    versions = F.dense_rank().over(in_order).cast("bigint").alias("versions")
+    is_last = F.lead(F.lit(True)).over(in_order).isNull().alias("_last")
+    repeated = visits.withColumn("_rows", F.count(F.lit(1)).over(whole)).filter(F.col("_rows") > 1)
+    return repeated.select("recordid", versions, *_changes(whole), is_last).filter(F.col("_last") & (F.col("versions") >= 2)).drop("_last")
+
+
+def _changes(window: WindowSpec | None = None) -> list[Column]:
+    """First and last extract, and whether the cost differs, of a group or a window; repeated rows do not matter.
+
+    More than one distinct cost (NULL counting as a value) means two different non-NULL costs (min below max),
+    or a NULL next to a non-NULL cost.
+    """
+
+    def of(c: Column) -> Column:
+        return c.over(window) if window else c
+
     cost = F.col("allcost")
-    return (
-        versions.groupBy("recordid")
-        .agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.min("batch_date").alias("first_batch"),
-            F.max("batch_date").alias("last_batch"),
-            (
-                F.coalesce(F.min(cost) < F.max(cost), F.lit(False))
-                | ((F.count(cost) > 0) & (F.count(F.lit(1)) > F.count(cost)))
-            ).alias("cost_changed"),
-        )
-        .filter(F.col("versions") >= 2)
-    )
+    differs = F.coalesce(of(F.min(cost)) < of(F.max(cost)), F.lit(False))
+    partly_null = (of(F.count(cost)) > 0) & (of(F.count(F.lit(1))) > of(F.count(cost)))
+    return [
+        of(F.min("batch_date")).alias("first_batch"),
+        of(F.max("batch_date")).alias("last_batch"),
+        (differs | partly_null).alias("cost_changed"),
+    ]
